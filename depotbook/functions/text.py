@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -55,6 +56,16 @@ def plain_form(name: Column | str) -> Column:
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]+", "")
 
 
+def map_of(entries: Mapping[str, object]) -> Column:
+    """A map column from names to constants or expressions."""
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+
+
+def mapped(value: Column | str, table: Mapping[str, object]) -> Column:
+    """What ``table`` has for the value, or null."""
+    return F.try_element_at(map_of(table), value)
+
+
 def any_row(condition: Column) -> Column:
     """Aggregate: whether any row meets the condition; false, never null, if none does."""
     return F.coalesce(F.bool_or(condition), F.lit(False))

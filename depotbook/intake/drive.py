@@ -1,0 +1,243 @@
+"""Building the input tables from a shared drive that holds nothing but spreadsheets.
+
+The drive has a folder per month, ``2026/03.March``, with that month's wrong-line list, and in it a
+folder per day, ``3.9.26``, with that day's extracts at any depth. The hand-kept sheets lie together
+in one further folder. A file that outgrows a sheet may go on in ``<name> (2).xlsx``.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from depotbook.functions.text import mapped
+from depotbook.intake.kinds import INVOICE_EXTRACT, WRONG_KEY_HEADERS
+from depotbook.intake.landing import typed_rows
+from depotbook.operators.joins import lookup
+from depotbook.operators.ordering import with_position
+from depotbook.operators.stacking import stack, stack_named
+from depotbook.plans.sheets import ACCOUNT_GROUPS, FIELD_SUPERVISORS, MASTER_SUPERVISORS
+from depotbook.session import concurrently
+from depotbook.sinks.reports import publish
+from depotbook.sources import workbooks
+from depotbook.sources.schemas import SCHEMAS
+from depotbook.sources.tables import InputError
+from depotbook.sources.workbooks import SheetKind
+from depotbook.storage.files import Location
+from depotbook.storage.scratch import materialize, output_folder
+
+
+@dataclass(frozen=True)
+class DriveFile:
+    """A spreadsheet on the drive and the table that it feeds.
+
+    Attributes:
+        kind: Its layout. The kind's name is the file's name without the ending.
+        further: Columns that it need not have, each by header or by column number.
+    """
+
+    table: str
+    kind: SheetKind
+    further: Mapping[str, str | int] = field(default_factory=dict)
+
+
+# The names and headers of the distribution system's exports and of the hand-kept sheets.
+_RETURN_HEADERS = {
+    "txn_date": "Customer Return Date",
+    "return_no": "Customer Return Number",
+    "employee_id": "Sales Rep ID",
+    "customer_code": "Sold To Customer Number",
+    "document_customer_name": "Sold To Customer Name",
+    "sku": "Product Code",
+    "sku_name": "Product Description",
+    "facility": "Facility Name",
+    "amount": "Estimated Product Return Amount",
+    "uom": "UOM",
+    "quantity": "Return/ QC Quantity",
+    "return_type": "Customer Return Type",
+}
+_ORDER_HEADERS = {
+    "txn_date": "Last Modified Date",
+    "order_no": "SO Number",
+    "customer_code": "Sold To Customer number",
+    "sku": "Product Code",
+    "sku_name": "Product Description",
+    "amount": "Total Product Amount",
+    "status": "SO status",
+}
+_CUSTOMER_HEADERS = {
+    "customer_code": "NEXT_UP_NUMBER",
+    "customer_name": "CUSTOMER_NAME",
+    "party_class": "PARTY_CLASSIFICATION_DESCRIPTION",
+    "key_account": "KEY_ACCOUNT",
+    "rep_id": "SALES_REP_ID",
+    "rep_name": "SALES_REP_NAME",
+    "branch": "BRANCH_NAME",
+    "district": "GEO_LOCATION_HIERARCHYDESCRIPTION",
+    "city": "CITY",
+    "province": "STATE_PROVINCE",
+    "channel": "CHANNEL",
+    "status": "STATUS",
+    "retail_environment": "RETAIL_ENVIRONMENT",
+    "created_date": "CREATED_DATE",
+}
+_ROUTE_HEADERS = {"customer_code": "customer_no", "route_code": "route_code"}
+_PRICE_HEADERS = {
+    "sku": "product_code",
+    "sku_name": "product_description",
+    "uom": "uom_description",
+    "price": "selling_price",
+    "customer_class": "cust_class",
+    "channel": "cust_channel",
+}
+_CATEGORY_HEADERS = {"sku": "SKU CODE", "category": "CATEGORY"}
+
+DRIVE_FILES = (
+    DriveFile("invoice_lines", replace(INVOICE_EXTRACT, name="DMS-Invoice-on")),
+    DriveFile("return_lines", SheetKind("DMS-Customer Returns-on", _RETURN_HEADERS)),
+    DriveFile(
+        "order_lines",
+        SheetKind("DMS-Sales Order-on", _ORDER_HEADERS),
+        {"document_customer_name": "Sold To Customer Name"},
+    ),
+    DriveFile("customer_accounts", SheetKind("DMS-Customer-on", _CUSTOMER_HEADERS)),
+    DriveFile("customer_routes", SheetKind("DMS-Route-on", _ROUTE_HEADERS)),
+    DriveFile("price_entries", SheetKind("DMS-Price-on", _PRICE_HEADERS)),
+    DriveFile("category_assignments", SheetKind("CATEGORY ASSIGNMENTS", _CATEGORY_HEADERS)),
+    DriveFile(
+        "wrong_lines",
+        SheetKind("MONTHLY WRONG C.I. MONITORING", WRONG_KEY_HEADERS, 5, 6),
+        {
+            "logged_date": 1,
+            "document_no": "Invoice number",
+            "replacement_no": "Replacement",
+            "reason": "Reason",
+        },
+    ),
+    DriveFile(
+        "sku_categories",
+        SheetKind("CATEGORY", _CATEGORY_HEADERS),
+        {"sku_name": "SKU NAME", "remarks": "REMARKS"},
+    ),
+    DriveFile("week_calendar", SheetKind("WEEK", {"txn_date": "DATE", "week": "WEEK"})),
+    DriveFile("lookup_rows", SheetKind("Field Supervisors", {"cell_a": "SALES_REP_ID", "cell_b": "FS"})),
+    DriveFile("lookup_rows", SheetKind("FS"), {"cell_a": 1, "cell_b": 2}),
+    DriveFile("lookup_rows", SheetKind("CDAM"), {"cell_a": 1, "cell_b": 2}),
+)
+LOOKUP_SHEETS = {
+    "Field Supervisors": FIELD_SUPERVISORS.name,
+    "FS": MASTER_SUPERVISORS.name,
+    "CDAM": ACCOUNT_GROUPS.name,
+}
+
+# Exported whole every day, so only the last day's copy is wanted.
+SNAPSHOTS = ("customer_accounts", "customer_routes", "price_entries")
+
+
+def import_drive(
+    spark: SparkSession,
+    drive_dir: str,
+    out_dir: str | None = None,
+    *,
+    first: date | None = None,
+    last: date | None = None,
+    sheets_folder: str = "References",
+) -> DataFrame:
+    """Turn the drive's files of ``first`` through ``last`` into a data folder for the other jobs.
+
+    The tables replace those in ``out_dir``, and the result has each one's ``row_count``. Cells
+    that do not read as their type become null and are listed in ``import_bad_cells``. A report
+    must not quietly miss a day, so if a file cannot be read or lacks a header, it is listed in
+    ``import_quarantine`` and the import stops before it writes any table.
+    """
+    out = output_folder(spark, out_dir)
+    files = _drive_files(Location(spark, drive_dir), sheets_folder, first, last)
+    wanted = _wanted(files.drop("content"), first or date.min, last or date.max)
+    # The shorter name goes first, which puts a file before its sequels and those in order.
+    numbered = with_position(wanted, [F.length("path"), "path"], ["kind", "report_date"])
+    numbered = numbered.select("path", F.col("position").alias("file_no"))
+    kinds = [drive_file.kind for drive_file in DRIVE_FILES]
+    scanned = materialize(workbooks.scan_sheets(lookup(files, numbered, ["path"], "inner"), kinds))
+
+    rejected = publish(workbooks.rejected_files(scanned), out / "import_quarantine")
+    for example in rejected.take(1):
+        raise InputError(f"{example.path} ({example.reason}); see import_quarantine for all")
+
+    sheets = [(drive_file.table, _sheet_rows(scanned, drive_file)) for drive_file in DRIVE_FILES]
+    tables = {
+        name: stack(rows.select(SCHEMAS[name].names) for table, rows in sheets if table == name)
+        for name in dict(sheets)
+    }
+    bad_cells = stack(rows.select("path", "row_no", F.inline("misfits")) for _, rows in sheets)
+    writes = [partial(publish, rows, out / f"{name}.parquet") for name, rows in tables.items()]
+    written = concurrently(spark, [*writes, partial(publish, bad_cells, out / "import_bad_cells")])
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in zip(tables, written)}
+    return stack_named(counts, "table_name")
+
+
+def _drive_files(
+    drive: Location, sheets_folder: str, first: date | None, last: date | None
+) -> DataFrame:
+    """The spreadsheets in the months of the range and among the hand-kept sheets."""
+    if not (drive / sheets_folder).exists():
+        raise InputError(f"{drive.path} has no folder {sheets_folder}")
+    earliest, latest = (f"{day.year:04d}/{day:%m}" for day in (first or date.min, last or date.max))
+    months = [
+        f"{year}/{month}"
+        for year in drive.names()
+        if re.fullmatch(r"\d{4}", year)
+        for month in (drive / year).names()
+        if re.match(r"\d\d\.", month) and earliest <= f"{year}/{month[:2]}" <= latest
+    ]
+    name = F.regexp_extract("path", r"([^/]*?)( \(\d+\))?\.xlsx\z", 1)
+    return workbooks.read_files(drive, [sheets_folder, *months]).withColumn("kind", name)
+
+
+def _wanted(files: DataFrame, first: date, last: date) -> DataFrame:
+    """The known files that are undated or in the range, less the outdated snapshots."""
+    table = mapped("kind", {drive_file.kind.name: drive_file.table for drive_file in DRIVE_FILES})
+    daily = [name for name, schema in SCHEMAS.items() if "report_date" in schema.names]
+    day = F.col("report_date")
+    in_place = F.when(table.isin(*daily, *SNAPSHOTS), day.between(first, last)).when(
+        table.isNotNull(), day.isNull() & (_folder_month().isNotNull() == (table == "wrong_lines"))
+    )
+    known = files.withColumn("report_date", workbooks.folder_date()).where(in_place)
+    newest = known.groupBy("kind").agg(F.max(day).alias("newest"))
+    current = ~table.isin(*SNAPSHOTS) | (day == F.col("newest"))
+    return lookup(known, newest, ["kind"]).where(current).select("path", "kind", "report_date")
+
+
+def _folder_month() -> Column:
+    start = F.regexp_extract("path", r"\A(\d{4}/\d\d)\.", 1)
+    return F.replace(start, F.lit("/"), F.lit("-")).try_cast("date")
+
+
+def _sheet_rows(scanned: DataFrame, drive_file: DriveFile) -> DataFrame:
+    """One kind of file's rows, with all that any table takes from their place on the drive."""
+    raw = {
+        name: workbooks.value_under(place) if isinstance(place, str) else workbooks.value_in(place)
+        for name, place in {**drive_file.kind.columns, **drive_file.further}.items()
+    }
+    if header := drive_file.kind.columns.get("created_date"):
+        # The table keeps this date as typed text, so a real date cell is spelled that way too.
+        as_typed = F.date_format(raw["created_date"].try_cast("date"), "MM/dd/yyyy")
+        is_date = workbooks.type_under(header) == "date"
+        raw["created_date"] = F.when(is_date, as_typed).otherwise(raw["created_date"])
+    # Day, file and sheet row side by side: unique, and in the order of the extract.
+    day = F.unix_date("report_date").cast("long")
+    serial = F.shiftleft(day, 44) + F.shiftleft("file_no", 21) + F.col("row_no")
+    own = scanned.where(F.col("kind") == drive_file.kind.name)
+    return typed_rows(own, raw, SCHEMAS[drive_file.table]).withColumns(
+        {
+            "row_id": serial,
+            "entry_id": serial,
+            "report_month": _folder_month(),
+            "sheet": mapped("kind", LOOKUP_SHEETS),
+        }
+    )

@@ -83,10 +83,9 @@ class SavedTable:
         blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema]
         return self._folder.spark.range(1).select(*blanks).limit(0)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        state = self._state()
-        self._commit(rows, [self._write(rows)], [], state and state.batch_id)
+        self._commit(rows, [self._write(rows)], [], batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to those already there."""
@@ -107,7 +106,7 @@ class SavedTable:
         version = self._write(rows, withdraw)
         self._commit(rows, [*state.versions, version], [*state.upserts, version], batch_id)
         if len(state.upserts) + 1 >= self._compact_every:
-            self.replace(self.read())
+            self.replace(self.read(), batch_id)
 
     def unused_folders(self) -> list[str]:
         """Version folders that the current table does not read, for a retention policy to take."""
