@@ -1,0 +1,51 @@
+"""Evening out the calls of one territory, inside a Spark task.
+
+This module imports nothing else from the library, because it is sent to the executors by value.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+
+def rebalance(stops: pd.DataFrame, days: int, move_cost: float, split_cost: float) -> pd.DataFrame:
+    """Add ``new_day`` and ``week_shift``: where each stop goes, and by how many weeks it slips.
+
+    The single move that helps most is made until none helps. A move gains what it takes off the
+    summed squares of the minutes per day and week, counted in typical stops. It costs
+    ``move_cost``, and ``split_cost`` if its district is then visited on one more day; it earns
+    that back if the district is visited on one day fewer. No stop moves twice.
+    """
+    stops = stops.sort_values("position", ignore_index=True)
+    each = np.arange(len(stops))
+    minutes = np.stack(stops["weeks"]) * stops["call_minutes"].to_numpy()[:, None]
+    shifted = np.stack([np.roll(minutes, shift, 1) for shift in range(minutes.shape[1])], 1)
+    typical = np.median((minutes**2).sum(1))
+    district = stops.groupby(["city", "district"], dropna=False).ngroup().to_numpy()
+    day, free = stops["day"].to_numpy(copy=True), stops["movable"].to_numpy(copy=True)
+    week_shift = np.zeros_like(day)
+
+    load = np.zeros((days, minutes.shape[1]), minutes.dtype)
+    np.add.at(load, day, minutes)
+    visits = np.zeros((district.max() + 1, days), int)
+    np.add.at(visits, (district, day), 1)
+
+    while free.any():
+        # crowding[stop, day, shift]: the stop's minutes times everyone else's in that place.
+        crowding = np.einsum("dw,nsw->nds", load, shifted)
+        crowding[each, day] -= np.einsum("nw,nsw->ns", minutes, shifted)
+        alone = (visits[district] == 0).astype(float)
+        alone[each, day] = visits[district, day] == 1
+        relief = (crowding[each, day, 0][:, None, None] - crowding) / typical
+        gain = relief - move_cost - split_cost * (alone - alone[each, day][:, None])[:, :, None]
+        gain[(relief < 0) | ~free[:, None, None]] = 0
+        stop, to_day, shift = np.unravel_index(gain.argmax(), gain.shape)
+        if gain[stop, to_day, shift] <= 0:
+            break
+        load[day[stop]] -= minutes[stop]
+        load[to_day] += shifted[stop, shift]
+        visits[district[stop], day[stop]] -= 1
+        visits[district[stop], to_day] += 1
+        day[stop], week_shift[stop], free[stop] = to_day, shift, False
+    return stops.assign(new_day=day, week_shift=week_shift)
