@@ -40,6 +40,13 @@ def cell_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO), text.try_cast("date")).otherwise(slashed_date(text))
 
 
+def in_range(day: Column | str, first: date | None, last: date | None) -> Column:
+    """Whether there is a day and it lies from ``first`` through ``last``; None leaves an end open."""
+    day = column(day)
+    within = day.isNotNull() if first is None else day >= first
+    return within if last is None else within & (day <= last)
+
+
 def is_one_of(name: str, days: Iterable[date]) -> Column:
     """Whether the named column holds one of the days, in a form that prunes files and folders."""
     literals = _literals(days)

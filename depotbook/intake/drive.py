@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotbook.functions.dates import in_range
 from depotbook.functions.text import mapped
 from depotbook.intake.kinds import INVOICE_EXTRACT, WRONG_KEY_HEADERS
 from depotbook.intake.landing import typed_rows
@@ -158,7 +159,7 @@ def import_drive(
     """
     out = output_folder(spark, out_dir)
     files = _drive_files(Location(spark, drive_dir), sheets_folder, first, last)
-    wanted = _wanted(files.drop("content"), first or date.min, last or date.max)
+    wanted = _wanted(files.drop("content"), first, last)
     # The shorter name goes first, which puts a file before its sequels and those in order.
     numbered = with_position(wanted, [F.length("path"), "path"], ["kind", "report_date"])
     numbered = numbered.select("path", F.col("position").alias("file_no"))
@@ -199,12 +200,12 @@ def _drive_files(
     return workbooks.read_files(drive, [sheets_folder, *months]).withColumn("kind", name)
 
 
-def _wanted(files: DataFrame, first: date, last: date) -> DataFrame:
+def _wanted(files: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The known files that are undated or in the range, less the outdated snapshots."""
     table = mapped("kind", {drive_file.kind.name: drive_file.table for drive_file in DRIVE_FILES})
     daily = [name for name, schema in SCHEMAS.items() if "report_date" in schema.names]
     day = F.col("report_date")
-    in_place = F.when(table.isin(*daily, *SNAPSHOTS), day.between(first, last)).when(
+    in_place = F.when(table.isin(*daily, *SNAPSHOTS), in_range(day, first, last)).when(
         table.isNotNull(), day.isNull() & (_folder_month().isNotNull() == (table == "wrong_lines"))
     )
     known = files.withColumn("report_date", workbooks.folder_date()).where(in_place)

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbook.functions.dates import is_one_of
+from depotbook.functions.dates import in_range, is_one_of
 from depotbook.functions.text import quoted
 from depotbook.operators.stacking import stack
 from depotbook.session import concurrently
@@ -74,8 +74,8 @@ class Tables:
         """These tables with only the extracts from ``first`` through ``last``; None is open."""
         if first is None and last is None:
             return self
-        in_range = F.col("report_date").between(first or date.min, last or date.max)
-        return self.changing(extracts, lambda lines: lines.where(in_range))
+        wanted = in_range("report_date", first, last)
+        return self.changing(extracts, lambda lines: lines.where(wanted))
 
     def on(self, days: Sequence[date], extracts: Sequence[str] = EXTRACTS) -> Tables:
         """These tables with only the extracts of the given days."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from depotbook.functions.text import quoted
 from depotbook.operators.joins import lookup
 from depotbook.storage.files import Journal, Location
 
@@ -74,7 +75,7 @@ class SavedTable:
             newest = changes.agg(F.max(_VERSION).alias("_newest"))
             rows = lookup(rows, newest, state.key, nulls_match=True)
             rows = rows.where(F.col("_newest").isNull() | (F.col(_VERSION) >= F.col("_newest")))
-        return rows.select(*StructType.fromJson(state.schema).names)
+        return rows.select(*map(quoted, StructType.fromJson(state.schema).names))
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The current rows or, before the first write, none with the columns of ``like``."""
