@@ -140,6 +140,9 @@ LOOKUP_SHEETS = {
 # Exported whole every day, so only the last day's copy is wanted.
 SNAPSHOTS = ("customer_accounts", "customer_routes", "price_entries")
 
+# There may be nothing to assign or to correct.
+OPTIONAL_TABLES = ("category_assignments", "wrong_lines")
+
 
 def import_drive(
     spark: SparkSession,
@@ -154,14 +157,15 @@ def import_drive(
 
     The tables replace those in ``out_dir``, and the result has each one's ``row_count``. Cells
     that do not read as their type become null and are listed in ``import_bad_cells``. A report
-    must not quietly miss a day, so if a file cannot be read or lacks a header, it is listed in
-    ``import_quarantine`` and the import stops before it writes any table.
+    must not quietly miss an input, so the import stops before it writes any table if a kind of
+    file is absent, or if a file cannot be read or lacks a header; see ``import_quarantine``.
     """
     out = output_folder(spark, out_dir)
     files = _drive_files(Location(spark, drive_dir), sheets_folder, first, last)
     wanted = _wanted(files.drop("content"), first, last)
     # The shorter name goes first, which puts a file before its sequels and those in order.
     numbered = with_position(wanted, [F.length("path"), "path"], ["kind", "report_date"])
+    _check_complete(numbered)
     numbered = numbered.select("path", F.col("position").alias("file_no"))
     kinds = [drive_file.kind for drive_file in DRIVE_FILES]
     scanned = materialize(workbooks.scan_sheets(lookup(files, numbered, ["path"], "inner"), kinds))
@@ -214,6 +218,13 @@ def _wanted(files: DataFrame, first: date | None, last: date | None) -> DataFram
     return lookup(known, newest, ["kind"]).where(current).select("path", "kind", "report_date")
 
 
+def _check_complete(files: DataFrame) -> None:
+    found = {kind for (kind,) in files.select("kind").distinct().collect()}
+    needed = (each.kind.name for each in DRIVE_FILES if each.table not in OPTIONAL_TABLES)
+    if missing := [f"{name}.xlsx" for name in needed if name not in found]:
+        raise InputError(f"the drive has no {', '.join(missing)}")
+
+
 def _folder_month() -> Column:
     start = F.regexp_extract("path", r"\A(\d{4}/\d\d)\.", 1)
     return F.replace(start, F.lit("/"), F.lit("-")).try_cast("date")

@@ -57,8 +57,7 @@ def restate_after_corrections(
     report = DatedReport(output_folder(spark, out_dir), PUBLISHED_LINES)
 
     dates, published = tables.report_dates(["invoice_lines"]), report.published_periods()
-    new = [day for day in dates if day not in published]
-    if new or not published:
+    if new := [day for day in dates if day not in published]:
         unpublished = invoices.where(is_one_of("report_date", new))
         report.publish(as_known_on_the_day(unpublished, wrong_lines), new)
     before = _figures(report, dates, "before")

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depotbook.functions.dates import date_array, is_one_of
 from depotbook.functions.money import repeatable_total
@@ -67,12 +68,16 @@ class DatedReport:
 
     def totals(self, periods: Sequence[date]) -> DataFrame:
         """The control totals of those periods that have been published, empty ones included."""
-        return self._totals.read().where(is_one_of(self.layout.period, periods))
+        return self._all_totals().where(is_one_of(self.layout.period, periods))
 
     def published_periods(self) -> set[date]:
-        if not self._totals.exists():
-            return set()
-        return {day for (day,) in self._totals.read().select(self.layout.period).collect()}
+        return {day for (day,) in self._all_totals().select(self.layout.period).collect()}
+
+    def _all_totals(self) -> DataFrame:
+        schema = StructType().add(self.layout.period, "date").add("row_count", "long")
+        for name in self.layout.measures:
+            schema.add(name, "double")
+        return self._totals.read_or_empty(schema)
 
     def _existing(self, periods: Sequence[date]) -> list[str]:
         wanted = {f"{self.layout.period}={day}" for day in periods}

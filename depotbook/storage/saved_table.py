@@ -77,11 +77,11 @@ class SavedTable:
             rows = rows.where(F.col("_newest").isNull() | (F.col(_VERSION) >= F.col("_newest")))
         return rows.select(*map(quoted, StructType.fromJson(state.schema).names))
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The current rows or, before the first write, none with the columns of ``like``."""
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The current rows or, before the first write, no rows of the given schema."""
         if self.exists():
             return self.read()
-        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema]
+        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self._folder.spark.range(1).select(*blanks).limit(0)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:

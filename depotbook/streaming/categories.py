@@ -42,10 +42,10 @@ def stream_uncategorised_alerts(
     def update(changed: DataFrame, batch_id: int) -> None:
         worklist.upsert(uncategorised(changed, tables["sku_categories"]))
         due = worklist.read().select("sku", "sku_name", F.current_timestamp().alias("raised_at"))
-        alerts.append(lookup(due, alerts.read_or_empty(due), ["sku"], "anti"))
+        alerts.append(lookup(due, alerts.read_or_empty(due.schema), ["sku"], "anti"))
 
     run_batches(products, update, out, name, pace)
-    return worklist.read_or_empty(products)
+    return worklist.read_or_empty(products.schema)
 
 
 def stream_category_upsert(

@@ -65,7 +65,7 @@ def stream_invoice_dedupe(
         passed.append(fresh)
 
     run_batches(lines, pass_on, out, name, pace)
-    return passed.read_or_empty(lines).drop("month")
+    return passed.read_or_empty(lines.schema).drop("month")
 
 
 def stream_order_invoice_match(
@@ -110,7 +110,7 @@ def stream_order_invoice_match(
         earlier.append(batch, batch_id)
 
     run_batches(lines, match, out, name, pace)
-    return matches.read_or_empty(_pairs(lines, lines, within_days, "left"))
+    return matches.read_or_empty(_pairs(lines, lines, within_days, "left").schema)
 
 
 def _pairs(with_orders: DataFrame, with_invoices: DataFrame, days: int, how: str) -> DataFrame:

@@ -47,7 +47,7 @@ def stream_weekly_sellout(
     out, name = output_folder(spark, out_dir), "weekly_sellout"
     saved = SavedTable(out / name, key=["week_start", "sku", "uom"])
     run_batches(totals, lambda changed, batch_id: saved.upsert(changed), out, name, pace)
-    return saved.read_or_empty(totals)
+    return saved.read_or_empty(totals.schema)
 
 
 def stream_wrong_line_corrections(
@@ -73,18 +73,19 @@ def stream_wrong_line_corrections(
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         if not totals.has_batch(batch_id):
-            earlier = history.read_or_empty(batch)
+            earlier = history.read_or_empty(batch.schema)
             if history.exists():
                 months = [month for (month,) in batch.select("report_month").distinct().collect()]
                 earlier = earlier.where(is_one_of("report_month", months))
             changes = _changes(batch, earlier)
-            totals.replace(_added_up(stack([changes, totals.read_or_empty(changes)])), batch_id)
+            so_far = totals.read_or_empty(changes.schema)
+            totals.replace(_added_up(stack([so_far, changes])), batch_id)
         # The batch becomes history only now, so that a replay sees the same earlier events.
         if not history.has_batch(batch_id):
             history.append(batch, batch_id)
 
     run_batches(events, correct, out, name, pace)
-    return as_doubles(totals.read_or_empty(_changes(events, events)))
+    return as_doubles(totals.read_or_empty(_changes(events, events).schema))
 
 
 def _changes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def stream_buying_spells(
         spells.upsert(_united(pieces, longest_pause), batch_id=batch_id)
 
     run_batches(lines, extend, out, name, pace)
-    return spells.read_or_empty(_one_day_spells(lines)).select(
+    return spells.read_or_empty(_one_day_spells(lines).schema).select(
         "customer_code",
         F.array_min("days").alias("first_date"),
         F.array_max("days").alias("last_date"),

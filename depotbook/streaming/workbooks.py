@@ -45,7 +45,7 @@ def stream_workbook_arrivals(
         ledger.append(_outcomes(scanned))
 
     run_batches(files, admit, out, name, pace)
-    return ledger.read_or_empty(_outcomes(workbooks.scan_sheets(files, KINDS)))
+    return ledger.read_or_empty(_outcomes(workbooks.scan_sheets(files, KINDS)).schema)
 
 
 def _outcomes(scanned: DataFrame) -> DataFrame:

@@ -134,6 +134,11 @@ def test_a_close_from_spreadsheets_to_spreadsheets(spark, drive, tmp_path, out):
     assert sheets[f"{MONDAY_EXPORTS}/NET DMS Sellout.xlsx"][2][-1] == -1
 
 
+def test_a_day_without_its_extracts_stops_the_import(spark, drive, out):
+    with pytest.raises(InputError, match="has no DMS-Customer Returns-on.xlsx"):
+        import_drive(spark, str(drive), out, first=TUESDAY)
+
+
 def test_an_unreadable_extract_stops_the_import(spark, drive, out):
     (drive / "2026/03.March/3.10.26/COB/DMS-Invoice-on.xlsx").write_bytes(b"not a workbook")
     with pytest.raises(InputError, match="3.10.26/COB/DMS-Invoice-on.xlsx .unreadable"):
