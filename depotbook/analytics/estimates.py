@@ -41,7 +41,7 @@ def approx_buying_accounts(
     Sketches are filed by extract: those of ``first`` through ``last`` are added or replaced,
     and the answer covers all that are saved.
     """
-    invoices = open_tables(spark, source).between(first, last, ["invoice_lines"])["invoice_lines"]
+    invoices = open_tables(spark, source).between(first, last)["invoice_lines"]
     sketches = SavedTable(output_folder(spark, out_dir) / "buyer_sketches", key=["report_date"])
     # A sketch would ignore an empty code, but not its hash.
     buyers = F.hll_sketch_agg(F.xxhash64("customer_code"), _SKETCH_BITS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depotbook.functions.dates import month_of
 from depotbook.functions.lines import current_code
-from depotbook.functions.money import as_doubles, ratio
+from depotbook.functions.money import as_doubles, ratio, repeatable_total
 from depotbook.operators.joins import lookup
 from depotbook.operators.picking import top_per_key
 from depotbook.plans import layouts, sales
@@ -31,11 +31,11 @@ def weekly_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     are made from the finest groups, not from six copies of every line.
     """
     keys = ["month", "week", "branch", "supervisor", "rep_id"]
-    measures = ["lines", *layouts.NET_INVOICED.measures]
-    sums = [F.sum(name).alias(name) for name in measures]
+    measures = layouts.NET_INVOICED.measures
+    sums = [F.sum("lines").alias("lines"), *(repeatable_total(name).alias(name) for name in measures)]
     finest = _monthly_ledger(spark, source).withColumn("lines", F.lit(1)).groupBy(keys).agg(*sums)
     level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
-    return as_doubles(finest.rollup(keys).agg(level, *sums).select("level", *keys, *measures))
+    return finest.rollup(keys).agg(level, *sums).select("level", *keys, "lines", *measures)
 
 
 def category_channel_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,14 +46,14 @@ def category_channel_cube(spark: SparkSession, source: Source) -> DataFrame:
     flags = {"category": "all_categories", "channel": "all_channels", "province": "all_provinces"}
     subsets = [subset for size in range(len(flags) + 1) for subset in combinations(flags, size)]
     buyer = F.when(F.col("net_value") > 0, F.col("customer_code"))
-    return as_doubles(
+    return (
         _monthly_ledger(spark, source)
         .groupBy("month", *flags, buyer.alias("buyer"))
-        .agg(F.sum("net_value").alias("net_value"))
+        .agg(repeatable_total("net_value").alias("net_value"))
         .groupingSets([["month", *subset] for subset in subsets], "month", *flags)
         .agg(
             *((F.grouping(name) == 1).alias(flag) for name, flag in flags.items()),
-            F.sum("net_value").alias("net_value"),
+            repeatable_total("net_value").alias("net_value"),
             F.count_distinct("buyer").alias("buying_customers"),
         )
     )

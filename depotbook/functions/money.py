@@ -1,7 +1,7 @@
 """Amounts, VAT and ratios.
 
-Money stays decimal while it is summed and compared, so that no result depends on the order in
-which partitions are merged. It becomes a double only on the way out.
+Money stays decimal while it is taxed, summed and compared, and becomes a double on its way into a
+report. Either way, no total depends on the order in which partitions are merged.
 """
 
 from __future__ import annotations
@@ -32,8 +32,16 @@ def total(number: Column | str, where: Column | None = None) -> Column:
 
 
 def repeatable_total(number: Column | str) -> Column:
-    """Aggregate: a sum of doubles that comes out the same however the rows are partitioned."""
-    return total(column(number).cast(DecimalType(38, 14))).cast("double")
+    """Aggregate: a sum of doubles that comes out the same however the rows are partitioned.
+
+    Doubles add whole numbers exactly, so the units, the millionths and the trillionths of each
+    value are summed apart. That costs a fraction of converting every value to a decimal.
+    """
+    units = F.rint(number)
+    rest = (column(number) - units) * 1e6
+    millionths = F.rint(rest)
+    trillionths = F.rint((rest - millionths) * 1e6)
+    return or_zero((F.sum(units) * 1e6 + F.sum(millionths) + F.sum(trillionths) / 1e6) / 1e6)
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -34,7 +34,7 @@ def invoice_extract_merge(
     An invoice consists of its lines in the latest extract that has it, so a product that an
     amended invoice lacks disappears. ``first_report_date`` is when it was first seen.
     """
-    extracts = open_tables(spark, source).between(first, last, ["invoice_lines"])["invoice_lines"]
+    extracts = open_tables(spark, source).between(first, last)["invoice_lines"]
     table = SavedTable(output_folder(spark, out_dir) / "current_invoices", key=_INVOICE_KEY)
     lines = extracts.withColumns(
         {
@@ -87,7 +87,7 @@ def order_status_history(
     extract with a status until, but not including, the first extract with another. The saved
     periods also list their ``extract_dates``, so that an extract that comes late can split one.
     """
-    extracts = open_tables(spark, source).between(first, last, ["order_lines"])["order_lines"]
+    extracts = open_tables(spark, source).between(first, last)["order_lines"]
     table = SavedTable(output_folder(spark, out_dir) / "order_status_history", key=["order_no"])
     sightings = (
         extracts.where(all_present("order_no"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,7 +16,7 @@ from depotbook.plans.prices import price_list
 from depotbook.rules import DEFAULT_RULES, Rules
 from depotbook.session import concurrently
 from depotbook.sinks.reports import DatedReport, publish
-from depotbook.sources.tables import Source, Tables, open_tables
+from depotbook.sources.tables import Periods, Source, Tables, open_tables
 from depotbook.storage.files import Location
 from depotbook.storage.scratch import output_folder
 
@@ -29,9 +29,7 @@ class DailyReport:
     plan: Callable[[Tables, Rules], DataFrame]
     extracts: tuple[str, ...]
 
-    def publish(
-        self, tables: Tables, out: Location, dates: Sequence[date], rules: Rules
-    ) -> DataFrame:
+    def publish(self, tables: Tables, out: Location, dates: Periods, rules: Rules) -> DataFrame:
         """Replace the report of ``dates``, to which the extracts in ``tables`` are limited."""
         return DatedReport(out, self.layout).publish(self.plan(tables, rules), dates)
 
@@ -44,7 +42,7 @@ class DailyReport:
         rules: Rules,
     ) -> DataFrame:
         """Publish every date from ``first`` through ``last`` for which there is an extract."""
-        tables = tables.between(first, last, self.extracts)
+        tables = tables.between(first, last)
         out = output_folder(tables.spark, out_dir)
         return self.publish(tables, out, tables.report_dates(self.extracts), rules)
 

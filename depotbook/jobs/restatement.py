@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbook.functions.dates import is_one_of
 from depotbook.functions.money import or_zero
 from depotbook.operators.joins import lookup
 from depotbook.plans.documents import valid_invoices
 from depotbook.plans.layouts import Layout
 from depotbook.plans.wrong_lines import WRONG_INVOICES
 from depotbook.sinks.reports import DatedReport
-from depotbook.sources.tables import Source, open_tables
+from depotbook.sources.tables import Periods, Source, Tables, open_tables
 from depotbook.storage.scratch import output_folder
 
 _COLUMNS = ("row_id", "txn_date", "customer_code", "sku", "sku_name", "amount")
@@ -53,25 +49,26 @@ def restate_after_corrections(
     that day again. The result has the lines and amount of each restated day, before and after.
     """
     tables = open_tables(spark, source, "invoice_lines", "wrong_lines")
-    invoices, wrong_lines = tables["invoice_lines"], tables["wrong_lines"]
     report = DatedReport(output_folder(spark, out_dir), PUBLISHED_LINES)
 
     dates, published = tables.report_dates(["invoice_lines"]), report.published_periods()
-    if new := [day for day in dates if day not in published]:
-        unpublished = invoices.where(is_one_of("report_date", new))
-        report.publish(as_known_on_the_day(unpublished, wrong_lines), new)
+    if new := {day: lines for day, lines in dates.items() if day not in published}:
+        report.publish(as_known_on_the_day(*_documents(tables.on(new))), new)
     before = _figures(report, dates, "before")
 
-    corrected = valid_invoices(invoices, wrong_lines)
+    corrected = valid_invoices(*_documents(tables))
     compared = lookup(before, corrected.groupBy("report_date").count(), ["report_date"])
     differing = compared.where(F.col("lines_before") != or_zero("count")).select("report_date")
-    changed = sorted(day for (day,) in differing.collect())
-    if changed:
-        report.publish(corrected.where(is_one_of("report_date", changed)), changed)
+    if changed := {day: dates[day] for (day,) in differing.collect()}:
+        report.publish(valid_invoices(*_documents(tables.on(changed))), changed)
     return lookup(before, _figures(report, changed, "after"), ["report_date"], "inner")
 
 
-def _figures(report: DatedReport, dates: Sequence[date], when: str) -> DataFrame:
+def _documents(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return tables["invoice_lines"], tables["wrong_lines"]
+
+
+def _figures(report: DatedReport, dates: Periods, when: str) -> DataFrame:
     return report.totals(dates).withColumnsRenamed(
         {"row_count": f"lines_{when}", "amount": f"amount_{when}"}
     )

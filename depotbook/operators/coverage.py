@@ -18,12 +18,14 @@ def greedy_cover(reach: DataFrame, picks: int) -> DataFrame:
     The result has ``group``, ``option``, the members ``added`` and the ``pick`` number. Ties go to
     the smallest option. A pass serves all groups and leaves only the rows of uncovered members.
     """
-    chosen = []
+    chosen, is_pick = [], F.col("pick").isNotNull()
     for pick in range(1, picks + 1):
         gains = reach.groupBy("group", "option").agg(F.count("*").alias("added"))
-        best = materialize(first_per_key(gains, ["group"], F.struct(-F.col("added"), "option")))
-        chosen.append(best.withColumn("pick", F.lit(pick)))
-        if pick < picks:
-            covered = lookup(reach, best, ["group", "option"], "semi")
-            reach = materialize(lookup(reach, covered, ["group", "member"], "anti"))
+        best = first_per_key(gains, ["group"], F.struct(-F.col("added"), "option"))
+        covered = lookup(reach, best, ["option", "group"], "semi")
+        uncovered = lookup(reach, covered, ["member", "group"], "anti").where(F.lit(pick < picks))
+        # One table holds both the pass's picks and what is left for the next.
+        outcome = materialize(stack([best.withColumn("pick", F.lit(pick)), uncovered]))
+        chosen.append(outcome.where(is_pick).drop("member"))
+        reach = outcome.where(~is_pick).select("group", "option", "member")
     return stack(chosen)

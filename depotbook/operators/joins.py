@@ -25,16 +25,19 @@ def lookup(
 
     Args:
         on: Column names that both sides share, or a map from the table's key columns to
-            expressions over ``rows``.
+            expressions over ``rows``. A sort is fastest with the most varied one first.
         how: ``left``, ``inner``, ``semi`` or ``anti``.
         nulls_match: Whether a null key finds the table's rows with a null key.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     if not nulls_match:
         table = table.where(all_present(*keys))
-    hidden = {name: f"_lookup_{name}" for name in keys}
-    condition = [column(value).eqNullSafe(F.col(hidden[name])) for name, value in keys.items()]
-    return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
+    # Left inside the condition, an expression would be worked out anew for each comparison of a sort.
+    sought = {f"_sought_{name}": column(value) for name, value in keys.items()}
+    offered = {name: f"_offered_{name}" for name in keys}
+    condition = " AND ".join(map("{} <=> {}".format, sought, offered.values()))
+    joined = rows.withColumns(sought).join(table.withColumnsRenamed(offered), F.expr(condition), how)
+    return joined.drop(*sought, *offered.values())
 
 
 def flag_matches(

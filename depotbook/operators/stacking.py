@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -17,3 +18,9 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_named(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Like ``stack``, with each table's name in a first column called ``label``."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, so that stacking or joining it costs nothing."""
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*blanks).limit(0)

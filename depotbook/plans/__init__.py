@@ -1 +1 @@
-"""What each report holds, as lazy DataFrame plans with exact decimal money. Jobs publish them."""
+"""What each report holds, as lazy DataFrame plans. Jobs publish them."""

@@ -71,7 +71,7 @@ def _invoiced(orders: DataFrame) -> DataFrame:
 def _join_wrong_billing(
     orders: DataFrame, invoices: DataFrame, wrong_lines: DataFrame, how: str
 ) -> DataFrame:
-    on = {"report_date": F.col("report_date"), "order_key": line_key("order_no")}
+    on = {"order_key": line_key("order_no"), "report_date": F.col("report_date")}
     billed_wrongly = (
         WRONG_INVOICES.listed(goods_lines(invoices, "order_no"), wrong_lines)
         .withColumns(on)

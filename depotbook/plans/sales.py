@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotbook.functions.lines import current_code
-from depotbook.functions.money import case_volume
+from depotbook.functions.money import as_doubles, case_volume
 from depotbook.operators.joins import lookup
 from depotbook.plans.documents import LINE_COLUMNS, return_totals, valid_invoices, valid_orders
 from depotbook.plans.prices import price_list, single_case_prices
@@ -23,28 +23,6 @@ def lookup_inputs(rules: Rules = DEFAULT_RULES) -> list[str]:
     return [*names, "wrong_lines"] if rules.exclude_listed else names
 
 
-@dataclass(frozen=True)
-class Lookups:
-    """The tables that describe a line, each cut down to its key and what the reports show."""
-
-    calendar: DataFrame
-    categories: DataFrame
-    case_prices: DataFrame
-    customers: DataFrame
-    supervisors: DataFrame
-
-    @classmethod
-    def of(cls, tables: Tables, rules: Rules = DEFAULT_RULES) -> Lookups:
-        priced = single_case_prices if rules.single_price else price_list
-        return cls(
-            calendar=tables["week_calendar"],
-            categories=tables["sku_categories"].select("sku", "category"),
-            case_prices=priced(tables["price_entries"]).select("sku", "case_price"),
-            customers=tables["customer_accounts"],
-            supervisors=FIELD_SUPERVISORS.rows(tables["lookup_rows"]),
-        )
-
-
 def invoice_facts(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The valid invoice lines, in the columns that all facts share."""
     lines = valid_invoices(tables["invoice_lines"], _wrong_lines(tables, rules))
@@ -75,15 +53,18 @@ def describe(facts: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) ->
     The calendar comes first because it alone drops rows, and the wide customer record comes late,
     so that any shuffles before it move narrow rows.
     """
-    lookups = Lookups.of(tables, rules)
-    rows = lookup(facts, lookups.calendar, ["txn_date"], "inner", nulls_match=True)
-    rows = lookup(rows, lookups.categories, ["sku"], nulls_match=True)
+    priced = single_case_prices if rules.single_price else price_list
+    case_prices = priced(tables["price_entries"]).select("sku", "case_price")
+    attach = partial(lookup, nulls_match=True)
+
+    rows = attach(facts, tables["week_calendar"], ["txn_date"], "inner")
+    rows = attach(rows, tables["sku_categories"].select("sku", "category"), ["sku"])
     if rules.fold_retired:
         rows = rows.withColumn("sku", current_code())
-    rows = lookup(rows, lookups.case_prices, ["sku"], nulls_match=True)
+    rows = attach(rows, case_prices, ["sku"])
     rows = rows.withColumn("volume", case_volume("value", "case_price"))
-    rows = lookup(rows, lookups.customers, ["customer_code"], nulls_match=True)
-    rows = lookup(rows, lookups.supervisors, ["rep_id"], nulls_match=True)
+    rows = attach(rows, tables["customer_accounts"], ["customer_code"])
+    rows = attach(rows, FIELD_SUPERVISORS.rows(tables["lookup_rows"]), ["rep_id"])
     if rules.document_names:
         rows = rows.withColumn("customer_name", F.col("document_customer_name"))
     return rows.withColumn("distributor", F.lit(rules.distributor))
@@ -110,11 +91,11 @@ def _wrong_lines(tables: Tables, rules: Rules) -> DataFrame | None:
 
 
 def _without_returns(lines: DataFrame) -> DataFrame:
-    nothing = {"good_returns": F.lit(0), "bad_returns": F.lit(0), "is_return": F.lit(False)}
+    nothing = {"good_returns": F.lit(0.0), "bad_returns": F.lit(0.0), "is_return": F.lit(False)}
     return lines.withColumns(nothing)
 
 
 def _facts(rows: DataFrame, value: Column, rules: Rules) -> DataFrame:
     name = ["document_customer_name"] if rules.document_names else []
     measures = [value.alias("value"), "good_returns", "bad_returns"]
-    return rows.select("is_return", "row_id", *LINE_COLUMNS, *name, *measures)
+    return as_doubles(rows.select("is_return", "row_id", *LINE_COLUMNS, *name, *measures))

@@ -31,7 +31,7 @@ class WrongList:
 
     def line_keys(self) -> dict[str, Column]:
         """The entry that would list a line, as expressions over the line."""
-        return {"report_month": month_of("report_date"), "line_key": line_key(self.document_column)}
+        return {"line_key": line_key(self.document_column), "report_month": month_of("report_date")}
 
     def unlisted(self, lines: DataFrame, wrong_lines: DataFrame | None) -> DataFrame:
         """The lines that are not listed; all of them if there is no list."""

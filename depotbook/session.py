@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,6 +32,9 @@ def build_session(
     builder = SparkSession.builder.appName("depotbook")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        # On one machine, listing folders in a job of its own is slower than just listing them.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,13 @@ from depotbook.functions.dates import date_array, is_one_of
 from depotbook.functions.money import repeatable_total
 from depotbook.operators.joins import lookup
 from depotbook.plans.layouts import Layout
+from depotbook.sources.tables import Periods
 from depotbook.storage.files import Location
 from depotbook.storage.saved_table import SavedTable
 
+# Up to this many lines, a period is best kept as one file.
+_SMALL_PERIOD = 500_000
+
 
 def publish(rows: DataFrame, folder: Location) -> DataFrame:
     """Write a table in place of the previous one, and return it as read back."""
@@ -41,14 +45,14 @@ class DatedReport:
         self._folder = out / layout.name
         self._totals = SavedTable(out / f"{layout.name}_totals", key=layout.periods)
 
-    def publish(self, rows: DataFrame, periods: Sequence[date]) -> DataFrame:
+    def publish(self, rows: DataFrame, periods: Periods) -> DataFrame:
         """Replace the given periods by ``rows``, leave all others alone, and read them back.
 
         The totals are taken from the written files and saved last, so a period that has totals
         has been published whole.
         """
         period = self.layout.period
-        shown = self.layout.sorted(rows)
+        shown = self._arranged(rows, periods)
         earlier_files = {name: (self._folder / name).names() for name in self._existing(periods)}
         writer = shown.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(period).parquet(self._folder.path)
@@ -66,19 +70,31 @@ class DatedReport:
         self._totals.upsert(lookup(covered, totals, [period]).fillna(0))
         return written
 
-    def totals(self, periods: Sequence[date]) -> DataFrame:
+    def totals(self, periods: Collection[date]) -> DataFrame:
         """The control totals of those periods that have been published, empty ones included."""
         return self._all_totals().where(is_one_of(self.layout.period, periods))
 
     def published_periods(self) -> set[date]:
         return {day for (day,) in self._all_totals().select(self.layout.period).collect()}
 
+    def _arranged(self, rows: DataFrame, periods: Periods) -> DataFrame:
+        """The report in order: each period in one task if all are small, or else cut by range.
+
+        Cutting by range spreads a period of any size, but computes the rows twice to sample them.
+        """
+        lines, cores = sum(periods.values()), self._spark.sparkContext.defaultParallelism
+        if max(periods.values(), default=0) > min(_SMALL_PERIOD, lines / cores):
+            return self.layout.sorted(rows)
+        by_period = rows.repartition(max(cores, lines // _SMALL_PERIOD), self.layout.period)
+        order = [self.layout.period, *self.layout.sort_keys()]
+        return self.layout.shown(by_period.sortWithinPartitions(order))
+
     def _all_totals(self) -> DataFrame:
         schema = StructType().add(self.layout.period, "date").add("row_count", "long")
         for name in self.layout.measures:
             schema.add(name, "double")
         return self._totals.read_or_empty(schema)
 
-    def _existing(self, periods: Sequence[date]) -> list[str]:
+    def _existing(self, periods: Collection[date]) -> list[str]:
         wanted = {f"{self.layout.period}={day}" for day in periods}
         return [name for name in self._folder.names() if name in wanted]

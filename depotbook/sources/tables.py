@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotbook.functions.dates import in_range, is_one_of
@@ -17,6 +17,9 @@ from depotbook.operators.stacking import stack
 from depotbook.session import concurrently
 from depotbook.sources.schemas import EXTRACTS, OPEN_TABLES, SCHEMAS
 
+# The days or months that a run covers, each with the number of extract lines behind it.
+Periods = Mapping[date, int]
+
 
 class InputError(ValueError):
     """An input is missing, or lacks a column that its schema declares."""
@@ -37,13 +40,14 @@ class Tables:
         self._folder = folder
         self._inputs = inputs
         self._opened: dict[str, DataFrame] = {}
+        self._changes: list[tuple[Sequence[str], Callable[[DataFrame], DataFrame]]] = []
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            given = self._inputs.get(name)
-            found = given if isinstance(given, DataFrame) else self._read(name)
-            self._opened[name] = conform(found, name)
-        return self._opened[name]
+        rows = self._open(name)
+        for names, change in self._changes:
+            if name in names:
+                rows = change(rows)
+        return rows
 
     def path(self, name: str) -> str:
         """Where the named table's files are."""
@@ -55,37 +59,50 @@ class Tables:
     def require(self, *names: str) -> Tables:
         """Check the named inputs now, so that a job stops before it has written anything."""
         unopened = [name for name in names if name not in self._opened]
-        concurrently(self.spark, (partial(self.__getitem__, name) for name in unopened))
+        concurrently(self.spark, (partial(self._open, name) for name in unopened))
         return self
 
     def replacing(self, **inputs: str | DataFrame) -> Tables:
         """These tables with some of them exchanged."""
         other = Tables(self.spark, self._folder, **{**self._inputs, **inputs})
         other._opened = {name: rows for name, rows in self._opened.items() if name not in inputs}
+        other._changes = list(self._changes)
         return other
 
     def changing(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> Tables:
-        """These tables with ``change`` applied to the named ones."""
-        return self.replacing(**{name: change(self[name]) for name in names})
+        """These tables with ``change`` applied to the named ones, if and when they are used."""
+        other = self.replacing()
+        other._changes.append((names, change))
+        return other
 
-    def between(
-        self, first: date | None, last: date | None, extracts: Sequence[str] = EXTRACTS
-    ) -> Tables:
-        """These tables with only the extracts from ``first`` through ``last``; None is open."""
+    def between(self, first: date | None, last: date | None) -> Tables:
+        """These tables for the extracts from ``first`` through ``last``; None is an open end."""
         if first is None and last is None:
             return self
-        wanted = in_range("report_date", first, last)
-        return self.changing(extracts, lambda lines: lines.where(wanted))
+        months = in_range("report_month", first and first.replace(day=1), last)
+        return self._narrowed(in_range("report_date", first, last), months)
 
-    def on(self, days: Sequence[date], extracts: Sequence[str] = EXTRACTS) -> Tables:
-        """These tables with only the extracts of the given days."""
-        wanted = is_one_of("report_date", days)
-        return self.changing(extracts, lambda lines: lines.where(wanted))
+    def on(self, days: Collection[date]) -> Tables:
+        """These tables for the extracts of the given days."""
+        months = is_one_of("report_month", sorted({day.replace(day=1) for day in days}))
+        return self._narrowed(is_one_of("report_date", days), months)
 
-    def report_dates(self, extracts: Sequence[str] = EXTRACTS) -> list[date]:
-        """The days on which any of the extracts has rows, in order."""
+    def report_dates(self, extracts: Sequence[str] = EXTRACTS) -> Periods:
+        """The days on which any of the extracts has lines, in order, and how many they have."""
         days = stack(self[name].select("report_date") for name in extracts)
-        return sorted(row.report_date for row in days.distinct().collect())
+        return dict(sorted(days.groupBy("report_date").count().collect()))
+
+    def _narrowed(self, days: Column, months: Column) -> Tables:
+        """Some days' extracts, and the wrong-line lists of their months only."""
+        extracts = self.changing(EXTRACTS, lambda lines: lines.where(days))
+        return extracts.changing(["wrong_lines"], lambda entries: entries.where(months))
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            given = self._inputs.get(name)
+            found = given if isinstance(given, DataFrame) else self._read(name)
+            self._opened[name] = conform(found, name)
+        return self._opened[name]
 
     def _read(self, name: str) -> DataFrame:
         try:
@@ -128,5 +145,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
         for field in schema
         if field.dataType != found[field.name]
     }
+    if not casts and list(found) == schema.names:
+        return rows
     further = [quoted(column) for column in found if column not in schema.names]
     return rows.withColumns(casts).select(*schema.names, *(further if name in OPEN_TABLES else ()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -57,20 +58,30 @@ class Location:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self.path} was written by another run")
 
-    def new_scratch_folder(self) -> Location:
-        """Make a folder of a fresh name inside this one, which goes when the application ends."""
-        folder = self / f"scratch-{uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class ScratchFolder(Location):
+    """A folder of a fresh name, made here. It is the only thing that the library ever removes."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, posixpath.join(parent.path, f"scratch-{uuid4().hex}"))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove it now, rather than when the application ends."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
 
 
 class Journal:
-    """Numbered JSON records in a folder, of which the last one holds."""
+    """JSON records in a folder, numbered from 1 without gaps, of which the last one holds."""
 
     def __init__(self, folder: Location):
         self._folder = folder
 
+    def has_entries(self) -> bool:
+        return self._last_number() > 0
+
     def latest(self) -> dict[str, Any] | None:
         number = self._last_number()
         return json.loads(self._entry(number).read_text()) if number else None
@@ -82,5 +93,9 @@ class Journal:
         return self._folder / f"{number:010d}.json"
 
     def _last_number(self) -> int:
-        entries = [name for name in self._folder.names() if name.endswith(".json")]
-        return int(entries[-1].removesuffix(".json")) if entries else 0
+        """Found by bisection, since a stream's journal grows too long to list for every batch."""
+        bound = 1
+        while self._entry(bound).exists():
+            bound *= 2
+        numbers = range(bound // 2 + 1, bound)
+        return bound // 2 + bisect_left(numbers, True, key=lambda n: not self._entry(n).exists())

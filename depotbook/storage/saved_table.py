@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from depotbook.functions.text import quoted
 from depotbook.operators.joins import lookup
+from depotbook.operators.stacking import no_rows
 from depotbook.storage.files import Journal, Location
 
 _VERSION = "table_version"
@@ -19,12 +20,12 @@ _WITHDRAWN = "row_withdrawn"
 
 @dataclass(frozen=True)
 class _State:
-    """What a reader needs: the live versions, and which of them replace earlier rows by key."""
+    """The live versions, oldest first, and for each the number of writes that it combines."""
 
     schema: dict
     key: list[str]
     versions: list[int]
-    upserts: list[int]
+    writes: list[int]
     batch_id: int | None
 
 
@@ -38,9 +39,11 @@ class SavedTable:
 
     Args:
         folder: Where the table lives. Reading needs nothing else.
-        key: The columns by which ``upsert`` replaces rows. A key may have many rows.
+        key: The columns by which ``upsert`` replaces rows; a key may have many. A table without
+            them takes ``append`` instead.
         partition_by: Columns that become folders inside each version.
-        compact_every: After this many upserts the table is rewritten as one version.
+        compact_every: This many versions of equal standing are rewritten as one. Readers thus
+            see few versions, and old rows are rewritten ever more rarely.
     """
 
     def __init__(
@@ -48,7 +51,7 @@ class SavedTable:
         folder: Location,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        compact_every: int = 32,
+        compact_every: int = 16,
     ):
         self._folder = folder
         self._key = list(key)
@@ -57,7 +60,7 @@ class SavedTable:
         self._journal = Journal(folder / "_journal")
 
     def exists(self) -> bool:
-        return self._state() is not None
+        return self._journal.has_entries()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as it is when a restart replays it."""
@@ -69,45 +72,31 @@ class SavedTable:
         state = self._state()
         if state is None:
             raise FileNotFoundError(f"no table has been saved at {self._folder.path}")
-        rows = self._scan(state, state.versions).where(~F.col(_WITHDRAWN))
-        if state.upserts:
-            changes = self._scan(state, state.upserts).groupBy(*state.key)
-            newest = changes.agg(F.max(_VERSION).alias("_newest"))
-            rows = lookup(rows, newest, state.key, nulls_match=True)
-            rows = rows.where(F.col("_newest").isNull() | (F.col(_VERSION) >= F.col("_newest")))
+        rows = self._standing(state, state.versions).where(~F.col(_WITHDRAWN))
         return rows.select(*map(quoted, StructType.fromJson(state.schema).names))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows or, before the first write, no rows of the given schema."""
-        if self.exists():
-            return self.read()
-        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self._folder.spark.range(1).select(*blanks).limit(0)
+        return self.read() if self.exists() else no_rows(self._folder.spark, schema)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, [self._write(rows)], [], batch_id)
+        self._add(None, rows, None, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to those already there."""
-        state = self._state()
-        versions, upserts = (state.versions, state.upserts) if state else ([], [])
-        self._commit(rows, [*versions, self._write(rows)], upserts, batch_id)
+        if self._key:
+            raise ValueError("a table with a key takes upserts")
+        self._add(self._state(), rows, None, batch_id)
 
     def upsert(
         self, rows: DataFrame, withdraw: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Put ``rows`` in place of all saved rows with their keys or the keys in ``withdraw``."""
         if not self._key:
-            raise ValueError("a table without a key cannot be upserted")
+            raise ValueError("a table without a key takes appends")
         state = self._state()
-        if state is None:
-            self.append(rows, batch_id)
-            return
-        version = self._write(rows, withdraw)
-        self._commit(rows, [*state.versions, version], [*state.upserts, version], batch_id)
-        if len(state.upserts) + 1 >= self._compact_every:
-            self.replace(self.read(), batch_id)
+        self._add(state, rows, withdraw if state else None, batch_id)
 
     def unused_folders(self) -> list[str]:
         """Version folders that the current table does not read, for a retention policy to take."""
@@ -119,23 +108,41 @@ class SavedTable:
         entry = self._journal.latest()
         return entry and _State(**entry)
 
-    def _commit(
-        self, rows: DataFrame, versions: list[int], upserts: list[int], batch_id: int | None
+    def _add(
+        self, onto: _State | None, rows: DataFrame, withdraw: DataFrame | None, batch_id: int | None
     ) -> None:
-        state = _State(rows.schema.jsonValue(), self._key, versions, upserts, batch_id)
-        self._journal.record(asdict(state))
-
-    def _write(self, rows: DataFrame, withdraw: DataFrame | None = None) -> int:
         stored = rows.withColumn(_WITHDRAWN, F.lit(False))
         if withdraw is not None:
             markers = withdraw.select(*self._key, F.lit(True).alias(_WITHDRAWN))
             stored = stored.unionByName(markers, allowMissingColumns=True)
+        versions, writes = (onto.versions, onto.writes) if onto else ([], [])
+        versions, writes = [*versions, self._write(stored)], [*writes, 1]
+        run = self._compact_every
+        while True:
+            state = _State(rows.schema.jsonValue(), self._key, versions, writes, batch_id)
+            self._journal.record(asdict(state))
+            if writes[-run:] != [writes[-1]] * run:
+                return
+            combined = self._write(self._standing(state, versions[-run:]))
+            versions, writes = [*versions[:-run], combined], [*writes[:-run], sum(writes[-run:])]
+
+    def _write(self, stored: DataFrame) -> int:
         if self._partition_by:
             stored = stored.hint("rebalance", *self._partition_by)
         version = max(self._versions_on_disk(), default=0) + 1
         stored.write.partitionBy(*self._partition_by).parquet(self._version_path(version))
         return version
 
+    def _standing(self, state: _State, versions: list[int]) -> DataFrame:
+        """What these versions hold, less the rows whose key a later one of them has too."""
+        stored = self._scan(state, versions)
+        if state.key and len(versions) > 1:
+            later = self._scan(state, versions[1:]).groupBy(state.key)
+            newest = later.agg(F.max(_VERSION).alias("_newest"))
+            stored = lookup(stored, newest, state.key, nulls_match=True)
+            stored = stored.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION))
+        return stored.drop(_VERSION, "_newest")
+
     def _scan(self, state: _State, versions: list[int]) -> DataFrame:
         schema = StructType.fromJson(state.schema).add(_WITHDRAWN, "boolean").add(_VERSION, "long")
         reader = self._folder.spark.read.schema(schema).option("basePath", self._folder.path)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotbook.storage.files import Location
+from depotbook.storage.files import Location, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,8 +42,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage as a checkpoint does. Being Parquet, the result also has a true size,
     by which Spark decides what to broadcast, and later steps read only the columns they use.
+    It lasts until the application ends.
     """
-    spark = rows.sparkSession
-    path = shared_folder(spark).new_scratch_folder().path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through(rows, ScratchFolder(shared_folder(rows.sparkSession)))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for a block: a stream's scratch tables must not pile up."""
+    folder = ScratchFolder(shared_folder(rows.sparkSession))
+    try:
+        yield _through(rows, folder)
+    finally:
+        folder.discard()
+
+
+def _through(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

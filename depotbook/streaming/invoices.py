@@ -17,7 +17,7 @@ from depotbook.plans.layouts import SERVED_INVOICES
 from depotbook.rules import DEFAULT_RULES, INVOICED, Rules
 from depotbook.sources.tables import Source, open_tables
 from depotbook.storage.saved_table import SavedTable
-from depotbook.storage.scratch import materialize, output_folder
+from depotbook.storage.scratch import materialized, output_folder
 from depotbook.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, run_stream
 
 
@@ -101,9 +101,9 @@ def stream_order_invoice_match(
         if earlier.exists():
             near = earlier.read().where(is_one_of("month", _months(batch, within_days)))
             of_new_orders = _pairs(batch, stack([near, batch]), within_days, "left")
-            billed_late = materialize(_pairs(near, batch, within_days, "inner"))
-            no_longer_open = billed_late.withColumn("invoice_row_id", F.lit(None).cast("long"))
-            matches.upsert(stack([of_new_orders, billed_late]), withdraw=no_longer_open)
+            with materialized(_pairs(near, batch, within_days, "inner")) as billed_late:
+                no_longer_open = billed_late.withColumn("invoice_row_id", F.lit(None))
+                matches.upsert(stack([of_new_orders, billed_late]), withdraw=no_longer_open)
         else:
             matches.replace(_pairs(batch, batch, within_days, "left"))
         # Last, so that a replay of this batch sees the same earlier lines.

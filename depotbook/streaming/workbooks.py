@@ -14,7 +14,7 @@ from depotbook.session import concurrently
 from depotbook.sources import workbooks
 from depotbook.sources.tables import Source, open_tables
 from depotbook.storage.saved_table import SavedTable
-from depotbook.storage.scratch import materialize, output_folder
+from depotbook.storage.scratch import materialized, output_folder
 from depotbook.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
 
 
@@ -36,7 +36,10 @@ def stream_workbook_arrivals(
     def admit(batch: DataFrame, batch_id: int) -> None:
         unseen = lookup(batch, ledger.read(), ["path"], "anti") if ledger.exists() else batch
         once = top_per_key(unseen, ["path"], ["modified_at"], 1).drop("position")
-        scanned = materialize(workbooks.scan_sheets(once, KINDS))
+        with materialized(workbooks.scan_sheets(once, KINDS)) as scanned:
+            record(scanned, batch_id)
+
+    def record(scanned: DataFrame, batch_id: int) -> None:
         rows = workbooks.data_rows(scanned).select("kind", "path", "row_no", "headers", "cells")
         additions = [(loaded, rows), (quarantine, workbooks.rejected_files(scanned))]
         pending = [(table, new) for table, new in additions if not table.has_batch(batch_id)]

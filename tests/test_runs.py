@@ -1,5 +1,6 @@
 """Publishing: order, reruns, stops and restarts."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,9 +30,11 @@ from tests.building import (
 from tests.stopping import Stopped, stop_when
 
 
-def test_files_in_name_order_hold_the_report_in_order(spark, out, many_tasks):
+@pytest.mark.parametrize("extracts", [1, 200], ids=["one large day", "many small days"])
+def test_files_in_name_order_hold_the_report_in_order(spark, out, many_tasks, extracts):
     lines = [
-        {"txn_date": day, "customer_code": code, "amount": number}
+        {"report_date": MONDAY + timedelta(n), "txn_date": day, "customer_code": code, "amount": number}
+        for n in range(extracts)
         for number in range(10)
         for code in (None, "C2", "C10")
         for day in (TUESDAY, None, MONDAY)
@@ -41,7 +44,7 @@ def test_files_in_name_order_hold_the_report_in_order(spark, out, many_tasks):
 
     files = sorted(Path(out, "served_invoice_report", f"report_date={MONDAY}").glob("*.parquet"))
     rows = [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
-    assert len(files) > 1
+    assert (len(files) > 1) == (extracts == 1)
     assert [(row["txn_date"], row["customer_code"], row["value"]) for row in rows] == [
         (day, code, number)
         for day in (MONDAY, TUESDAY, None)

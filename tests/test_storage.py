@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotbook import InputError, Tables
 from depotbook.storage.files import Journal, Location
 from depotbook.storage.saved_table import SavedTable
-from depotbook.storage.scratch import materialize, shared_folder
+from depotbook.storage.scratch import materialize, materialized, shared_folder
 from tests.building import arrow_table, bag, deliver, files_under
 
 
@@ -46,6 +46,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     assert Location(spark, stored).qualified.startswith(shared_folder(spark).qualified)
 
 
+def test_a_scratch_table_for_a_block_is_gone_afterwards(spark, rows):
+    with materialized(rows(("a", 1)).coalesce(1)) as kept:
+        stored = Location(spark, *kept.inputFiles())
+        assert stored.exists()
+    assert not stored.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -76,15 +83,24 @@ def test_a_write_that_stops_leaves_the_previous_table(spark, rows, out, monkeypa
         table.replace(rows(("never", 3)))
     assert bag(table.read()) == bag([("a", 1)])
 
-    table.append(rows(("b", 4)))
+    table.upsert(rows(("b", 4)))
     assert bag(table.read()) == bag([("a", 1), ("b", 4)])
 
 
-def test_compaction_keeps_rows_and_batch_number(spark, rows, out):
-    table = SavedTable(Location(spark, out), ["key"], compact_every=2)
-    for batch_id in range(3):
-        table.upsert(rows(("a", batch_id), (f"k{batch_id}", 0)), batch_id=batch_id)
-    assert bag(table.read()) == bag([("a", 2), ("k0", 0), ("k1", 0), ("k2", 0)])
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
-    assert len(table.unused_folders()) == 3
-    assert table.has_batch(2) and not table.has_batch(3)
+def test_compaction_keeps_rows_withdrawals_and_batch_number(spark, rows, out):
+    table, expected = SavedTable(Location(spark, out), ["key"], compact_every=2), {}
+    for batch_id in range(7):
+        new, gone = {"a": batch_id, f"k{batch_id}": 0}, f"k{batch_id - 3}"
+        table.upsert(rows(*new.items()), withdraw=rows((gone, 0)), batch_id=batch_id)
+        expected = {key: value for key, value in expected.items() if key != gone} | new
+        assert bag(table.read()) == bag(list(expected.items()))
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+    assert len(table.unused_folders()) == 8
+    assert table.has_batch(6) and not table.has_batch(7)
+
+
+def test_appended_rows_all_stay(spark, rows, out):
+    table = SavedTable(Location(spark, out), partition_by=["key"], compact_every=2)
+    for _ in range(3):
+        table.append(rows(("a", 1)))
+    assert bag(table.read()) == {("a", 1): 3}
