@@ -1,7 +1,7 @@
 """Sales reporting for a goods distributor, on Spark."""
 
 from depotbook.rules import Rules
-from depotbook.session import build_session
+from depotbook.session import build_session, local_session
 from depotbook.sources.tables import InputError, Tables
 
-__all__ = ["InputError", "Rules", "Tables", "build_session"]
+__all__ = ["InputError", "Rules", "Tables", "build_session", "local_session"]

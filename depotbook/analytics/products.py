@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depotbook.functions.dates import month_number, month_of
 from depotbook.functions.lines import current_code
-from depotbook.functions.money import as_doubles, ratio, total, with_vat
+from depotbook.functions.money import as_doubles, ratio, repeatable_total, total, with_vat
 from depotbook.functions.text import all_present
 from depotbook.operators.joins import flag_matches, lookup
 from depotbook.operators.stacking import stack
@@ -44,7 +44,7 @@ def sellout_case_equivalents(spark: SparkSession, source: Source) -> DataFrame:
         lookup(per_unit, convertible, ["sku", "uom"])
         .groupBy("month", "sku")
         .agg(
-            total(F.col("quantity") * factor).alias("cases"),
+            repeatable_total(F.col("quantity") * factor).alias("cases"),
             total("lines", factor.isNull()).alias("unconverted_lines"),
         )
     )

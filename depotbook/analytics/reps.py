@@ -9,6 +9,7 @@ from depotbook.functions.dates import month_of
 from depotbook.functions.money import as_doubles, or_zero, ratio, total
 from depotbook.functions.text import all_present
 from depotbook.operators.joins import flag_matches, lookup
+from depotbook.operators.ordering import with_position
 from depotbook.plans.documents import valid_invoices
 from depotbook.sources.tables import Source, read_tables
 
@@ -47,7 +48,8 @@ def month_to_date_sales(spark: SparkSession, source: Source) -> DataFrame:
 def rep_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Each rep's month: sales, invoices, customers, products per invoice and rank.
 
-    ``outside_sales`` went to customers that no account record assigns to the rep.
+    ``outside_sales`` went to customers that no account record assigns to the rep. Reps with equal
+    sales share a rank.
     """
     invoices, wrong_lines, accounts = read_tables(
         spark, source, "invoice_lines", "wrong_lines", "customer_accounts"
@@ -74,16 +76,16 @@ def rep_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(keys)
         .agg(F.count_distinct("invoice_no").alias("invoices"), F.count("sku").alias("products"))
     )
-    # The ranking sees one row per member of the sales force.
-    by_sales = Window.partitionBy("month").orderBy(F.desc("sales"))
+    cards = with_position(lookup(selling, billing, keys), [F.desc("sales"), *keys], ["month"])
+    ranks = cards.groupBy("month", "sales").agg(F.min("position").cast("int").alias("sales_rank"))
     return as_doubles(
-        lookup(selling, billing, keys).select(
+        lookup(cards, ranks, ["sales", "month"]).select(
             *keys,
             "sales",
             or_zero("invoices").alias("invoices"),
             "customers",
             ratio("products", "invoices").alias("products_per_invoice"),
             "outside_sales",
-            F.rank().over(by_sales).alias("sales_rank"),
+            "sales_rank",
         )
     )

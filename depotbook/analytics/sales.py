@@ -32,7 +32,8 @@ def weekly_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     keys = ["month", "week", "branch", "supervisor", "rep_id"]
     measures = layouts.NET_INVOICED.measures
-    sums = [F.sum("lines").alias("lines"), *(repeatable_total(name).alias(name) for name in measures)]
+    sums = [repeatable_total(name).alias(name) for name in measures]
+    sums.append(F.sum("lines").alias("lines"))
     finest = _monthly_ledger(spark, source).withColumn("lines", F.lit(1)).groupBy(keys).agg(*sums)
     level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
     return finest.rollup(keys).agg(level, *sums).select("level", *keys, "lines", *measures)

@@ -21,7 +21,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from depotbook.rules import Rules
-from depotbook.session import build_session
+from depotbook.session import build_session, local_session
 from depotbook.sources.tables import InputError, Tables
 from depotbook.streaming.runner import Pace
 
@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     query, folder, save = options.pop("query"), options.pop("folder"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("depotbook").setLevel(logging.INFO)
-    spark = build_session()
+    spark = local_session() if options.pop("local") else build_session()
     try:
         if "input" in options:
             folder = Tables(spark, folder, **dict(options.pop("input")))
@@ -105,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(query=query)
         command.add_argument("folder", help="the folder that holds the inputs")
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet")
+        command.add_argument("--local", action="store_true", help="a small run on this machine")
         _, source, *keywords = inspect.signature(query).parameters.values()
         if source.name == "source":
             command.add_argument(

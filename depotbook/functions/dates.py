@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from depotbook.functions.text import column, quoted
 
-# How the shared drive spells a day: as a folder path, and inside a file name.
+# How the shared drive spells a month and a day as folder paths, and a day inside a file name.
+MONTH_FOLDER_FORMAT = "yyyy/MM.MMMM"
 DAY_FOLDER_FORMAT = "yyyy/MM.MMMM/M.d.yy"
 DAY_LABEL_FORMAT = "MMMM d, yyyy"
 
@@ -41,7 +42,7 @@ def cell_date(text: Column) -> Column:
 
 
 def in_range(day: Column | str, first: date | None, last: date | None) -> Column:
-    """Whether there is a day and it lies from ``first`` through ``last``; None leaves an end open."""
+    """Whether there is a day and it lies from ``first`` through ``last``; None is an open end."""
     day = column(day)
     within = day.isNotNull() if first is None else day >= first
     return within if last is None else within & (day <= last)

@@ -98,6 +98,7 @@ _PRICE_HEADERS = {
     "channel": "cust_channel",
 }
 _CATEGORY_HEADERS = {"sku": "SKU CODE", "category": "CATEGORY"}
+_SUPERVISOR_HEADERS = {"cell_a": "SALES_REP_ID", "cell_b": "FS"}
 
 DRIVE_FILES = (
     DriveFile("invoice_lines", replace(INVOICE_EXTRACT, name="DMS-Invoice-on")),
@@ -127,7 +128,7 @@ DRIVE_FILES = (
         {"sku_name": "SKU NAME", "remarks": "REMARKS"},
     ),
     DriveFile("week_calendar", SheetKind("WEEK", {"txn_date": "DATE", "week": "WEEK"})),
-    DriveFile("lookup_rows", SheetKind("Field Supervisors", {"cell_a": "SALES_REP_ID", "cell_b": "FS"})),
+    DriveFile("lookup_rows", SheetKind("Field Supervisors", _SUPERVISOR_HEADERS)),
     DriveFile("lookup_rows", SheetKind("FS"), {"cell_a": 1, "cell_b": 2}),
     DriveFile("lookup_rows", SheetKind("CDAM"), {"cell_a": 1, "cell_b": 2}),
 )
@@ -182,7 +183,8 @@ def import_drive(
     bad_cells = stack(rows.select("path", "row_no", F.inline("misfits")) for _, rows in sheets)
     writes = [partial(publish, rows, out / f"{name}.parquet") for name, rows in tables.items()]
     written = concurrently(spark, [*writes, partial(publish, bad_cells, out / "import_bad_cells")])
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in zip(tables, written)}
+    row_count = F.count("*").alias("row_count")
+    counts = {name: rows.agg(row_count) for name, rows in zip(tables, written)}
     return stack_named(counts, "table_name")
 
 

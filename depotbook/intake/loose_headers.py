@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotbook.functions.dates import cell_date, month_of
-from depotbook.functions.money import or_zero, plain_decimal, total
+from depotbook.functions.money import or_zero, plain_decimal, repeatable_total
 from depotbook.intake.kinds import CLAIMS, PRICE_SHEETS
 from depotbook.sources import workbooks
 from depotbook.sources.tables import Source, read_table
@@ -50,7 +50,7 @@ def claim_totals(spark: SparkSession, source: Source) -> DataFrame:
     return claims.groupBy(month.alias("month"), "claim_type").agg(
         F.count("*").alias("claims"),
         F.count_if(amount.isNull()).alias("without_amount"),
-        total(amount).alias("amount"),
+        repeatable_total(amount).alias("amount"),
     )
 
 

@@ -96,7 +96,8 @@ def order_status_history(
     )
     if table.exists():
         saved = lookup(table.read(), sightings, ["order_no"], "semi")
-        earlier = saved.select("order_no", F.explode("extract_dates").alias("report_date"), "status")
+        report_date = F.explode("extract_dates").alias("report_date")
+        earlier = saved.select("order_no", report_date, "status")
         standing = lookup(earlier, sightings, ["order_no", "report_date"], "anti")
         sightings = sightings.unionByName(standing)
     table.upsert(_periods(sightings))

@@ -13,7 +13,7 @@ from depotbook.plans.documents import goods_lines
 from depotbook.sources.tables import Source, read_tables
 from depotbook.storage.scratch import output_folder
 
-# RFC 4180 quoting, and no trimming, so that any customer code survives the round trip.
+# RFC 4180 quoting, and no trimming, so that any customer code reads back as it was.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',

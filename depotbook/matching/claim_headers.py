@@ -36,7 +36,8 @@ def claim_header_matching(
     headers are compared with those founders only.
     """
     scanned = workbooks.scan_kind(read_table(spark, source, "workbook_files"), CLAIMS)
-    cells = materialize(long_form(named_values(scanned)).withColumn("shape", _shape(F.col("value"))))
+    cells = long_form(named_values(scanned))
+    cells = materialize(cells.withColumn("shape", _shape(F.col("value"))))
     uses = cells.select("path", "header").distinct()
     open_headers, traits = concurrently(
         spark, [lambda: materialize(_headers(cells)), lambda: materialize(_traits(cells))]
@@ -113,7 +114,7 @@ def _found_columns(
         .agg(F.sum(F.least("weight", "founder_weight")).cast("double").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    own = founders.select("header", F.col("header").alias("founder"), F.lit(1.0).alias("similarity"))
+    own = founders.selectExpr("header", "header AS founder", "1.0D AS similarity")
     claims = materialize(own.unionByName(likeness))
 
     # Where several headers of one file claim a column, all but the best lose that claim.
@@ -121,5 +122,6 @@ def _found_columns(
     in_files = lookup(uses, claims, ["header"], "inner")
     winners = first_per_key(in_files, ["path", "founder"], merit)
     lost = lookup(in_files, winners, ["path", "founder", "header"], "anti")
-    upheld = lookup(claims, lost.select("header", "founder").distinct(), ["header", "founder"], "anti")
+    claim = ["header", "founder"]
+    upheld = lookup(claims, lost.select(claim).distinct(), claim, "anti")
     return first_per_key(upheld, ["header"], merit)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,10 @@ def _links(history: DataFrame, buyers: DataFrame) -> DataFrame:
     lines = history.where(all_present("invoice_no"))
     lines = lines.select("invoice_no", "row_id", "customer_code", "sku")
     neighbours = with_previous(lines, F.col("sku"), ["row_id"], ["invoice_no"])
-    ways = [("sku", "previous"), ("previous", "sku")]
-    both_ways = (F.struct(F.col(one).alias("beside"), F.col(other).alias("sku")) for one, other in ways)
+    both_ways = (
+        F.struct(F.col(one).alias("beside"), F.col(other).alias("sku"))
+        for one, other in permutations(["sku", "previous"])
+    )
     pairs = (
         neighbours.where(F.col("sku") != F.col("previous"))
         .select("customer_code", F.inline(F.array(*both_ways)))

@@ -31,7 +31,8 @@ def customer_segments(spark: SparkSession, source: Source, *, segments: int = 5)
 
     A profile is each category's share of the customer's lines. Segments come from k-means.
     """
-    profiles = materialize(_profiles(*read_tables(spark, source, "invoice_lines", "sku_categories")))
+    invoices, categories = read_tables(spark, source, "invoice_lines", "sku_categories")
+    profiles = materialize(_profiles(invoices, categories))
     centres, means = _settled(profiles, _k_means(profiles, segments), segments)
     return profiles.withColumn("segment", _nearest(centres)).select(
         "customer_code", "lines", "segment", F.get(_distances(means), "segment").alias("distance")

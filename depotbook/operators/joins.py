@@ -32,11 +32,12 @@ def lookup(
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     if not nulls_match:
         table = table.where(all_present(*keys))
-    # Left inside the condition, an expression would be worked out anew for each comparison of a sort.
+    # Inside the condition, an expression would be worked out anew for each comparison of a sort.
     sought = {f"_sought_{name}": column(value) for name, value in keys.items()}
     offered = {name: f"_offered_{name}" for name in keys}
     condition = " AND ".join(map("{} <=> {}".format, sought, offered.values()))
-    joined = rows.withColumns(sought).join(table.withColumnsRenamed(offered), F.expr(condition), how)
+    table = table.withColumnsRenamed(offered)
+    joined = rows.withColumns(sought).join(table, F.expr(condition), how)
     return joined.drop(*sought, *offered.values())
 
 

@@ -24,6 +24,19 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Small data on one machine is all fixed costs: the run is over before the JVM's optimising
+# compiler pays off, and listing folders in a job of its own is slower than just listing them.
+SMALL_RUN_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,12 +45,15 @@ def build_session(
     builder = SparkSession.builder.appName("depotbook")
     if master:
         builder = builder.master(master)
-    if master and master.startswith("local"):
-        # On one machine, listing folders in a job of its own is slower than just listing them.
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int = 8) -> SparkSession:
+    """A session on this machine that is tuned for short runs on small data."""
+    settings = {**SMALL_RUN_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(f"local[{cores}]", settings)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

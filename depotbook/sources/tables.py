@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from calendar import monthrange
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbook.functions.dates import in_range, is_one_of
+from depotbook.functions.dates import in_range, is_one_of, month_of
 from depotbook.functions.text import quoted
 from depotbook.operators.stacking import stack
 from depotbook.session import concurrently
@@ -87,6 +88,16 @@ class Tables:
         months = is_one_of("report_month", sorted({day.replace(day=1) for day in days}))
         return self._narrowed(is_one_of("report_date", days), months)
 
+    def by_month(self, months: Collection[date] | None = None) -> Tables:
+        """These tables with each month's extracts as one, dated on the month's first day.
+
+        ``months`` holds any day of each month to keep; by default all are kept.
+        """
+        kept = self if months is None else self.on([d for day in months for d in _month_days(day)])
+        return kept.changing(
+            EXTRACTS, lambda lines: lines.withColumn("report_date", month_of("report_date"))
+        )
+
     def report_dates(self, extracts: Sequence[str] = EXTRACTS) -> Periods:
         """The days on which any of the extracts has lines, in order, and how many they have."""
         days = stack(self[name].select("report_date") for name in extracts)
@@ -149,3 +160,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
         return rows
     further = [quoted(column) for column in found if column not in schema.names]
     return rows.withColumns(casts).select(*schema.names, *(further if name in OPEN_TABLES else ()))
+
+
+def _month_days(day: date) -> list[date]:
+    _, length = monthrange(day.year, day.month)
+    return [day.replace(day=number) for number in range(1, length + 1)]

@@ -179,8 +179,8 @@ def decode_batches(
         carried = files.drop_columns(["content", "header_row"])
         records = (
             (index, *record)
-            for index, (content, header_row) in enumerate(zip(files["content"], files["header_row"]))
-            for record in _records(content.as_py(), header_row.as_py(), no_value)
+            for index, header_row in enumerate(files["header_row"].to_pylist())
+            for record in _records(files["content"][index].as_py(), header_row, no_value)
         )
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             indices, *columns = zip(*chunk)

@@ -19,7 +19,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         here = [row]
         for column, against in enumerate(other):
-            here.append(min(above[column] + (letter != against), above[column + 1] + 1, here[-1] + 1))
+            replaced = above[column] + (letter != against)
+            here.append(min(replaced, above[column + 1] + 1, here[-1] + 1))
         above = here
     return above[-1]
 

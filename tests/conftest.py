@@ -5,21 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from depotbook import local_session
+from tests.roughening import roughened_copy
+
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from depotbook import build_session
-
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = local_session()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -39,8 +33,6 @@ def sample(data_root) -> str:
 @pytest.fixture(scope="session")
 def rough(data_root, tmp_path_factory) -> str:
     """A small data set with many nulls, repeats and awkward values."""
-    from tests.roughening import roughened_copy
-
     return roughened_copy(data_root / "sf0.001", tmp_path_factory.mktemp("rough"))
 
 

@@ -22,7 +22,7 @@ def crowded(spark):
         "row_id": number,
         "invoice_no": number,
         "employee_id": number % 3,
-        "customer_code": F.when(number % 100 == 0, -1).when(number % 250 == 1, -2).otherwise(number),
+        "customer_code": F.expr("if(id % 100 = 0, -1, if(id % 250 = 1, -2, id))"),
         "sku": F.when(number % 3 == 0, 7),
         "amount": number * number % 100_003 - 50,
     }
@@ -60,7 +60,8 @@ def test_quantiles_are_values_near_their_rank(spark, crowded):
 
 
 def test_frequent_codes_are_found_and_null_is_not(spark, crowded):
-    found = {(row.kind, row.code): row.lines for row in estimates.approx_frequent_codes(spark, crowded).collect()}
+    frequent = estimates.approx_frequent_codes(spark, crowded).collect()
+    found = {(row.kind, row.code): row.lines for row in frequent}
     assert found == pytest.approx({("customer", "-1"): 900, ("product", "7"): 30_000}, abs=90)
 
 

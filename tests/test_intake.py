@@ -95,7 +95,8 @@ def test_landing_types_cells_and_sets_bad_files_aside(spark, out):
     assert bag(saved(spark, out, "landed_invoice_bad_cells"), "column_name", "raw_text") == bag(
         [("txn_date", "to follow"), ("quantity", "2 cs"), ("amount", "1,200")]
     )
-    reasons = dict(saved(spark, out, "landed_invoice_quarantine").select("path", "reason").collect())
+    quarantine = saved(spark, out, "landed_invoice_quarantine")
+    reasons = dict(quarantine.select("path", "reason").collect())
     assert reasons.keys() == {"incomplete", "locked"}
     assert reasons["incomplete"] == "missing headers: Product UOM"
 
@@ -128,14 +129,16 @@ def test_claims_stack_by_header_and_lose_no_value(spark, out):
 def test_logs_lose_banner_and_sample_and_keep_their_flags(spark, out):
     def log(ninth_header, *flags):
         rows = ([f"I{number}_A", *[None] * 7, flag] for number, flag in enumerate(flags))
-        return workbook(["Banner"], [], [], [], ["Invoice Filter", *[None] * 7, ninth_header], *rows)
+        headers = ["Invoice Filter", *[None] * 7, ninth_header]
+        return workbook(["Banner"], [], [], [], headers, *rows)
 
     files = {
         "a": log(None, "DUPLICATE", "DUPLICATE", "DUPLICATE "),
         "b": log("Remarks", None, "DUPLICATE"),
     }
     inputs = drive(spark, "wrong_log", files)
-    assert bag(consolidation.flagged_duplicate_log_rows(spark, inputs)) == {("a", 7, "I1_A", None): 1}
+    flagged = consolidation.flagged_duplicate_log_rows(spark, inputs)
+    assert bag(flagged) == bag([("a", 7, "I1_A", None)])
     cells = consolidation.combine_wrong_line_logs(spark, inputs, out)
     assert bag(cells, "header") == {"Invoice Filter": 3, "Unnamed: 8": 2, "Remarks": 1}
     first = inspection.workbook_preview(spark, inputs, rows=1).first()
@@ -144,7 +147,9 @@ def test_logs_lose_banner_and_sample_and_keep_their_flags(spark, out):
 
 def test_price_columns_are_chosen_per_file(spark):
     files = {
-        "all": workbook(["SKU CODE", "Case", "SKU PRICE REFERENCE", "Product Code"], ["x", 1, 2, "A"]),
+        "all": workbook(
+            ["SKU CODE", "Case", "SKU PRICE REFERENCE", "Product Code"], ["x", 1, 2, "A"]
+        ),
         "case": workbook(["Piece", "product_code", "Case"], [1, "B", 3]),
         "other": workbook([None, "SKU CODE", "Unit Price"], [1, "C", -4.5], [1, "D", "TBA"]),
         "codeless": workbook(["Item"], [6]),
@@ -157,7 +162,9 @@ def test_price_columns_are_chosen_per_file(spark):
 
 def test_claim_totals_take_the_leftmost_of_any_spelling(spark):
     files = {
-        "a": workbook([" claim AMOUNT ", "Amount", "CLAIM DATE"], [5, 99, MONDAY], ["TBA", 1, MONDAY]),
+        "a": workbook(
+            [" claim AMOUNT ", "Amount", "CLAIM DATE"], [5, 99, MONDAY], ["TBA", 1, MONDAY]
+        ),
         "b": workbook(["Claim Date", "Amount"], ["3/31/2026", 2.5], ["soon", 1]),
     }
     totals = loose_headers.claim_totals(spark, drive(spark, "claims", files))
@@ -167,7 +174,8 @@ def test_claim_totals_take_the_leftmost_of_any_spelling(spark):
 def test_receipts_merge_in_any_order_and_across_a_stop(spark, out):
     headers = list(RECEIPTS.columns.values())
     older = {"z": workbook(headers, [8000804101.0, "Confirmed", MONDAY], ["DN2", "Pending"])}
-    newer = {"a": workbook(headers, ["8000804101", "Pending", TUESDAY], ["8000804101"], [None, "x"])}
+    later_rows = [["8000804101", "Pending", TUESDAY], ["8000804101"], [None, "Pending"]]
+    newer = {"a": workbook(headers, *later_rows)}
 
     receipts.receipt_latest_status(spark, drive(spark, "receipts", newer, hour=5), out)
     with stop_when(SavedTable, "append"), pytest.raises(Stopped):

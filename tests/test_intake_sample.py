@@ -79,7 +79,9 @@ def test_preview(spark, folder, files):
             cells = [row.get(column, "") for column in range(1, max(row) + 1)]
             expected[file.kind].append((file.path, row_no, cells))
     shown = sorted(map(tuple, inspection.workbook_preview(spark, folder).collect()))
-    assert shown == [(kind, n + 1, *expected[kind][n]) for kind in sorted(expected) for n in range(5)]
+    assert shown == [
+        (kind, index + 1, *expected[kind][index]) for kind in sorted(expected) for index in range(5)
+    ]
 
 
 def test_landed_invoices(spark, folder, files):
@@ -98,7 +100,8 @@ def test_receipts_and_their_latest_status(spark, folder, files):
         delivery, status, confirmed = map(under, REQUIRED["receipts"])
         expected.append((file.path, row_no, delivery, status, day(confirmed)))
         if delivery is not None:
-            sightings[delivery].append((file.modified_at, file.path, row_no, status, day(confirmed)))
+            recency = file.modified_at, file.path, row_no
+            sightings[delivery].append((*recency, status, day(confirmed)))
     assert bag(receipts.combine_goods_receipts(spark, folder)) == bag(expected)
 
     latest = []
@@ -111,7 +114,10 @@ def test_receipts_and_their_latest_status(spark, folder, files):
 
 @pytest.mark.parametrize(
     ("kind", "combine"),
-    [("claims", consolidation.combine_claim_files), ("wrong_log", consolidation.combine_wrong_line_logs)],
+    [
+        ("claims", consolidation.combine_claim_files),
+        ("wrong_log", consolidation.combine_wrong_line_logs),
+    ],
 )
 def test_combined_cells(spark, folder, files, kind, combine):
     def name(headers, column):
@@ -154,7 +160,7 @@ def test_claim_totals(spark, folder, files):
         claimed = day(under("Claim Date"))
         amount = number(under("Amount") or under("AMOUNT") or under("Claim Amount"))
         amounts[claimed and claimed.replace(day=1), under("Claim Type")].append(amount)
-    totals = {tuple(row[:2]): row[2:] for row in loose_headers.claim_totals(spark, folder).collect()}
+    totals = {row[:2]: row[2:] for row in loose_headers.claim_totals(spark, folder).collect()}
     assert totals == {
         group: (len(each), each.count(None), pytest.approx(float(sum(filter(None, each)))))
         for group, each in amounts.items()

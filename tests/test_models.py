@@ -57,7 +57,8 @@ def test_suggested_categories_agree_with_held_out_labels(spark, sample, lines, k
     assert set(products.suggested_category) <= set(labelled.known_category)
     assert products.confidence.between(0, 1).all()
     assert spark.read.parquet(f"{out}/suggestion_agreement").first().share == agreement
-    assert spark.read.parquet(f"{out}/suggested_categories").count() == len(products) - len(labelled)
+    prefilled = spark.read.parquet(f"{out}/suggested_categories")
+    assert prefilled.count() == len(products) - len(labelled)
 
 
 @pytest.mark.parametrize(
@@ -144,7 +145,8 @@ def test_wrong_invoices_get_the_higher_risk_without_later_lists(spark, sample, l
     assert invoices.risk.between(0, 1).all()
     assert share_ranked_right(invoices.listed, invoices.risk) > 0.9
 
-    facts = lines.groupby("invoice_no").agg({"report_date": "min", "row_id": "size", "listed": "any"})
+    figures = {"report_date": "min", "row_id": "size", "listed": "any"}
+    facts = lines.groupby("invoice_no").agg(figures)
     assert bag(risks.drop("risk")) == Counter(facts[facts.report_date >= FEBRUARY].itertuples())
 
     inputs = Tables(spark, sample)
@@ -213,9 +215,14 @@ def test_segments_are_tight_and_settled(spark, sample, lines, known):
 
 @pytest.mark.parametrize("baskets", [["A"] * 3, ["A"] * 200 + ["B", "AB", "AAB", "ABB"]])
 def test_each_of_few_profiles_gets_a_segment_of_its_own(spark, baskets):
-    lines = [{"customer_code": str(n), "sku": sku} for n, skus in enumerate(baskets) for sku in skus]
+    lines = [
+        {"customer_code": str(number), "sku": sku}
+        for number, skus in enumerate(baskets)
+        for sku in skus
+    ]
     categories = [{}, {"sku": "B", "category": "Candy"}]
-    segments = customer_segments(spark, tables(spark, invoice_lines=lines, sku_categories=categories))
+    inputs = tables(spark, invoice_lines=lines, sku_categories=categories)
+    segments = customer_segments(spark, inputs)
     assert set(bag(segments, "segment")) == set(range(len(set(baskets))))
     assert max(bag(segments, "distance")) < 1e-9
 
@@ -233,7 +240,8 @@ def test_rebalancing_evens_out_the_days_with_few_moves(spark, sample):
         per_rep = Counter()
         for (rep, _, _), load in minutes.items():
             per_rep[rep] += load
-        spread = sum(load**2 for load in minutes.values()) - sum(t**2 / 24 for t in per_rep.values())
+        if_even = sum(load**2 / 24 for load in per_rep.values())
+        spread = sum(load**2 for load in minutes.values()) - if_even
         return per_rep, spread, len(district_days)
 
     (work, spread, visits), (new_work, new_spread, new_visits) = map(

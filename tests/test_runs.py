@@ -33,8 +33,8 @@ from tests.stopping import Stopped, stop_when
 @pytest.mark.parametrize("extracts", [1, 200], ids=["one large day", "many small days"])
 def test_files_in_name_order_hold_the_report_in_order(spark, out, many_tasks, extracts):
     lines = [
-        {"report_date": MONDAY + timedelta(n), "txn_date": day, "customer_code": code, "amount": number}
-        for n in range(extracts)
+        {"report_date": extracted, "txn_date": day, "customer_code": code, "amount": number}
+        for extracted in (MONDAY + timedelta(days) for days in range(extracts))
         for number in range(10)
         for code in (None, "C2", "C10")
         for day in (TUESDAY, None, MONDAY)
@@ -138,7 +138,7 @@ def test_only_days_that_lose_lines_are_restated_even_across_a_stop(spark, out):
     days = {"I1": MONDAY, "I2": MONDAY, "I3": TUESDAY, "I4": WEDNESDAY, "I5": WEDNESDAY}
     lines = [{"invoice_no": number, "report_date": day} for number, day in days.items()]
     early = [{"invoice_key": "I5_A", "logged_date": None}]
-    late = [{"invoice_key": f"{number}_A", "logged_date": march(20)} for number in ("I1", "I3", "I5")]
+    late = [{"invoice_key": key, "logged_date": march(20)} for key in ("I1_A", "I3_A", "I5_A")]
     first_known = tables(spark, invoice_lines=lines, wrong_lines=early)
     assert restate_after_corrections(spark, first_known, out).count() == 0
     wednesday = files_under(f"{out}/clean_invoice_lines/report_date={WEDNESDAY}")

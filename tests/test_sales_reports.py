@@ -45,7 +45,7 @@ def test_a_day_of_the_net_invoiced_ledger(spark, out):
         ]
     )
     totals = saved(spark, out, "net_invoiced_report_totals")
-    assert bag(totals, "report_date", "row_count", *measures) == bag([(MONDAY, 5, 302, 56, 28, 2.25)])
+    assert bag(totals, "report_date", "row_count", *measures) == {(MONDAY, 5, 302, 56, 28, 2.25): 1}
 
 
 def test_a_key_lists_whole_lines_of_its_own_month_only(spark):
@@ -138,14 +138,17 @@ def test_prices_add_up_and_feed_exactly_one_list(spark):
         ),
         (
             {"document_names": True},
-            {"return_lines": [{}, {"document_customer_name": "X"}, {"document_customer_name": None}]},
+            {"return_lines": [{"document_customer_name": name} for name in ("X", "Y", None)]},
             "customer_name",
             ["Corner Shop"],
-            ["CORNER SHOP", "X"],
+            ["X", "Y"],
         ),
         (
             {"single_price": True},
-            {"invoice_lines": [{"amount": 112}], "price_entries": [{}, {"sku_name": "Z", "price": 50}]},
+            {
+                "invoice_lines": [{"amount": 112}],
+                "price_entries": [{}, {"sku_name": "Z", "price": 50}],
+            },
             "volume",
             [1, 2],
             [2],

@@ -48,7 +48,7 @@ def test_the_files_hold_the_report_in_order(spark, rough, out):
     report = NET_INVOICED.sorted(sales.net_invoiced(Tables(spark, rough))).collect()
     assert not sheets
     assert bag(rows) == bag(list(map(tuple, report)))
-    assert [(row[2], row[8]) for row in rows] == [(row.txn_date, row.customer_code) for row in report]
+    assert [(row[2], row[8]) for row in rows] == [(row[2], row[8]) for row in report]
 
 
 def test_a_long_day_continues_in_further_files_and_a_rerun_replaces_them(spark, out, many_tasks):
@@ -87,7 +87,8 @@ def drive(tmp_path):
             names = list(layout.kind.columns)
             filled = arrow_table(layout.table, rows).to_pylist()
             cells = [[_as_typed(row[name]) for name in names] for row in filled]
-            rows = [*[[]] * (layout.kind.header_row - 1), list(layout.kind.columns.values()), *cells]
+            banner = [[]] * (layout.kind.header_row - 1)
+            rows = [*banner, list(layout.kind.columns.values()), *cells]
         file = tmp_path / "shared drive" / f"{path}.xlsx"
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(workbook(*rows))

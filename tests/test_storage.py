@@ -77,7 +77,7 @@ def test_a_write_that_stops_leaves_the_previous_table(spark, rows, out, monkeypa
     table = SavedTable(Location(spark, out), ["key"])
     table.replace(rows(("a", 1)))
     with pytest.raises(Exception, match="executor lost"):
-        table.upsert(rows(("a", 2)).withColumn("value", F.raise_error("executor lost").cast("long")))
+        table.upsert(rows(("a", 2)).withColumn("value", F.raise_error("executor lost") + 0))
     with monkeypatch.context() as patch:
         patch.setattr(Journal, "record", lambda *_: None)
         table.replace(rows(("never", 3)))

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -81,7 +82,7 @@ def test_a_late_invoice_takes_an_open_order_off_the_list(spark, tmp_path, out):
     deliver(tmp_path, "invoice_lines", [{"order_no": "S1", "txn_date": march(27)}])
     assert bag(stream_order_invoice_match(spark, str(tmp_path), out), "invoice_no") == {None: 1}
 
-    april = [{"row_id": day, "order_no": "S1", "txn_date": march(day).replace(month=4)} for day in (4, 5)]
+    april = [{"row_id": day, "order_no": "S1", "txn_date": date(2026, 4, day)} for day in (4, 5)]
     deliver(tmp_path, "invoice_lines", april)
     with stop_when(SavedTable, "append"), pytest.raises(StreamingQueryException):
         stream_order_invoice_match(spark, str(tmp_path), out)
@@ -133,5 +134,6 @@ def test_each_workbook_is_checked_once(spark, tmp_path, out):
             ("junk", "receipts", "unreadable", None),
         ]
     )
-    assert bag(saved(spark, out, "arrived_rows"), "path", "row_no") == bag([("good", 2), ("good", 3)])
+    loaded = saved(spark, out, "arrived_rows")
+    assert bag(loaded, "path", "row_no") == bag([("good", 2), ("good", 3)])
     assert bag(saved(spark, out, "arrival_quarantine"), "path") == bag(["other", "junk"])
