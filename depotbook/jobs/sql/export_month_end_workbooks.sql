@@ -3,7 +3,7 @@ WITH last_month AS (
     FROM (SELECT report_date FROM invoice_lines UNION SELECT report_date FROM return_lines)
 ),
 exported AS (
-    SELECT 'month_end_ledger' AS report, 'Demo Net Invoiced.xlsx' AS file_name,
+    SELECT 'month_end_ledger' AS report, 'Net_Invoiced.xlsx' AS file_name,
            report_month AS report_date, net_value AS value
     FROM {{month_end_run}}
     UNION ALL

@@ -13,7 +13,7 @@ from depotbook.plans.documents import goods_lines
 from depotbook.sources.tables import Source, open_tables
 from depotbook.storage.saved_table import SavedTable
 from depotbook.storage.scratch import output_folder
-from depotbook.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
+from depotbook.streaming.runner import CATCH_UP, Pace, read_stream, run_totals
 
 
 def stream_uncategorised_alerts(
@@ -44,7 +44,7 @@ def stream_uncategorised_alerts(
         due = worklist.read().select("sku", "sku_name", F.current_timestamp().alias("raised_at"))
         alerts.append(lookup(due, alerts.read_or_empty(due.schema), ["sku"], "anti"))
 
-    run_batches(products, update, out, name, pace)
+    run_totals(products, update, out, name, pace)
     return worklist.read_or_empty(products.schema)
 
 
@@ -69,5 +69,5 @@ def stream_category_upsert(
     def apply(changed: DataFrame, batch_id: int) -> None:
         live.upsert(uncategorised(changed, categories))
 
-    run_batches(entries, apply, out, name, pace)
+    run_totals(entries, apply, out, name, pace)
     return live.read()

@@ -98,35 +98,46 @@ def stream_order_invoice_match(
     def match(batch: DataFrame, batch_id: int) -> None:
         if earlier.has_batch(batch_id):
             return
+        near = earlier.read_or_empty(batch.schema)
         if earlier.exists():
-            near = earlier.read().where(is_one_of("month", _months(batch, within_days)))
-            of_new_orders = _pairs(batch, stack([near, batch]), within_days, "left")
-            with materialized(_pairs(near, batch, within_days, "inner")) as billed_late:
-                no_longer_open = billed_late.withColumn("invoice_row_id", F.lit(None))
-                matches.upsert(stack([of_new_orders, billed_late]), withdraw=no_longer_open)
-        else:
-            matches.replace(_pairs(batch, batch, within_days, "left"))
+            near = near.where(is_one_of("month", _months(batch, within_days)))
+        of_new_orders = _pairs(_orders(batch), stack([near, batch]), within_days)
+        billed_late = _pairs(_orders(near), batch, within_days).withColumn("late", F.lit(True))
+        with materialized(stack([of_new_orders, billed_late])) as pairs:
+            billed = pairs.select("order_row_id").distinct()
+            still_open = lookup(_orders(batch), billed, ["order_row_id"], "anti")
+            no_longer_open = pairs.where("late").withColumn("invoice_row_id", F.lit(None))
+            matches.upsert(stack([pairs.drop("late"), still_open]), withdraw=no_longer_open)
         # Last, so that a replay of this batch sees the same earlier lines.
         earlier.append(batch, batch_id)
 
     run_batches(lines, match, out, name, pace)
-    return matches.read_or_empty(_pairs(lines, lines, within_days, "left").schema)
-
-
-def _pairs(with_orders: DataFrame, with_invoices: DataFrame, days: int, how: str) -> DataFrame:
-    """The order lines among ``with_orders`` joined to the invoice lines among the others."""
-    orders = with_orders.where(F.col("side") == "order")
-    bills = with_invoices.where(F.col("side") == "invoice").select(F.struct("*").alias("bill"))
-    delay = F.datediff("bill.txn_date", "txn_date")
-    bills_it = [F.col(name) == F.col("bill")[name] for name in ("order_no", "sku")]
-    return orders.join(bills, [*bills_it, delay.between(0, days)], how).select(
-        F.col("row_id").alias("order_row_id"),
-        F.col("bill.row_id").alias("invoice_row_id"),
-        "order_no",
-        "sku",
-        F.col("txn_date").alias("order_date"),
-        "bill.invoice_no",
-        delay.alias("days_to_invoice"),
+    return matches.read_or_empty(_pairs(_orders(lines), lines, within_days).schema)
+
+
+def _orders(lines: DataFrame) -> DataFrame:
+    orders = lines.where(F.col("side") == "order").select("row_id", "order_no", "sku", "txn_date")
+    return orders.withColumnsRenamed({"row_id": "order_row_id", "txn_date": "order_date"})
+
+
+def _pairs(orders: DataFrame, lines: DataFrame, days: int) -> DataFrame:
+    """Each order line with each invoice line among ``lines`` that bills it in time.
+
+    This is an inner join because Spark can then split a hot order on either side.
+    """
+    bills = lines.where(F.col("side") == "invoice")
+    return (
+        lookup(orders, bills, ["order_no", "sku"], "inner")
+        .select(
+            "order_row_id",
+            F.col("row_id").alias("invoice_row_id"),
+            "order_no",
+            "sku",
+            "order_date",
+            "invoice_no",
+            F.datediff("txn_date", "order_date").alias("days_to_invoice"),
+        )
+        .where(F.col("days_to_invoice").between(0, days))
     )
 
 

@@ -8,12 +8,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from depotbook.sources.schemas import SCHEMAS
 from depotbook.sources.tables import Tables
 from depotbook.storage.files import Location
 
+Apply = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,10 +25,13 @@ class Pace:
         files_per_batch: A longer backlog is worked off in several batches.
         every: An interval such as ``"5 minutes"`` keeps the stream watching until it is stopped.
             Without one it ends when it has caught up.
+        state_partitions: How many stores hold a stream's running totals; by default one per core.
+            This is fixed when the stream first starts.
     """
 
     files_per_batch: int = 1_000
     every: str | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -48,21 +53,43 @@ def read_stream(tables: Tables, name: str, pace: Pace) -> DataFrame:
 
 def run_stream(writer: DataStreamWriter, out: Location, name: str, pace: Pace) -> None:
     """Run a stream with its checkpoint in ``out``, and raise its error if it fails."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    checkpoint = out / "checkpoints" / name
-    query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _see_through(_start(writer, out, name, pace))
 
 
-def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], out: Location, name: str, pace: Pace
-) -> None:
-    """Call ``apply`` with each batch's new or changed rows.
+def run_batches(stream: DataFrame, apply: Apply, out: Location, name: str, pace: Pace) -> None:
+    """Call ``apply`` with each batch's rows and number.
 
     A batch that was under way when the stream stopped comes again, so applying it twice must
     change nothing.
     """
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(apply), out, name, pace)
+    run_stream(stream.writeStream.foreachBatch(apply), out, name, pace)
+
+
+def run_totals(totals: DataFrame, apply: Apply, out: Location, name: str, pace: Pace) -> None:
+    """Like ``run_batches`` for an aggregation: ``apply`` gets the groups that a batch changed.
+
+    Every store is committed in every batch. A session that is sized for shuffling lines has far
+    more partitions than totals need, so the stream takes its own number along when it starts.
+    """
+    conf, setting = out.spark.conf, "spark.sql.shuffle.partitions"
+    writer = totals.writeStream.outputMode("update").foreachBatch(apply)
+    usual = conf.get(setting)
+    conf.set(setting, pace.state_partitions or out.spark.sparkContext.defaultParallelism)
+    try:
+        query = _start(writer, out, name, pace)
+    finally:
+        conf.set(setting, usual)
+    _see_through(query)
+
+
+def _start(writer: DataStreamWriter, out: Location, name: str, pace: Pace) -> StreamingQuery:
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    checkpoint = out / "checkpoints" / name
+    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+
+
+def _see_through(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -16,7 +16,7 @@ from depotbook.plans.wrong_lines import WRONG_INVOICES
 from depotbook.sources.tables import Source, open_tables
 from depotbook.storage.saved_table import SavedTable
 from depotbook.storage.scratch import output_folder
-from depotbook.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
+from depotbook.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, run_totals
 
 # Saved sums keep one type, where adding to them again and again would widen it.
 _SUM = "decimal(28, 4)"
@@ -46,7 +46,7 @@ def stream_weekly_sellout(
     )
     out, name = output_folder(spark, out_dir), "weekly_sellout"
     saved = SavedTable(out / name, key=["week_start", "sku", "uom"])
-    run_batches(totals, lambda changed, batch_id: saved.upsert(changed), out, name, pace)
+    run_totals(totals, lambda changed, batch_id: saved.upsert(changed), out, name, pace)
     return saved.read_or_empty(totals.schema)
 
 

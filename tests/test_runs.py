@@ -93,7 +93,7 @@ def test_a_stopped_close_goes_on_with_the_unfinished_dates(spark, two_days, out)
 
     with stop_when(DatedReport, "publish", lambda report, rows, dates: TUESDAY in dates):
         with pytest.raises(Stopped):
-            runs.daily_close_run(spark, two_days, out, dates_per_step=1)
+            runs.daily_close_run(spark, two_days, out, lines_per_step=1)
     monday = day_files(MONDAY)
     assert monday and not day_files(TUESDAY)
 
