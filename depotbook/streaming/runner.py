@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,8 @@ from depotbook.storage.files import Location
 
 Apply = Callable[[DataFrame, int], None]
 
+_changing_partitions = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -73,12 +76,13 @@ def run_totals(totals: DataFrame, apply: Apply, out: Location, name: str, pace:
     """
     conf, setting = out.spark.conf, "spark.sql.shuffle.partitions"
     writer = totals.writeStream.outputMode("update").foreachBatch(apply)
-    usual = conf.get(setting)
-    conf.set(setting, pace.state_partitions or out.spark.sparkContext.defaultParallelism)
-    try:
-        query = _start(writer, out, name, pace)
-    finally:
-        conf.set(setting, usual)
+    with _changing_partitions:
+        usual = conf.get(setting)
+        conf.set(setting, pace.state_partitions or out.spark.sparkContext.defaultParallelism)
+        try:
+            query = _start(writer, out, name, pace)
+        finally:
+            conf.set(setting, usual)
     _see_through(query)
 
 

@@ -6,6 +6,7 @@ import io
 from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 from uuid import uuid4
 from xml.sax.saxutils import escape
@@ -89,9 +90,14 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 def tables(spark: SparkSession, **given: list[dict]) -> Tables:
     """All inputs: the given rows, else one customer, one product and three days, and no lines."""
-    rows = {name: given.get(name, _USUAL_ROWS.get(name, [])) for name in SCHEMAS}
-    frames = {name: spark.createDataFrame(arrow_table(name, rows[name])) for name in rows}
-    return Tables(spark, **frames)
+    frames = {name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in given.items()}
+    return Tables(spark, **_usual_frames(spark) | frames)
+
+
+@cache
+def _usual_frames(spark: SparkSession) -> dict[str, DataFrame]:
+    usual = {name: arrow_table(name, _USUAL_ROWS.get(name, [])) for name in SCHEMAS}
+    return {name: spark.createDataFrame(rows) for name, rows in usual.items()}
 
 
 def deliver(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:

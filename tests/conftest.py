@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,20 @@ def rough(data_root, tmp_path_factory) -> str:
     return roughened_copy(data_root / "sf0.001", tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="class")
+def ahead(request):
+    """Starts the work of all selected tests of a class side by side, by their ``name`` parameter.
+
+    Small Spark jobs mostly wait, so this saves much time. Each test takes its own future, and
+    with it any error.
+    """
+    items = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield lambda work: {name: pool.submit(work, name) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder; the space checks that paths are never taken for URLs."""

@@ -9,9 +9,15 @@ from tests.comparing import assert_same_table, run_sql
 QUERIES = {name: query for name, query in commands().items() if has_definition(name)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition_on_rough_data(spark, rough, name):
-    assert_same_table(QUERIES[name](spark, rough), run_sql(definition(name), rough))
+class TestOnRoughData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(spark, rough, ahead):
+        return ahead(lambda name: QUERIES[name](spark, rough).toArrow())
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_matches_its_definition(self, results, rough, name):
+        assert_same_table(results[name].result(), run_sql(definition(name), rough))
 
 
 @pytest.mark.parametrize(

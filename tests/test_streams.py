@@ -42,9 +42,10 @@ def forget_last_commit(out):
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_shuffled_arrival_with_a_replay_gives_the_batch_answer(spark, rough, tmp_path, out, name):
-    stream, chance, inbox, parts = commands()[name], random.Random(5), tmp_path / "inbox", {}
+def feed_in_disorder(spark, rough, folder, name):
+    """A stream's table before any file, and after shuffled files with a restart and a replay."""
+    stream, chance, parts = commands()[name], random.Random(5), {}
+    inbox, out = folder / "inbox", str(folder / "out put")
     inbox.mkdir()
     for table in SCHEMAS:
         if table in STREAMED[name]:
@@ -54,8 +55,7 @@ def test_shuffled_arrival_with_a_replay_gives_the_batch_answer(spark, rough, tmp
             (inbox / f"{table}.parquet").mkdir()
         else:
             shutil.copy(f"{rough}/{table}.parquet", inbox)
-    expected = run_sql(definition(name), rough)
-    assert_same_table(stream(spark, str(inbox), f"{out} early").limit(0), expected.slice(0, 0))
+    before = stream(spark, str(inbox), f"{out} early").toArrow()
 
     for table, (first, second, _) in parts.items():
         deliver(inbox, table, first)
@@ -64,7 +64,21 @@ def test_shuffled_arrival_with_a_replay_gives_the_batch_answer(spark, rough, tmp
     forget_last_commit(out)
     for table, (_, _, third) in parts.items():
         deliver(inbox, table, third)
-    assert_same_table(stream(spark, str(inbox), out), expected)
+    return before, stream(spark, str(inbox), out).toArrow()
+
+
+class TestDisorderedArrival:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(spark, rough, tmp_path_factory, ahead):
+        folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED}
+        return ahead(lambda name: feed_in_disorder(spark, rough, folders[name], name))
+
+    @pytest.mark.parametrize("name", STREAMED)
+    def test_stream_gives_the_batch_answer(self, results, rough, name):
+        (before, after), expected = results[name].result(), run_sql(definition(name), rough)
+        assert_same_table(before.slice(0, 0), expected.slice(0, 0))
+        assert_same_table(after, expected)
 
 
 def test_a_late_line_unites_two_spells(spark, tmp_path, out):
