@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotbook.functions.money import total
 from depotbook.functions.text import all_present, not_blank, or_empty
 from depotbook.operators.joins import lookup
-from depotbook.plans.categories import first_entries, uncategorised
+from depotbook.plans.categories import first_entries, known_categories, uncategorised
 from depotbook.plans.documents import goods_lines
 from depotbook.sources.tables import Source, open_tables
 from depotbook.storage.saved_table import SavedTable
@@ -21,7 +21,8 @@ def stream_uncategorised_alerts(
 ) -> DataFrame:
     """Keep the products that are invoiced without a category in ``uncategorised_products``.
 
-    Each also gets one record in ``uncategorised_alerts``, in the batch that first shows it.
+    Each also gets one record in ``uncategorised_alerts``, in the batch that first shows it. One
+    that has been given a category leaves the list with the first batch after a restart.
     """
     tables = open_tables(spark, source, "sku_categories")
     # Lines are totalled before the categories are consulted, so that join sees each code once.
@@ -40,7 +41,9 @@ def stream_uncategorised_alerts(
     alerts = SavedTable(out / "uncategorised_alerts")
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        worklist.upsert(uncategorised(changed, tables["sku_categories"]))
+        categories, listed = tables["sku_categories"], worklist.read_or_empty(changed.schema)
+        settled = lookup(listed, known_categories(categories), ["sku"], "semi")
+        worklist.upsert(uncategorised(changed, categories), withdraw=settled)
         due = worklist.read().select("sku", "sku_name", F.current_timestamp().alias("raised_at"))
         alerts.append(lookup(due, alerts.read_or_empty(due.schema), ["sku"], "anti"))
 

@@ -104,7 +104,9 @@ def deliver(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
     """Let one more file of a table arrive in a data folder."""
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+    hidden = folder / f"{name}.parquet" / ".arriving"
+    pq.write_table(table, hidden)
+    hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
 
 
 def bag(rows: DataFrame | list, *columns: str) -> Counter:

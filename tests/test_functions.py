@@ -1,5 +1,7 @@
 """Column expressions, case by case."""
 
+import math
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -118,3 +120,13 @@ def test_only_plain_decimals_that_fit_are_numbers(check):
 
 def test_volume_is_zero_without_a_price(check):
     check(lambda price: money.case_volume(F.lit(224), price), {112.0: 2.0, 0.0: 0.0, None: 0.0})
+
+
+def test_a_repeatable_total_is_the_same_in_any_order(spark):
+    chance = random.Random(3)
+    values = [chance.uniform(-1, 1) * 10 ** chance.randint(-3, 9) for _ in range(2_000)]
+    rows = spark.createDataFrame(pa.table({"value": [*values, None]}))
+    arrangements = (rows, rows.repartition(7), rows.sortWithinPartitions("value"))
+    totals = {each.agg(money.repeatable_total("value")).first()[0] for each in arrangements}
+    assert len(totals) == 1
+    assert totals.pop() == pytest.approx(math.fsum(values), rel=1e-14)

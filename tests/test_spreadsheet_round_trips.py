@@ -5,6 +5,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
+import pyarrow as pa
 import pytest
 
 from depotbook import InputError
@@ -12,11 +13,12 @@ from depotbook.intake.drive import DRIVE_FILES, import_drive
 from depotbook.jobs.exports import export_close_workbooks, export_report_workbooks
 from depotbook.plans import sales
 from depotbook.plans.layouts import NET_INVOICED
-from depotbook.sinks.xlsx import ACCOUNTING_FORMAT
+from depotbook.sinks.xlsx import ACCOUNTING_FORMAT, write_batches
 from depotbook.sources import workbooks
 from depotbook.sources.tables import Tables
 from depotbook.storage.files import Location
 from tests.building import MONDAY, TUESDAY, arrow_table, bag, files_under, tables, workbook
+from tests.stopping import Stopped
 
 MONDAY_EXPORTS = "2026/03.March/3.9.26/Exports"
 LEDGER = f"{MONDAY_EXPORTS}/Demo Net Invoiced_March 9, 2026"
@@ -77,6 +79,17 @@ def test_a_long_day_continues_in_further_files_and_a_rerun_replaces_them(spark,
     assert files_under(Path(out, MONDAY_EXPORTS)) == {Path(out, name) for name in names}
 
 
+def test_a_task_that_stops_within_a_sheet_leaves_the_earlier_file(tmp_path):
+    def batches():
+        yield pa.record_batch({"path": ["report.xlsx"], "xml": ["<worksheet>"]})
+        raise Stopped
+
+    (tmp_path / "report.xlsx").write_bytes(b"earlier")
+    with pytest.raises(Stopped):
+        list(write_batches(batches(), f"file:{tmp_path}"))
+    assert [path.read_bytes() for path in files_under(tmp_path)] == [b"earlier"]
+
+
 @pytest.fixture
 def drive(tmp_path):
     layouts = {drive_file.kind.name: drive_file for drive_file in DRIVE_FILES}

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from depotbook.definitions import definition
 from depotbook.sources.schemas import SCHEMAS
 from depotbook.storage.saved_table import SavedTable
 from depotbook.streaming.categories import stream_uncategorised_alerts
-from depotbook.streaming.invoices import stream_order_invoice_match
+from depotbook.streaming.invoices import stream_invoice_dedupe, stream_order_invoice_match
 from depotbook.streaming.runner import Pace
 from depotbook.streaming.totals import stream_buying_spells, stream_wrong_line_corrections
 from depotbook.streaming.workbooks import stream_workbook_arrivals
@@ -125,9 +127,29 @@ def test_each_product_raises_one_alert(spark, tmp_path, out):
         worklist = stream_uncategorised_alerts(spark, str(tmp_path), out)
         forget_last_commit(out)
     assert bag(worklist, "sku", "lines") == bag([("B", 3), ("C", 1)])
+
+    deliver(tmp_path, "sku_categories", [{"sku": "B"}])
+    assert bag(stream_uncategorised_alerts(spark, str(tmp_path), out), "sku") == bag(["C"])
     assert bag(saved(spark, out, "uncategorised_alerts"), "sku") == bag(["B", "C"])
 
 
+def test_a_watching_stream_takes_files_as_they_come_until_it_is_stopped(spark, tmp_path, out):
+    (tmp_path / "invoice_lines.parquet").mkdir()
+    pace, deadline = Pace(every="1 second"), time.monotonic() + 300
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(stream_invoice_dedupe, spark, str(tmp_path), out, pace=pace)
+        try:
+            for batch_id, skus in enumerate(["AA", "AB"]):
+                deliver(tmp_path, "invoice_lines", [{"sku": sku} for sku in skus])
+                while not any(Path(out).glob(f"checkpoints/*/commits/{batch_id}")):
+                    assert not watching.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(watching.result(), "sku") == bag(["A", "B"])
+
+
 def test_each_workbook_is_checked_once(spark, tmp_path, out):
     files = [
         {"path": "good", "kind": "claims", "content": workbook(["Amount"], [1], [1])},
