@@ -24,13 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Small data on one machine is all fixed costs: the run is over before the JVM's optimising
-# compiler pays off, and listing folders in a job of its own is slower than just listing them.
+# Small data on one machine is all fixed costs, such as compiling code and listing folders in jobs.
 SMALL_RUN_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
