@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depotbook.storage.files import Location, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -47,6 +48,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through(rows, ScratchFolder(shared_folder(rows.sparkSession)))
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a small result of a large shuffle, whose disk is freed at once.
+
+    Spark otherwise keeps shuffle files until the next garbage collection, so that the shuffles of
+    a job's steps add up on the executors' disks.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        return materialize(rows)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for a block: a stream's scratch tables must not pile up."""
