@@ -9,7 +9,7 @@ A word is its 32-bit hash, and an n-gram's key is a 64-bit hash of its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,6 +29,8 @@ BOUNDARY = 0
 
 _TOKENS_PER_BLOCK = 1_500_000
 _TEXT_BYTES_PER_SHARD = 6 << 20
+# A block is sorted in this many turns, each for some of the shards, to keep its arrays small.
+_TURNS = 8
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,16 @@ class Tokens:
         keys = np.zeros(len(self), np.uint64)
         for n in range(1, order + 1):
             keys = extend_hash(np.roll(keys, 1), self.ids)
-            ends = np.flatnonzero(self.depth >= max(n - 1, 1))
-            yield keys[ends], ends
+            yield keys[ends := self._ends(n)], ends
+
+    def counted_once(self, n: int) -> np.ndarray:
+        """A row for every use of an n-gram: its tokens, and a count of 1."""
+        ends = self._ends(n)
+        tokens = (self.ids[ends - back] for back in reversed(range(n)))
+        return np.column_stack([*tokens, np.ones(len(ends), np.uint32)])
+
+    def _ends(self, n: int) -> np.ndarray:
+        return np.flatnonzero(self.depth >= max(n - 1, 1))
 
 
 def lowered_words(block: pa.RecordBatch) -> Words:
@@ -86,9 +96,8 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (Tokens.of(lowered_words(block)) for block in blocks(batches))
         for held in gathered(parts, _TOKENS_PER_BLOCK):
-            ids, depth = np.concatenate([p.ids for p in held]), np.hstack([p.depth for p in held])
-            for n, (keys, ends) in enumerate(Tokens(ids, depth).ngrams(order), 1):
-                yield _dealt_counts(ids, n, keys, ends, shards)
+            for n in range(1, order + 1):
+                yield from _dealt([tokens.counted_once(n) for tokens in held], shards)
 
     dealt = map_batches(rows, deal, "n int, shard long, counts binary")
     schema = "n int, key long, context long, shorter long, count long, types long"
@@ -96,24 +105,35 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int) -> DataFrame:
     return materialize_and_release(summed)
 
 
-def _dealt_counts(
-    ids: np.ndarray, n: int, keys: np.ndarray, ends: np.ndarray, shards: int
-) -> Columns:
-    """Per shard, the block's distinct n-grams as rows of their tokens and their count."""
+def _dealt(parts: Sequence[np.ndarray], shards: int) -> Iterator[Columns]:
+    """Per shard, the distinct n-grams among some rows of tokens and a count, packed."""
+
+    def shard_of(keys: np.ndarray) -> np.ndarray:
+        return (((keys >> 32) * shards) >> 32).astype(np.int64)
+
+    compressor = zstandard.ZstdCompressor(level=1)
+    turns = [(shard_of(hash_rows(part[:, :-1])) % _TURNS).astype(np.uint8) for part in parts]
+    for turn in range(_TURNS):
+        due = [part.compress(own == turn, axis=0) for part, own in zip(parts, turns)]
+        keys, rows, counts = _summed(np.concatenate(due))
+        rows[:, -1] = counts
+        shard, packed = shard_of(keys), []
+        firsts = np.flatnonzero(opens_run(shard))
+        for start, stop in pairwise([*firsts, len(rows)]):
+            own = rows[start:stop].take(np.argsort(rows[start:stop, 0]), axis=0)
+            own[1:, 0] = np.diff(own[:, 0])
+            packed.append(compressor.compress(to_planes(own)))
+        n = np.full(len(firsts), rows.shape[1] - 1)
+        yield {"n": n, "shard": shard[firsts], "counts": packed}
+
+
+def _summed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, a row of each, and the sum of each one's counts."""
+    keys = hash_rows(rows[:, :-1])
     order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(opens_run(keys))
-    last = ends[order[starts]]
-    counts = np.diff(starts, append=len(keys)).astype(np.uint32)
-    rows = np.column_stack([*(ids[last - back] for back in reversed(range(n))), counts])
-    shard = (((keys[starts] >> 32) * shards) >> 32).astype(np.int64)
-    firsts = np.flatnonzero(opens_run(shard))
-    compressor, packed = zstandard.ZstdCompressor(level=1), []
-    for start, stop in pairwise([*firsts, len(rows)]):
-        own = rows[start:stop].take(np.argsort(rows[start:stop, 0]), axis=0)
-        own[1:, 0] = np.diff(own[:, 0])
-        packed.append(compressor.compress(to_planes(own)))
-    return {"n": np.full(len(firsts), n), "shard": shard[firsts], "counts": packed}
+    starts = np.flatnonzero(opens_run(keys[order]))
+    counts, chosen = np.add.reduceat(rows[order, -1], starts, dtype=np.int64), order[starts]
+    return keys[chosen], rows.take(chosen, axis=0), counts
 
 
 def _sum_shard(shard: pa.Table, min_count: int) -> pa.Table:
@@ -122,13 +142,9 @@ def _sum_shard(shard: pa.Table, min_count: int) -> pa.Table:
         part = from_planes(decompressor.decompress(packed.as_py()), np.dtype(("u4", n + 1))).copy()
         part[:, 0] = np.cumsum(part[:, 0])
         parts.append(part)
-    rows = np.concatenate(parts)
-    keys = hash_rows(rows[:, :n])
-    order = np.argsort(keys)
-    starts = np.flatnonzero(opens_run(keys[order]))
-    counts = np.add.reduceat(rows[:, n].astype(np.int64)[order], starts)
+    _, rows, counts = _summed(np.concatenate(parts))
     frequent = counts >= min_count
-    tokens = rows[order[starts[frequent]], :n]
+    tokens = rows[frequent, :n]
     parts = {"key": tokens, "context": tokens[:, :-1], "shorter": tokens[:, 1:]}
     listed = {name: hash_rows(part).view(np.int64) for name, part in parts.items()}
     listed |= {"count": counts[frequent], "types": np.ones(len(tokens), np.int64)}

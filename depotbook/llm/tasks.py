@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any, TypeVar
@@ -35,7 +37,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield from _table(columns, layout).to_batches()
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -46,7 +48,13 @@ def map_groups(
     """Run ``work`` over each group. The caller sees to it that groups are of bounded size."""
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.groupBy(*key).applyInArrow(lambda group: _table(work(group), layout), schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        result = _table(work(group), layout)
+        _release_memory()
+        return result
+
+    return rows.groupBy(*key).applyInArrow(run, schema)
 
 
 def map_texts(
@@ -116,3 +124,10 @@ def tally(parts: Iterable[Columns], key: Sequence[str]) -> Iterator[pa.Table]:
 
 def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in layout.names}).cast(layout)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, since a Python worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
