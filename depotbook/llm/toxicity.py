@@ -4,6 +4,8 @@ Abuse is a few words in a text about anything, so over all words the nearest exa
 share the topic. The vector space therefore holds the terms that go with the label, chosen by a
 likelihood-ratio test (Yang and Pedersen, "A Comparative Study on Feature Selection in Text
 Categorization", 1997). Document frequencies come from the whole corpus, and the search is exact.
+A cosine cannot tell one stray word from a tirade, so the calibration of the votes also knows how
+many such words the text has.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def score_toxicity(
     known = known.toArrow().sort_by([(name, "ascending") for name in IDENTITY])
     examples = known.filter(known["teaches"])
     index = BlockMaxIndex(space.vectors(examples), len(vocabulary))
-    curve = np.array([1, np.log((toxic + 1) / (clean + 1))])
+    curve = np.array([1, 0, np.log((toxic + 1) / (clean + 1))])
     jury = _Jury(space, index, examples.select(["doc_id", "label"]), neighbours, curve)
     jury = jury.calibrated(known.filter(pc.invert(known["teaches"])))
     shared = docs.sparkSession.sparkContext.broadcast(jury)
@@ -147,9 +149,14 @@ def _count_terms(rows: DataFrame, vocabulary: pa.Array) -> DataFrame:
         codes = numbers[terms.codes]
         known = Words(vocabulary, codes[codes >= 0], terms.count(numbers >= 0))
         uses, lengths = known.uses, known.distinct()
-        return {"terms": lists(uses.codes, lengths), "counts": lists(uses.counts, lengths)}
+        word_or_stem = (codes >= 0).reshape(-1, 2).any(axis=1)
+        return {
+            "terms": lists(uses.codes, lengths),
+            "counts": lists(uses.counts, lengths),
+            "mentions": np.bincount(terms.owner[::2][word_or_stem], minlength=len(block)),
+        }
 
-    return map_texts(rows, count, "terms array<int>, counts array<int>")
+    return map_texts(rows, count, "terms array<int>, counts array<int>, mentions long")
 
 
 def _inverse_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:
@@ -173,7 +180,7 @@ class _Space:
 
 @dataclass(frozen=True)
 class _Jury:
-    """The indexed examples, with the slope and intercept that turn their votes into log odds."""
+    """The indexed examples, with the coefficients that turn their votes into log odds."""
 
     space: _Space
     index: BlockMaxIndex
@@ -183,9 +190,9 @@ class _Jury:
 
     def calibrated(self, checks: pa.Table) -> _Jury:
         """With the curve fitted to labelled documents that are not among the examples."""
-        inputs, labels = self._votes(self._nearest(checks)), checks["label"].to_numpy()
+        inputs, labels = self._votes(self._nearest(checks), checks), checks["label"].to_numpy()
         # Steps by the steepest curvature that the loss can have never overshoot.
-        step = np.linalg.inv(inputs.T @ inputs / 4 + _RIDGE * np.eye(2))
+        step = np.linalg.inv(inputs.T @ inputs / 4 + _RIDGE * np.eye(len(self.curve)))
         curve = self.curve
         for _ in range(2000):
             slope = inputs.T @ (_logistic(inputs @ curve) - labels) + _RIDGE * (curve - self.curve)
@@ -201,7 +208,7 @@ class _Jury:
         terms = self.space.vocabulary.take(counted["terms"].flatten())
         return {
             "doc_id": counted["doc_id"],
-            "score": _logistic(self._votes(found) @ self.curve),
+            "score": _logistic(self._votes(found, counted) @ self.curve),
             "terms": lists(terms, pc.list_value_length(counted["terms"]).to_numpy()),
             "evidence": lists(evidence, voted.sum(axis=1)),
         }
@@ -209,12 +216,12 @@ class _Jury:
     def _nearest(self, counted: pa.Table | pa.RecordBatch) -> Neighbours:
         return self.index.search(self.space.vectors(counted), self.neighbours)
 
-    def _votes(self, found: Neighbours) -> np.ndarray:
-        """Per query, the log ratio of toxic to clean votes, and a 1 for the intercept."""
+    def _votes(self, found: Neighbours, counted: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """Per query, the log ratio of toxic to clean votes, the log of its mentions, and a 1."""
         labels = np.append(self.examples["label"].to_numpy(), 0)[found.vectors]
         toxic, clean = ((found.similarities**2 * side).sum(axis=1) for side in (labels, 1 - labels))
         ratio = np.log((toxic + _FREE_VOTES) / (clean + _FREE_VOTES))
-        return np.column_stack([ratio, np.ones(len(ratio))])
+        return np.column_stack([ratio, np.log1p(counted["mentions"]), np.ones(len(ratio))])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
