@@ -1,8 +1,8 @@
 """Counting the word n-grams of a corpus.
 
 Most n-grams occur once, so there are nearly as many as words. Each task counts a block of words,
-deals the counts into shards by hash, and sends each shard one compressed array. A frequent n-gram
-thus costs one entry per block, and shards are of even and bounded size.
+deals the counts into buckets by hash, and sends each bucket one compressed array. A frequent n-gram
+thus costs one entry per block, and buckets are of even and bounded size.
 
 A word is its 32-bit hash, and an n-gram's key is a 64-bit hash of its words.
 """
@@ -21,16 +21,17 @@ from pyspark.sql import DataFrame
 
 from depotbook.llm.arrays import extend_hash, from_planes, hash_rows, opens_run, places, to_planes
 from depotbook.llm.corpus import shuffle_partitions, text_bytes, texts
-from depotbook.llm.tasks import Columns, blocks, gathered, map_batches, map_groups
+from depotbook.llm.tasks import Columns, blocks, bucket_of, deal_into_buckets, gathered, map_groups
 from depotbook.llm.words import Words
 from depotbook.storage.scratch import materialize_and_release
 
 BOUNDARY = 0
 
 _TOKENS_PER_BLOCK = 1_500_000
-_TEXT_BYTES_PER_SHARD = 6 << 20
-# A block is sorted in this many turns, each for some of the shards, to keep its arrays small.
+_TEXT_BYTES_PER_BUCKET = 6 << 20
+# A block is sorted in this many turns, each for some of the buckets, to keep its arrays small.
 _TURNS = 8
+_MOST_PER_ROW = 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -91,40 +92,55 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int) -> DataFrame:
         many n-grams have that ``count``.
     """
     rows = texts(docs).select("text")
-    shards = max(text_bytes(rows) // _TEXT_BYTES_PER_SHARD, shuffle_partitions(docs.sparkSession))
+    buckets = text_bytes(rows) // _TEXT_BYTES_PER_BUCKET
+    buckets = max(buckets, shuffle_partitions(docs.sparkSession))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
         parts = (Tokens.of(lowered_words(block)) for block in blocks(batches))
         for held in gathered(parts, _TOKENS_PER_BLOCK):
             for n in range(1, order + 1):
-                yield from _dealt([tokens.counted_once(n) for tokens in held], shards)
+                yield from _dealt([tokens.counted_once(n) for tokens in held], buckets)
 
-    dealt = map_batches(rows, deal, "n int, shard long, counts binary")
+    dealt = deal_into_buckets(rows, deal, _deal_again, "n int, bucket long, counts binary", buckets)
     schema = "n int, key long, context long, shorter long, count long, types long"
-    summed = map_groups(dealt, ["n", "shard"], lambda shard: _sum_shard(shard, min_count), schema)
+    summed = map_groups(dealt, ["n", "bucket"], lambda own: _sum_bucket(own, min_count), schema)
     return materialize_and_release(summed)
 
 
-def _dealt(parts: Sequence[np.ndarray], shards: int) -> Iterator[Columns]:
-    """Per shard, the distinct n-grams among some rows of tokens and a count, packed."""
+def _deal_again(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
+    parts = (part for batch in batches for part in _unpacked(batch))
+    for held in gathered(parts, _TOKENS_PER_BLOCK):
+        for width in {part.shape[1] for part in held}:
+            yield from _dealt([part for part in held if part.shape[1] == width], buckets)
 
-    def shard_of(keys: np.ndarray) -> np.ndarray:
-        return (((keys >> 32) * shards) >> 32).astype(np.int64)
 
+def _dealt(parts: Sequence[np.ndarray], buckets: int) -> Iterator[Columns]:
+    """Per bucket, the distinct n-grams among some rows of tokens and a count, packed."""
     compressor = zstandard.ZstdCompressor(level=1)
-    turns = [(shard_of(hash_rows(part[:, :-1])) % _TURNS).astype(np.uint8) for part in parts]
+    turns = [np.uint8(bucket_of(hash_rows(part[:, :-1]), buckets) % _TURNS) for part in parts]
     for turn in range(_TURNS):
         due = [part.compress(own == turn, axis=0) for part, own in zip(parts, turns)]
         keys, rows, counts = _summed(np.concatenate(due))
-        rows[:, -1] = counts
-        shard, packed = shard_of(keys), []
-        firsts = np.flatnonzero(opens_run(shard))
+        # A count that is too large for one row takes several.
+        needed = -(-counts // _MOST_PER_ROW)
+        bucket, rows = bucket_of(keys, buckets).repeat(needed), rows.repeat(needed, axis=0)
+        left = counts.repeat(needed) - places(needed) * _MOST_PER_ROW
+        rows[:, -1] = np.minimum(left, _MOST_PER_ROW)
+        firsts, packed = np.flatnonzero(opens_run(bucket)), []
         for start, stop in pairwise([*firsts, len(rows)]):
             own = rows[start:stop].take(np.argsort(rows[start:stop, 0]), axis=0)
             own[1:, 0] = np.diff(own[:, 0])
             packed.append(compressor.compress(to_planes(own)))
         n = np.full(len(firsts), rows.shape[1] - 1)
-        yield {"n": n, "shard": shard[firsts], "counts": packed}
+        yield {"n": n, "bucket": bucket[firsts], "counts": packed}
+
+
+def _unpacked(dealt: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for n, packed in zip(dealt["n"].to_pylist(), dealt["counts"]):
+        part = from_planes(unpack(packed.as_py()), np.dtype(("u4", n + 1))).copy()
+        part[:, 0] = np.cumsum(part[:, 0])
+        yield part
 
 
 def _summed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,13 +152,9 @@ def _summed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[chosen], rows.take(chosen, axis=0), counts
 
 
-def _sum_shard(shard: pa.Table, min_count: int) -> pa.Table:
-    n, decompressor, parts = shard["n"][0].as_py(), zstandard.ZstdDecompressor(), []
-    for packed in shard["counts"]:
-        part = from_planes(decompressor.decompress(packed.as_py()), np.dtype(("u4", n + 1))).copy()
-        part[:, 0] = np.cumsum(part[:, 0])
-        parts.append(part)
-    _, rows, counts = _summed(np.concatenate(parts))
+def _sum_bucket(bucket: pa.Table, min_count: int) -> pa.Table:
+    n = bucket["n"][0].as_py()
+    _, rows, counts = _summed(np.concatenate(list(_unpacked(bucket))))
     frequent = counts >= min_count
     tokens = rows[frequent, :n]
     parts = {"key": tokens, "context": tokens[:, :-1], "shorter": tokens[:, 1:]}

@@ -23,6 +23,7 @@ from depotbook.llm.arrays import number_values, opens_run
 from depotbook.llm.corpus import broadcast_if_small, shuffle_partitions, text_bytes, whole_text
 from depotbook.llm.suffix_runs import (
     MergedRuns,
+    Run,
     Suffixes,
     bytes_before,
     common_prefixes,
@@ -30,18 +31,26 @@ from depotbook.llm.suffix_runs import (
     seed_bytes,
     sortable,
 )
-from depotbook.llm.tasks import Columns, gathered, map_batches, map_groups
+from depotbook.llm.tasks import (
+    Columns,
+    bucket_of,
+    deal_into_buckets,
+    gathered,
+    map_batches,
+    map_groups,
+)
 from depotbook.storage.scratch import materialize_and_release
 
 _SPAN = np.dtype([("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("stop", "<i4")])
 _SUFFIXES_PER_RUN = 150_000
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _CENSUS_STRIDE = 64
+_CROWDED_ABOVE = 50_000
 _MAX_CROWDED_SEEDS = 100_000
 
 
 def find_repeated_spans(
-    docs: DataFrame, *, min_bytes: int = 100, crowded_above: int = 50_000
+    docs: DataFrame, *, min_bytes: int = 100, crowded_above: int = _CROWDED_ABOVE
 ) -> DataFrame:
     """Find each byte that lies in a string of ``min_bytes`` which also starts earlier.
 
@@ -69,7 +78,7 @@ def remove_repeated_spans(docs: DataFrame, *, min_bytes: int = 100) -> DataFrame
     A character stays unless all its bytes are repeated. A row that loses its whole text goes, and
     a row that loses nothing is unchanged, also if its text is null.
     """
-    rows = _with_spans(docs, min_bytes, crowded_above=50_000)
+    rows = _with_spans(docs, min_bytes, _CROWDED_ABOVE)
     untouched = F.size("spans") == 0
     text = F.when(untouched, F.col("row.text")).otherwise(_remainder(whole_characters=True))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("stop")))
@@ -101,30 +110,37 @@ def _repeats(rows: DataFrame, window: int, crowded_above: int) -> DataFrame:
     buckets = max(text_bytes(rows) // _TEXT_BYTES_PER_BUCKET, shuffle_partitions(spark))
     crowded = spark.sparkContext.broadcast(_crowded_seeds(rows, window, crowded_above))
 
-    def runs_of(parts: Iterable[Suffixes], spread: bool) -> Iterator[Columns]:
+    def runs_of(parts: Iterable[Suffixes], buckets: int) -> Iterator[Columns]:
         for distinct, later in _sorted_blocks(parts, window):
-            hashes = distinct.hashes(window if spread else seed_bytes(window))
-            moved = np.isin(hashes, [] if spread else crowded.value)
+            hashes = distinct.hashes()
+            moved = np.isin(hashes, crowded.value) & ~distinct.heads["single"]
             if moved.any():
-                yield from runs_of(distinct[np.flatnonzero(moved)].single_windows(), spread=True)
+                yield from runs_of(distinct[np.flatnonzero(moved)].single_windows(), buckets)
                 distinct, hashes = distinct[np.flatnonzero(~moved)], hashes[~moved]
-            runs = distinct.front_coded(hashes % buckets)
+            runs = distinct.front_coded(bucket_of(hashes, buckets))
             yield runs | {"spans": pa.nulls(len(runs["bucket"]))}
             # What folding has settled already travels with the runs, to any one bucket.
             settled = _joined_spans(_spans(later, later["before"], later["after"]))
             bucket = int(settled["version"].sum()) % buckets
             yield {"bucket": [bucket], "heads": [None], "bytes": [None], "spans": [bytes(settled)]}
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return runs_of(_sampled(batches, window), spread=False)
+    def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
+        return runs_of(_sampled(batches, window), buckets)
+
+    def deal_again(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
+        for batch in batches:
+            yield pa.table(batch.filter(batch["spans"].is_valid()))
+            parts = (Suffixes.restored(run, window) for run in Run.unpacked(batch))
+            yield from runs_of(parts, buckets)
 
     def merge(bucket: pa.Table) -> Columns:
-        merged = MergedRuns.of(bucket.filter(bucket["spans"].is_null()))
+        merged = MergedRuns.of(bucket)
         settled = np.frombuffer(b"".join(bucket["spans"].drop_null().to_pylist()), _SPAN)
         spans = np.concatenate([settled, _repeats_in(merged, window)])
         return {name: spans[name].copy() for name in _SPAN.names}
 
-    dealt = map_batches(rows, deal, "bucket long, heads binary, bytes binary, spans binary")
+    schema = "bucket long, heads binary, bytes binary, spans binary"
+    dealt = deal_into_buckets(rows, deal, deal_again, schema, buckets)
     return map_groups(dealt, ["bucket"], merge, "doc long, version int, start int, stop int")
 
 
@@ -145,7 +161,7 @@ def _crowded_seeds(rows: DataFrame, window: int, limit: int) -> np.ndarray:
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for distinct, _ in _sorted_blocks(_sampled(batches, window), window):
-            yield {"seed": distinct.hashes(seed_bytes(window))}
+            yield {"seed": distinct.hashes()}
 
     census = rows.where(F.pmod(F.hash("doc", "version"), F.lit(_CENSUS_STRIDE)) == 0)
     counts = map_batches(census, seeds, "seed long").groupBy("seed").count()

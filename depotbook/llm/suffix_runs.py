@@ -32,7 +32,7 @@ from depotbook.llm.loser_tree import merge_runs
 from depotbook.llm.tasks import portions
 
 # Where a suffix starts, how many bytes it has before and after that, and how many of the latter
-# it shares with its predecessor in a sorted run.
+# it shares with its predecessor in a sorted run. A single window goes by its content, not its seed.
 HEAD = np.dtype(
     [
         ("doc", "<i8"),
@@ -41,6 +41,7 @@ HEAD = np.dtype(
         ("before", "<i2"),
         ("after", "<i2"),
         ("shared", "<i2"),
+        ("single", "?"),
     ]
 )
 
@@ -86,6 +87,23 @@ def bytes_before(data: np.ndarray, ends: np.ndarray, lengths: np.ndarray, width:
     return rows
 
 
+@dataclass(frozen=True)
+class Run:
+    """Sorted suffixes: their heads, their unshared bytes, and the bytes that lead up to them."""
+
+    heads: np.ndarray
+    tails: np.ndarray
+    leads: np.ndarray
+
+    @classmethod
+    def unpacked(cls, runs: pa.Table | pa.RecordBatch) -> Iterator[Run]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for packed_heads, packed_bytes in zip(runs["heads"].drop_null(), runs["bytes"].drop_null()):
+            heads = from_planes(unpack(packed_heads.as_py()), HEAD)
+            data = np.frombuffer(unpack(packed_bytes.as_py()), np.uint8)
+            yield cls(heads, *np.split(data, [(heads["after"] - heads["shared"]).sum()]))
+
+
 @dataclass(frozen=True)
 class Suffixes:
     """Their ``heads``, and their bytes in zero-padded rows that meet at the anchor."""
@@ -117,6 +135,18 @@ class Suffixes:
             heads["before"], heads["after"] = at - first, last + window - at
             yield cls._cut(chunk, at, heads, window)
 
+    @classmethod
+    def restored(cls, run: Run, window: int) -> Suffixes:
+        """The suffixes of a run, with its front coding undone."""
+        heads, columns = run.heads, np.arange(window)
+        inside = columns < heads["after"][:, None]
+        new, after = inside & (columns >= heads["shared"][:, None]), np.zeros(inside.shape, np.uint8)
+        after[new] = run.tails
+        last_written = np.maximum.accumulate(new * np.arange(len(heads), dtype=np.int32)[:, None])
+        ends = offsets_of(heads["before"])[1:]
+        before = bytes_before(run.leads, ends, heads["before"], window - seed_bytes(window))
+        return cls(heads, before, after[last_written, columns] * inside)
+
     @classmethod
     def joined(cls, parts: Sequence[Suffixes]) -> Suffixes:
         return cls(*map(np.concatenate, zip(*((p.heads, p.before, p.after) for p in parts))))
@@ -138,10 +168,15 @@ class Suffixes:
     def window(self) -> int:
         return self.after.shape[1]
 
-    def hashes(self, width: int) -> np.ndarray:
-        """A hash of each suffix's first ``width`` bytes."""
-        padded = np.pad(self.after[:, :width], ((0, 0), (0, -width % _WORD)))
-        return hash_rows(padded.view("<u8")).view(np.int64)
+    def hashes(self) -> np.ndarray:
+        """The hash that decides each suffix's bucket."""
+
+        def hashed(rows: np.ndarray) -> np.ndarray:
+            return hash_rows(np.pad(rows, ((0, 0), (0, -rows.shape[1] % _WORD))).view("<u8"))
+
+        hashes = hashed(self.after[:, : seed_bytes(self.window)])
+        hashes[self.heads["single"]] = hashed(self.after[self.heads["single"]])
+        return hashes.view(np.int64)
 
     def sorted_distinct(self) -> tuple[Suffixes, np.ndarray]:
         """In sorted order the earliest of each set of equal suffixes, and the heads of the later."""
@@ -161,7 +196,7 @@ class Suffixes:
             heads = self.heads[part][row]
             back = heads["before"] - places(counts[part])
             heads["anchor"] -= back
-            heads["before"], heads["after"] = 0, self.window
+            heads["before"], heads["after"], heads["single"] = 0, self.window, True
             data = np.hstack([self.before[part], self.after[part]]).ravel()
             yield self._cut(data, row * (reach + self.window) + reach - back, heads, self.window)
 
@@ -195,16 +230,14 @@ class MergedRuns:
 
     @classmethod
     def of(cls, runs: pa.Table) -> MergedRuns:
-        unpack = zstandard.ZstdDecompressor().decompress
         all_heads, leads, entries, count = [np.zeros(0, HEAD)], [np.zeros(0, np.uint8)], [], 0
-        for packed_heads, packed_bytes in zip(runs["heads"], runs["bytes"]):
-            heads = from_planes(unpack(packed_heads.as_py()), HEAD)
-            data = np.frombuffer(unpack(packed_bytes.as_py()), np.uint8)
-            tail_at = offsets_of(heads["after"] - heads["shared"])
-            tails = cut_bytes(data, tail_at).to_numpy(zero_copy_only=False).tolist()
-            entries.append(zip(range(count, count + len(heads)), heads["shared"].tolist(), tails))
+        for run in Run.unpacked(runs):
+            heads = run.heads
+            tails = cut_bytes(run.tails, offsets_of(heads["after"] - heads["shared"]))
+            coded = heads["shared"].tolist(), tails.to_numpy(zero_copy_only=False).tolist()
+            entries.append(zip(range(count, count + len(heads)), *coded))
             all_heads.append(heads)
-            leads.append(data[tail_at[-1] :])
+            leads.append(run.leads)
             count += len(heads)
         order, shared = (np.array(numbers, np.int64) for numbers in merge_runs(entries))
         heads = np.concatenate(all_heads)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import ctypes
+import math
 import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import Any, TypeVar
 
@@ -18,9 +20,13 @@ from pyspark.sql.types import StructType
 from depotbook.storage.shipping import ship_library
 
 BLOCK_BYTES = 2 << 20
+# A block is dealt into at most this many parts, or they would be too small to be worth packing.
+FAN_OUT = 16_384
 _TALLY_ROWS = 1_500_000
 
 Columns = Mapping[str, Any] | pa.Table
+# Deals a partition's batches into a given number of buckets.
+Deal = Callable[[Iterator[pa.RecordBatch], int], Iterable[Columns]]
 Item = TypeVar("Item")
 
 
@@ -57,6 +63,28 @@ def map_groups(
     return rows.groupBy(*key).applyInArrow(run, schema)
 
 
+def deal_into_buckets(
+    rows: DataFrame, deal: Deal, deal_again: Deal, schema: str, buckets: int
+) -> DataFrame:
+    """Packed parts for ever so many buckets, made in as few levels as ``FAN_OUT`` allows.
+
+    ``deal`` packs the rows. With more buckets than that, it deals into fewer, and ``deal_again``
+    takes their parts in order of ``bucket`` and cuts them finer. Both must use ``bucket_of``.
+    """
+    levels = max(math.ceil(math.log(buckets, FAN_OUT)), 1)
+    first, *finer = (round(buckets ** (level / levels)) for level in range(1, levels + 1))
+    dealt = map_batches(rows, partial(deal, buckets=first), schema)
+    for count in finer:
+        in_order = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        dealt = map_batches(in_order, partial(deal_again, buckets=count), schema)
+    return dealt
+
+
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are equal ranges of the 64-bit hashes, so that finer ones subdivide coarser ones."""
+    return (((hashes.view(np.uint64) >> 32) * buckets) >> 32).astype(np.int64)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
