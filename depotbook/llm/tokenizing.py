@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -20,14 +21,16 @@ _CHUNKS_AT_ONCE = 1000
 
 # The bytes that a white-space character can start with in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 class BlockTokenizer:
     """Gives the ids that the library gives, without special tokens, truncation or padding.
 
     The spelling of a special token is ordinary text. A plain byte-level tokenizer never looks
-    across the space that opens a word. Its texts are cut there, and each distinct chunk is
-    tokenized only once. Any other tokenizer gets whole texts.
+    across the space that opens a word, or from a letter to a punctuation mark. Its texts are cut
+    there, and each distinct chunk is tokenized only once. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -49,7 +52,10 @@ class BlockTokenizer:
         data, text_offsets = flat_bytes(texts)
         opens = np.zeros(len(data) + 1, bool)
         if self._splits_before_words:
-            opens[:-2] = (data[:-1] == ord(" ")) & ~_MAY_OPEN_SPACE.take(data[1:])
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            opens[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
+            marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+            opens[marks] = _IS_LETTER[data[marks - 1]]
         opens[text_offsets] = True
         cuts = np.flatnonzero(opens)
         chunks = pc.dictionary_encode(cut_bytes(data, cuts))
