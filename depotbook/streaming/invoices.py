@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbook.functions.dates import is_one_of, month_of
+from depotbook.functions.dates import is_one_of
 from depotbook.functions.text import all_present
 from depotbook.operators.joins import lookup
 from depotbook.operators.stacking import stack, stack_named
@@ -50,22 +48,24 @@ def stream_invoice_dedupe(
 
     Lines are copies if they differ only in ``row_id`` and ``report_date``. The saved table is
     itself the memory of what has been seen, where a state store would hold every line a second
-    time. Copies share their date, so a batch is compared only with the months that it touches.
+    time. Copies share their date and number, so a batch reads only the days that it touches, and
+    is compared only with its own invoices there.
     """
     lines = read_stream(open_tables(spark, source), "invoice_lines", pace)
-    lines = lines.drop("row_id", "report_date").withColumn("month", month_of("txn_date"))
+    lines = lines.drop("row_id", "report_date")
     out, name = output_folder(spark, out_dir), "distinct_invoice_lines"
-    passed = SavedTable(out / name, partition_by=["month"])
+    passed = SavedTable(out / name, partition_by=["txn_date"])
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        if passed.exists():
-            seen = passed.read().where(is_one_of("month", _months(batch)) | F.col("month").isNull())
-            fresh = lookup(fresh, seen, fresh.columns, "anti", nulls_match=True)
-        passed.append(fresh)
+        if not passed.exists():
+            passed.append(batch.distinct())
+            return
+        with materialized(batch.select("invoice_no", "txn_date").distinct()) as invoices:
+            seen = _sharing(passed.read(), invoices)
+            passed.append(lookup(batch.distinct(), seen, batch.columns, "anti", nulls_match=True))
 
     run_batches(lines, pass_on, out, name, pace)
-    return passed.read_or_empty(lines.schema).drop("month")
+    return passed.read_or_empty(lines.schema)
 
 
 def stream_order_invoice_match(
@@ -79,7 +79,8 @@ def stream_order_invoice_match(
     """Pair invoiced order lines with the invoice lines that bill them ``within_days`` days.
 
     Either side may arrive first. An order line without a match stands in ``order_invoice_matches``
-    with no invoice, until one arrives and takes that row's place.
+    with no invoice, until one arrives and takes that row's place. A batch reads only the days on
+    which a partner of one of its lines could lie.
     """
     tables, keys = open_tables(spark, source), ["order_no", "sku", "txn_date"]
     orders = read_stream(tables, "order_lines", pace).where(F.col("status") == INVOICED)
@@ -89,18 +90,23 @@ def stream_order_invoice_match(
         "invoice": invoices.select("row_id", *keys, "invoice_no"),
     }
     lines = stack_named(sides, "side").where(all_present(*keys))
-    lines = lines.withColumn("month", month_of("txn_date"))
 
     out, name = output_folder(spark, out_dir), "order_invoice_matches"
     matches = SavedTable(out / name, key=["order_row_id", "invoice_row_id"])
-    earlier = SavedTable(out / "matchable_lines", partition_by=["side", "month"])
+    earlier = SavedTable(out / "matchable_lines", partition_by=["side", "txn_date"])
 
     def match(batch: DataFrame, batch_id: int) -> None:
         if earlier.has_batch(batch_id):
             return
-        near = earlier.read_or_empty(batch.schema)
         if earlier.exists():
-            near = near.where(is_one_of("month", _months(batch, within_days)))
+            with materialized(_partner_keys(batch, within_days)) as wanted:
+                pair_up(batch, _sharing(earlier.read(), wanted))
+        else:
+            pair_up(batch, earlier.read_or_empty(batch.schema))
+        # Last, so that a replay of this batch sees the same earlier lines.
+        earlier.append(batch, batch_id)
+
+    def pair_up(batch: DataFrame, near: DataFrame) -> None:
         of_new_orders = _pairs(_orders(batch), stack([near, batch]), within_days)
         billed_late = _pairs(_orders(near), batch, within_days).withColumn("late", F.lit(True))
         with materialized(stack([of_new_orders, billed_late])) as pairs:
@@ -108,8 +114,6 @@ def stream_order_invoice_match(
             still_open = lookup(_orders(batch), billed, ["order_row_id"], "anti")
             no_longer_open = pairs.where("late").withColumn("invoice_row_id", F.lit(None))
             matches.upsert(stack([pairs.drop("late"), still_open]), withdraw=no_longer_open)
-        # Last, so that a replay of this batch sees the same earlier lines.
-        earlier.append(batch, batch_id)
 
     run_batches(lines, match, out, name, pace)
     return matches.read_or_empty(_pairs(_orders(lines), lines, within_days).schema)
@@ -123,26 +127,41 @@ def _orders(lines: DataFrame) -> DataFrame:
 def _pairs(orders: DataFrame, lines: DataFrame, days: int) -> DataFrame:
     """Each order line with each invoice line among ``lines`` that bills it in time.
 
-    This is an inner join because Spark can then split a hot order on either side.
+    The day of billing is part of the key, so the join makes no row that is not a result. It is an
+    inner join because Spark can then split a hot order on either side.
     """
-    bills = lines.where(F.col("side") == "invoice")
-    return (
-        lookup(orders, bills, ["order_no", "sku"], "inner")
-        .select(
-            "order_row_id",
-            F.col("row_id").alias("invoice_row_id"),
-            "order_no",
-            "sku",
-            "order_date",
-            "invoice_no",
-            F.datediff("txn_date", "order_date").alias("days_to_invoice"),
-        )
-        .where(F.col("days_to_invoice").between(0, days))
+    due = orders.withColumn("days_to_invoice", _each_day_up_to(days))
+    billed_on = F.date_add("order_date", "days_to_invoice")
+    on = {"order_no": "order_no", "sku": "sku", "txn_date": billed_on}
+    return lookup(due, lines.where(F.col("side") == "invoice"), on, "inner").select(
+        "order_row_id",
+        F.col("row_id").alias("invoice_row_id"),
+        "order_no",
+        "sku",
+        "order_date",
+        "invoice_no",
+        "days_to_invoice",
+    )
+
+
+def _partner_keys(batch: DataFrame, days: int) -> DataFrame:
+    """The order numbers, sides and dates of all lines that could pair with one of the batch."""
+    is_order = F.col("side") == "order"
+    own = batch.select("order_no", "side", "txn_date").distinct()
+    apart = own.withColumn("apart", _each_day_up_to(days))
+    return apart.select(
+        "order_no",
+        F.when(is_order, "invoice").otherwise("order").alias("side"),
+        F.date_add("txn_date", F.when(is_order, 1).otherwise(-1) * apart.apart).alias("txn_date"),
     )
 
 
-def _months(batch: DataFrame, margin: int = 0) -> list[date]:
-    """The months with a day that lies within ``margin`` days of any of the batch's dates."""
-    nearby = F.sequence(F.date_sub("txn_date", margin), F.date_add("txn_date", margin))
-    days = batch.select("txn_date").distinct().select(F.explode(nearby).alias("day"))
-    return [month for (month,) in days.select(month_of("day")).distinct().collect()]
+def _each_day_up_to(days: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(days)))
+
+
+def _sharing(saved: DataFrame, keys: DataFrame) -> DataFrame:
+    """The saved lines with any of the keys, read only from the folders of the keys' dates."""
+    days = {day for (day,) in keys.select("txn_date").distinct().collect()}
+    touched = is_one_of("txn_date", days - {None}) | (F.col("txn_date").isNull() & (None in days))
+    return lookup(saved.where(touched), keys, keys.columns, "semi", nulls_match=True)

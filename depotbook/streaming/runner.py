@@ -19,6 +19,10 @@ Apply = Callable[[DataFrame, int], None]
 
 _changing_partitions = Lock()
 
+# By default Spark silently skips a file that was last changed a week before the newest one, as a
+# moved or restored file may have been. This is longer than there have been files.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,7 +54,7 @@ def read_stream(tables: Tables, name: str, pace: Pace) -> DataFrame:
         # A file stream takes a folder or a pattern, so one file is given as a pattern for itself.
         folder, file_name = posixpath.split(path)
         path = posixpath.join(folder, "{" + re.sub(r"([^\w. -])", r"\\\1", file_name) + "}")
-    reader = tables.spark.readStream.schema(SCHEMAS[name])
+    reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotbook.functions.dates import is_one_of, week_of
+from depotbook.functions.dates import month_number, week_of
 from depotbook.functions.money import as_doubles, total
 from depotbook.functions.text import all_present
 from depotbook.operators.joins import flag_matches, lookup
@@ -15,13 +15,14 @@ from depotbook.plans.sellout import stock_movements
 from depotbook.plans.wrong_lines import WRONG_INVOICES
 from depotbook.sources.tables import Source, open_tables
 from depotbook.storage.saved_table import SavedTable
-from depotbook.storage.scratch import output_folder
+from depotbook.storage.scratch import materialized, output_folder
 from depotbook.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, run_totals
 
 # Saved sums keep one type, where adding to them again and again would widen it.
 _SUM = "decimal(28, 4)"
 _REP_MONTH = ["report_month", "employee_id"]
 _LISTED_KEY = ["report_month", "line_key"]
+_BUCKETS_PER_MONTH = 32
 
 
 def stream_weekly_sellout(
@@ -56,7 +57,8 @@ def stream_wrong_line_corrections(
     """Keep each rep's monthly sales, and what the wrong-line list took, in ``corrected_sales``.
 
     A key may arrive before or after its lines. New lines are sorted by all keys known so far, and
-    a key that is new moves the earlier lines that it names from kept to removed.
+    a key that is new moves the earlier lines that it names from kept to removed. Lines and keys are
+    filed in buckets by month and key, so a batch reads earlier lines only from its keys' buckets.
     """
     tables = open_tables(spark, source)
     lines = goods_lines(read_stream(tables, "invoice_lines", pace))
@@ -65,21 +67,20 @@ def stream_wrong_line_corrections(
         "line": lines.select(*_LISTED_KEY, "employee_id", "amount"),
         "key": WRONG_INVOICES.entries(read_stream(tables, "wrong_lines", pace)),
     }
-    events = stack_named(kinds, "kind")
+    within_month = F.pmod(F.hash("line_key"), F.lit(_BUCKETS_PER_MONTH))
+    bucket = month_number("report_month") * _BUCKETS_PER_MONTH + within_month
+    events = stack_named(kinds, "kind").withColumn("bucket", bucket)
 
     out, name = output_folder(spark, out_dir), "corrected_sales"
     totals = SavedTable(out / name)
-    history = SavedTable(out / "correctable_lines", partition_by=["kind", "report_month"])
+    history = SavedTable(out / "correctable_lines", partition_by=["kind", "bucket"])
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         if not totals.has_batch(batch_id):
-            earlier = history.read_or_empty(batch.schema)
-            if history.exists():
-                months = [month for (month,) in batch.select("report_month").distinct().collect()]
-                earlier = earlier.where(is_one_of("report_month", months))
-            changes = _changes(batch, earlier)
-            so_far = totals.read_or_empty(changes.schema)
-            totals.replace(_added_up(stack([so_far, changes])), batch_id)
+            with materialized(batch.select("kind", "bucket", *_LISTED_KEY).distinct()) as keys:
+                changes = _changes(batch, _bearing_on(history.read_or_empty(batch.schema), keys))
+                so_far = totals.read_or_empty(changes.schema)
+                totals.replace(_added_up(stack([so_far, changes])), batch_id)
         # The batch becomes history only now, so that a replay sees the same earlier events.
         if not history.has_batch(batch_id):
             history.append(batch, batch_id)
@@ -88,6 +89,15 @@ def stream_wrong_line_corrections(
     return as_doubles(totals.read_or_empty(_changes(events, events).schema))
 
 
+def _bearing_on(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The earlier keys in the batch's buckets, and the earlier lines that the batch's keys name."""
+    is_key, bucket = F.col("kind") == "key", F.col("bucket")
+    buckets = batch.select(is_key.alias("of_key"), bucket).distinct().collect()
+    keys = history.where(is_key & bucket.isin([row.bucket for row in buckets]))
+    lines = history.where(~is_key & bucket.isin([row.bucket for row in buckets if row.of_key]))
+    return stack([keys, lookup(lines, batch.where(is_key), _LISTED_KEY, "semi")])
+
+
 def _changes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """What a batch of lines and keys adds to the reps' figures or takes from them, line by line."""
     is_key = F.col("kind") == "key"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import os
+import time
 from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from depotbook import Tables
+from depotbook.sources import workbooks
 from depotbook.sources.schemas import DECIMAL, SCHEMAS
 from depotbook.storage.files import Location
 from depotbook.storage.saved_table import SavedTable
@@ -65,6 +68,7 @@ _DEFAULTS = {
     "lookup_rows": {"sheet": "field_supervisors", "row_no": 2, "cell_a": "R1", "cell_b": "Lead"},
     "week_calendar": {"week": 2},
     "workbook_files": {"modified_at": datetime(2026, 3, 9, tzinfo=UTC)},
+    "drive_files": {"modified_at": datetime(2026, 3, 9, tzinfo=UTC)},
 }
 _USUAL_ROWS = {
     "customer_accounts": [{}],
@@ -100,12 +104,13 @@ def _usual_frames(spark: SparkSession) -> dict[str, DataFrame]:
     return {name: spark.createDataFrame(rows) for name, rows in usual.items()}
 
 
-def deliver(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
-    """Let one more file of a table arrive in a data folder."""
+def deliver(folder: Path, name: str, rows: list[dict] | pa.Table, days_old: int = 0) -> None:
+    """Let one more file of a table arrive in a data folder, last changed so many days ago."""
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
     hidden = folder / f"{name}.parquet" / ".arriving"
     pq.write_table(table, hidden)
+    os.utime(hidden, (time.time(), time.time() - days_old * 24 * 60 * 60))
     hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
 
 
@@ -125,6 +130,26 @@ def files_under(folder: Path | str) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def lay_out(folder: Path, files: dict[str, bytes]) -> None:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+
+
+def read_back(spark, folder):
+    """Typed values by file and sheet row."""
+    readers = {"text": str, "number": float, "date": date.fromisoformat, None: lambda _: None}
+    readers["boolean"] = "TRUE".__eq__
+    scanned = workbooks.scan_sheets(workbooks.read_files(Location(spark, folder)), no_value=())
+    sheets = {}
+    for row in sorted(scanned.select("path", "row_no", "cells", "cell_types", "error").collect()):
+        assert row.error is None
+        if row.row_no:
+            values = [readers[kind](text) for kind, text in zip(row.cell_types, row.cells)]
+            sheets.setdefault(row.path, {})[row.row_no] = values
+    return sheets
+
+
 class RawCell(str):
     """A cell's attributes and content as XML, for what plain values cannot say."""
 

@@ -45,7 +45,10 @@ def forget_last_commit(out):
 
 
 def feed_in_disorder(spark, rough, folder, name):
-    """A stream's table before any file, and after shuffled files with a restart and a replay."""
+    """A stream's table before any file, and after shuffled files with a restart and a replay.
+
+    The last files look two months old, as moved or restored ones may.
+    """
     stream, chance, parts = commands()[name], random.Random(5), {}
     inbox, out = folder / "inbox", str(folder / "out put")
     inbox.mkdir()
@@ -65,7 +68,7 @@ def feed_in_disorder(spark, rough, folder, name):
     stream(spark, str(inbox), out, pace=Pace(files_per_batch=1))
     forget_last_commit(out)
     for table, (_, _, third) in parts.items():
-        deliver(inbox, table, third)
+        deliver(inbox, table, third, days_old=60)
     return before, stream(spark, str(inbox), out).toArrow()
 
 
@@ -120,6 +123,29 @@ def test_a_key_removes_its_lines_once_even_if_the_batch_stops_halfway(spark, tmp
     assert bag(totals) == bag([(MARCH, "R1", 1, 100, 3, 300)])
 
 
+@pytest.mark.parametrize(
+    ("stream", "history"),
+    [
+        (stream_invoice_dedupe, "distinct_invoice_lines"),
+        (stream_order_invoice_match, "matchable_lines"),
+        (stream_wrong_line_corrections, "correctable_lines"),
+    ],
+)
+def test_a_batch_reads_no_history_that_cannot_concern_it(spark, tmp_path, out, stream, history):
+    def arrive(day):
+        deliver(tmp_path, "invoice_lines", [{"txn_date": march(day), "order_no": "S1"}])
+        deliver(tmp_path, "order_lines", [{"txn_date": march(day), "row_id": day}])
+        deliver(tmp_path, "wrong_lines", [])
+        stream(spark, str(tmp_path), out)
+
+    arrive(2)
+    earlier = list(Path(out, history).rglob("*.parquet"))
+    for path in earlier:
+        path.write_bytes(b"damaged for the test, so that reading it would fail")
+    arrive(20)
+    assert earlier and len(list(Path(out, history).rglob("*.parquet"))) == 2 * len(earlier)
+
+
 def test_each_product_raises_one_alert(spark, tmp_path, out):
     deliver(tmp_path, "sku_categories", [{}])
     for skus in ("ABB", "BC"):
@@ -161,7 +187,7 @@ def test_each_workbook_is_checked_once(spark, tmp_path, out):
     with stop_when(SavedTable, "append", lambda table, rows, *_: "outcome" in rows.columns):
         with pytest.raises(StreamingQueryException):
             stream_workbook_arrivals(spark, str(tmp_path), out)
-    deliver(tmp_path, "workbook_files", files)
+    deliver(tmp_path, "workbook_files", files, days_old=60)
     assert bag(stream_workbook_arrivals(spark, str(tmp_path), out)) == bag(
         [
             ("good", "claims", "loaded", 2),
