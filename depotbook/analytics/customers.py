@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotbook.functions.dates import month_number, month_of
 from depotbook.functions.money import as_doubles, or_zero, ratio
 from depotbook.functions.text import all_present, not_blank
-from depotbook.operators.joins import lookup
+from depotbook.operators.joins import every_combination, lookup
 from depotbook.operators.ordering import with_running_totals
 from depotbook.plans.customers import active_accounts
 from depotbook.plans.documents import goods_lines, valid_invoices
@@ -77,15 +77,11 @@ def category_reach(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["month", "branch", "category"]
     buyers = lookup(bought.distinct(), active, ["customer_code"], "inner").groupBy(keys).count()
 
-    # The report's two other axes are short lists: months of the calendar and the pick list.
-    months = purchases.agg(F.collect_set("month")).scalar()
-    pick_list = filed.agg(F.collect_set("category")).scalar()
+    branches = active.groupBy("branch").agg(F.count("*").alias("active_customers"))
     grid = (
-        active.groupBy("branch")
-        .agg(F.count("*").alias("active_customers"))
-        .withColumns({"months": months, "pick_list": pick_list})
-        .withColumn("month", F.explode("months"))
-        .select("month", "branch", F.explode("pick_list").alias("category"), "active_customers")
+        every_combination(branches, filed.select("category").distinct())
+        .withColumn("months", purchases.agg(F.collect_set("month")).scalar())
+        .select(F.explode("months").alias("month"), "branch", "category", "active_customers")
     )
     return lookup(grid, buyers, keys).select(
         *grid.columns,

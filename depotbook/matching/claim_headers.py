@@ -12,7 +12,7 @@ from depotbook.intake.consolidation import long_form, named_values
 from depotbook.intake.kinds import CLAIMS
 from depotbook.operators.joins import lookup
 from depotbook.operators.picking import first_per_key
-from depotbook.operators.stacking import stack, stack_named
+from depotbook.operators.stacking import stack_named
 from depotbook.session import concurrently
 from depotbook.sources import workbooks
 from depotbook.sources.tables import Source, read_table
@@ -32,23 +32,24 @@ def claim_header_matching(
     never the same column. A column is named after its most used header, and the distinct
     ``proposed_column`` and ``proposed_type`` values are the proposed schema.
 
-    In each pass the most used open header of every shape founds a column, and the other open
-    headers are compared with those founders only.
+    For every shape, the headers of the file that has most of them each found a column. All other
+    headers are compared with those founders only, once, and one that fits none stands alone.
     """
     scanned = workbooks.scan_kind(read_table(spark, source, "workbook_files"), CLAIMS)
     cells = long_form(named_values(scanned))
     cells = materialize(cells.withColumn("shape", _shape(F.col("value"))))
     uses = cells.select("path", "header").distinct()
-    open_headers, traits = concurrently(
+    headers, traits = concurrently(
         spark, [lambda: materialize(_headers(cells)), lambda: materialize(_traits(cells))]
     )
-    headers, settled = open_headers, []
-    while not settled or not open_headers.isEmpty():
-        settled.append(materialize(_found_columns(open_headers, traits, uses, threshold)))
-        open_headers = lookup(headers, stack(settled), ["header"], "anti")
-    types = headers.select("header", F.col("value_type").alias("proposed_type"))
-    matched = lookup(lookup(headers, stack(settled), ["header"]), types, {"header": "founder"})
-    return matched.withColumnRenamed("founder", "proposed_column").select(
+    settled = _found_columns(headers, _founders(headers, uses), traits, uses, threshold)
+    alone = {"founder": F.col("header"), "similarity": F.lit(1.0)}
+    matched = lookup(headers, settled, ["header"])
+    matched = materialize(matched.withColumns({n: F.coalesce(n, own) for n, own in alone.items()}))
+    columns = first_per_key(matched, ["founder"], F.struct(-F.col("files"), "header"))
+    names = columns.select("founder", "header", "value_type")
+    named = lookup(matched, names.toDF("founder", "proposed_column", "proposed_type"), ["founder"])
+    return named.select(
         "header", "proposed_column", "proposed_type", "similarity", "files", "cells"
     )
 
@@ -100,12 +101,21 @@ def _traits(cells: DataFrame) -> DataFrame:
     )
 
 
+def _founders(headers: DataFrame, uses: DataFrame) -> DataFrame:
+    """Per shape, the headers of the file with most of them; of such files, the most usual."""
+    in_files = lookup(uses, headers, ["header"])
+    sets = in_files.groupBy("shape", "path").agg(
+        F.count("*").alias("n"), F.sum("files").alias("use")
+    )
+    richest = first_per_key(sets, ["shape"], F.struct(-F.col("n"), -F.col("use"), "path"))
+    return materialize(lookup(in_files, richest, ["path", "shape"], "semi").select("header"))
+
+
 def _found_columns(
-    open_headers: DataFrame, traits: DataFrame, uses: DataFrame, threshold: float
+    headers: DataFrame, founders: DataFrame, traits: DataFrame, uses: DataFrame, threshold: float
 ) -> DataFrame:
-    """One pass: the ``founder`` and ``similarity`` of each header that it settles."""
-    founders = first_per_key(open_headers, ["shape"], F.struct(-F.col("files"), "header"))
-    others = lookup(open_headers, founders, ["header"], "anti")
+    """The ``founder`` and ``similarity`` of each header that is one or fits one."""
+    others = lookup(headers, founders, ["header"], "anti")
     models = lookup(traits, founders, ["header"], "semi")
     models = models.withColumnsRenamed({"header": "founder", "weight": "founder_weight"})
     likeness = (

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbook.functions.money import total
-from depotbook.functions.text import all_present
+from depotbook.functions.money import or_zero
+from depotbook.operators.clustering import k_means
 from depotbook.operators.joins import lookup
 from depotbook.operators.ordering import with_position, with_previous
 from depotbook.operators.picking import top_per_key
@@ -18,75 +17,60 @@ from depotbook.plans.documents import goods_lines
 from depotbook.sources.tables import Source, read_table
 from depotbook.storage.scratch import materialize
 
-# Scores are summed as whole numbers of this fraction, so that no order can change them.
-_UNIT = 10**9
-
-# A link counts once this many customers, and this share of a product's buyers, have made it.
-_LEAST_CUSTOMERS = 2
-_LEAST_SHARE = 0.01
-
-# Imagined further buyers, who keep the links of a rarely bought product from looking certain.
+# Imagined further members who buy as everyone does, and keep a small group from looking certain.
 _DOUBTERS = 20
-
-# What being bought by everyone is worth, against being bought beside one product by everyone.
-_POPULARITY_WEIGHT = 0.1
+# Groups of like customers need not be final to rank products well.
+_UNSETTLED = 0.02
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, *, today: date = date(2026, 3, 1), count: int = 5
+    spark: SparkSession,
+    source: Source,
+    *,
+    today: date = date(2026, 3, 1),
+    count: int = 5,
+    groups: int = 8,
 ) -> DataFrame:
     """The ``count`` best products that each customer had not bought before ``today``.
 
-    Each product that the customer buys speaks for those that its other buyers order right beside
-    it, and general popularity adds a little. The best are found exactly without scoring the whole
-    catalogue: a product that nothing speaks for can only win on popularity, so it must be among
-    the first ``count`` of the popularity ranking that the customer has not bought.
+    Customers are clustered into ``groups`` by the whole set of products that they buy, in whatever
+    order or number. Each group ranks all products by the share of its members that buy them, which
+    is the ``score``, and a customer gets the first gaps that their purchases leave in that ranking.
     """
     invoices = read_table(spark, source, "invoice_lines")
     history = goods_lines(invoices, "customer_code", "sku").where(F.col("txn_date") < today)
     bought = materialize(history.select("customer_code", "sku").distinct())
-    buyers = bought.groupBy("sku").agg(F.count("*").alias("buyers"))
-    ranges = bought.groupBy("customer_code").count()
-
-    ranking = with_position(buyers, [F.desc("buyers"), "sku"]).select("position", "sku")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("position")
-    popular = lookup(ranges.select("customer_code", places), ranking, ["position"], "inner")
-    owned = bought.withColumnRenamed("sku", "beside")
-    linked = lookup(owned, _links(history, buyers), ["beside"], "inner")
-    candidates = (
-        stack([linked, popular]).groupBy("customer_code", "sku").agg(total("vote").alias("votes"))
-    )
-
-    fresh = lookup(candidates, bought, ["customer_code", "sku"], "anti")
-    popularity = F.col("buyers") / ranges.agg(F.count("*")).scalar()
-    score = F.col("votes") / _UNIT + _POPULARITY_WEIGHT * popularity
-    scored = lookup(fresh, buyers, ["sku"]).withColumn("score", score)
-    best = top_per_key(scored, ["customer_code"], [F.desc("score"), "sku"], count)
-    return best.select("customer_code", "position", "sku", "score")
-
-
-def _links(history: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The ``vote`` of each product (``beside``) for the ``sku`` on an invoice line next to it.
-
-    Neighbouring lines give as many pairs as there are lines, however long an invoice is.
-    """
-    lines = history.where(all_present("invoice_no"))
-    lines = lines.select("invoice_no", "row_id", "customer_code", "sku")
-    neighbours = with_previous(lines, F.col("sku"), ["row_id"], ["invoice_no"])
-    both_ways = (
-        F.struct(F.col(one).alias("beside"), F.col(other).alias("sku"))
-        for one, other in permutations(["sku", "previous"])
-    )
-    pairs = (
-        neighbours.where(F.col("sku") != F.col("previous"))
-        .select("customer_code", F.inline(F.array(*both_ways)))
-        .groupBy("beside", "sku")
-        .agg(F.count_distinct("customer_code").alias("customers"))
-        .where(F.col("customers") >= _LEAST_CUSTOMERS)
-    )
-    share = F.col("customers") / (F.col("buyers") + _DOUBTERS)
-    return (
-        lookup(pairs, buyers, {"sku": "beside"})
-        .where(share >= _LEAST_SHARE)
-        .select("beside", "sku", F.ceil(share * _UNIT).alias("vote"))
-    )
+    ranges = lookup(bought, bought.groupBy("customer_code").count(), ["customer_code"])
+    points = ranges.select("customer_code", "sku", 1 / F.sqrt("count"))
+    points = materialize(points.toDF("member", "feature", "value"))
+    members = k_means(points, groups, unsettled=_UNSETTLED).drop("distance")
+    members = members.withColumnRenamed("member", "customer_code")
+
+    grouped = lookup(bought, members, ["customer_code"])
+    ranking = with_position(_scores(grouped, members), [F.desc("score"), "sku"], ["cluster"])
+    ranking = materialize(ranking.withColumnRenamed("position", "place").drop("group_size"))
+    free = _first_gaps(lookup(grouped, ranking, ["sku", "cluster"]), members, count)
+    found = lookup(free, ranking, ["place", "cluster"], "inner")
+    return found.select("customer_code", "position", "sku", "score")
+
+
+def _scores(grouped: DataFrame, members: DataFrame) -> DataFrame:
+    """Every product's ``score`` in each ``cluster``."""
+    sizes = [size for _, size in sorted(members.groupBy("cluster").count().collect())]
+    overall = grouped.groupBy("sku").agg((F.count("*") / max(sum(sizes), 1)).alias("share"))
+    grid = overall.select("*", F.posexplode(F.lit(sizes or [0])).alias("cluster", "size"))
+    score = (or_zero("count") + _DOUBTERS * F.col("share")) / (F.col("size") + _DOUBTERS)
+    scored = lookup(grid, grouped.groupBy("sku", "cluster").count(), ["sku", "cluster"])
+    return scored.select("cluster", "sku", score.alias("score"))
+
+
+def _first_gaps(taken: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Each customer's first ``count`` places that are not ``taken``, numbered in ``position``."""
+    beyond_all = members.withColumn("place", F.lit(2**62))
+    places = stack([taken.select(beyond_all.columns), beyond_all])
+    following = with_previous(places, F.col("place"), ["place"], ["customer_code"])
+    start = or_zero("previous") + 1
+    gap = F.sequence(start, F.least(F.col("place"), start + count) - 1)
+    gaps = following.where(start < F.col("place"))
+    free = gaps.select("customer_code", "cluster", F.explode(gap).alias("place"))
+    return top_per_key(free, ["customer_code"], ["place"], count)

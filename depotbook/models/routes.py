@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbook.functions.money import or_zero
+from depotbook.functions.money import or_zero, total
 from depotbook.functions.routes import (
     EVERY_WEEK,
     WEEK_PREFIX,
@@ -16,53 +17,49 @@ from depotbook.functions.routes import (
     week_tokens,
 )
 from depotbook.functions.text import all_present
-from depotbook.models import route_search
 from depotbook.operators.joins import lookup
-from depotbook.operators.ordering import with_position
+from depotbook.operators.ordering import with_running_totals
 from depotbook.operators.picking import first_per_key, nulls_last
 from depotbook.plans.customers import active_accounts
 from depotbook.plans.documents import goods_lines
 from depotbook.sources.tables import Source, read_tables
-
-cloudpickle.register_pickle_by_value(route_search)
+from depotbook.storage.scratch import materialize
 
 SELLING_DAYS = WEEKDAYS[:6]
 CYCLE = [f"{WEEK_PREFIX}{week}" for week in (1, 2, 3, 4)]
 
-# A call takes a fixed time plus a minute for each line usually ordered, and an hour at most.
+# A call takes a fixed time plus a minute for each line usually ordered.
 _BASE_MINUTES = 10
-_LONGEST_CALL = 60
 
+# Two sides of the cycle, as +1 and -1 per week, and the slip that takes a call to the other side.
+_WEEK_SIDES = (((1, -1, 1, -1), 1), ((1, 0, -1, 0), 2), ((0, 1, 0, -1), 2))
+
+_STOP = ["customer_code", "route_code"]
+_REP_DAY = ["rep_id", "day"]
+# Stops that move together: a district's, or a ``single`` one where the district is split.
+_PLACE = ["city", "district", "single"]
+_BUNDLE = [*_REP_DAY, *_PLACE]
 
-def route_rebalancing(
-    spark: SparkSession,
-    source: Source,
-    *,
-    move_cost: float = 0.25,
-    split_cost: float = 1.0,
-    territory_size: int = 1_000,
-) -> DataFrame:
+
+def route_rebalancing(spark: SparkSession, source: Source, *, tolerance: float = 0.05) -> DataFrame:
     """Every planned stop of an active customer, with the route code proposed for it.
 
-    A stop keeps its rep and its number of calls. It may move to another selling day, or slip to
-    other weeks, where that evens out the rep's minutes by more than ``move_cost``; sending the rep
-    into a district on a further day costs ``split_cost`` more. Customers with several routes stay
-    where they are. Routes that name no selling day or no week plan nothing and are left out.
+    A stop keeps its rep and its number of calls. First, each day that has over ``tolerance`` more
+    minutes than the rep's average hands its surplus to the lighter days. What moves is a district's
+    stops of that day together, smallest first; only a large one that overfills a day is split.
+    Then stops that are not weekly slip from a day's heavier weeks to its lighter ones. A rep whose
+    minutes this would not even out keeps all routes as they are.
 
-    A rep's stops are cut, district by district, into territories of at most ``territory_size``.
-    Each is evened out in a task of its own, and even territories add up to an even rep.
+    Customers with several routes stay where they are. Routes that name no selling day or no week
+    plan nothing and are left out. Moves follow from totals and running totals, so a rep may have
+    any number of stops.
     """
-    stops = _stops(
-        *read_tables(spark, source, "customer_accounts", "customer_routes", "invoice_lines")
-    )
-    order = ["city", "district", "customer_code", "route_code"]
-    stops = with_position(stops, order, ["rep_id"])
-    stops = stops.withColumn("territory", F.ceil(F.col("position") / territory_size))
-    days = len(SELLING_DAYS)
-    placed = stops.groupBy("rep_id", "territory").applyInPandas(
-        lambda territory: route_search.rebalance(territory, days, move_cost, split_cost),
-        stops.withColumns({"new_day": F.lit(0), "week_shift": F.lit(0)}).schema,
-    )
+    tables = read_tables(spark, source, "customer_accounts", "customer_routes", "invoice_lines")
+    stops = materialize(_stops(*tables))
+    placed = _with_new_days(stops, tolerance).withColumn("week_shift", F.lit(0))
+    for sides, slip in _WEEK_SIDES:
+        placed = _with_slips(materialize(placed), sides, slip, tolerance)
+    placed = _unless_no_better(materialize(placed))
     new_day = F.get(F.lit(list(SELLING_DAYS)), "new_day")
     proposal = F.concat_ws("_", "rep_id", new_day, F.transform(week_tokens(), _slipped))
     return placed.select(
@@ -77,6 +74,79 @@ def route_rebalancing(
     )
 
 
+def _with_new_days(stops: DataFrame, tolerance: float) -> DataFrame:
+    """Add ``new_day``. A bundle goes where its middle falls when all are laid end to end."""
+    days = range(len(SELLING_DAYS))
+    minutes = F.col("call_minutes") * F.array_size(F.array_remove("weeks", 0))
+    reps = stops.groupBy("rep_id").agg(
+        F.array(*(total(minutes, F.col("day") == day) for day in days)).alias("loads"),
+        (F.sum(minutes) / len(days)).alias("even"),
+    )
+    district = [*_REP_DAY, "city", "district"]
+    sizes = stops.groupBy(district).agg(
+        F.sum(minutes).alias("district_minutes"), (F.count("*") > len(days)).alias("large")
+    )
+    sized = lookup(lookup(stops, sizes, district, nulls_match=True), reps, ["rep_id"])
+    too_much = F.col("even") * (1 + tolerance)
+    splits = F.col("large") & (F.col("district_minutes") > too_much)
+    sized = materialize(sized.withColumn("single", F.when(splits, F.col("customer_code"))))
+
+    crowded = sized.where(F.col("movable") & (F.get("loads", "day") > too_much))
+    bundles = crowded.groupBy(*_BUNDLE, "district_minutes", "loads", "even")
+    bundles = bundles.agg(F.sum(minutes).alias("minutes"))
+    middle = F.col("running_minutes") - F.col("minutes") / 2
+    queued = with_running_totals(bundles, ["minutes"], ["district_minutes", *_PLACE], _REP_DAY)
+    leaving = queued.where(middle < F.get("loads", "day") - F.col("even")).select(bundles.columns)
+    lined_up = with_running_totals(leaving, ["minutes"], [*_PLACE, "day"], ["rep_id"])
+
+    room = [F.greatest(F.col("even") - F.get("loads", day), F.lit(0)) for day in days]
+    reached = middle / F.col("group_minutes") * sum(room)
+    target = sum((reached >= sum(room[: day + 1])).cast("int") for day in days[:-1])
+    moves = lined_up.select(*_BUNDLE, F.lit(True).alias("movable"), target.alias("target"))
+    moved = lookup(sized, moves, [*_BUNDLE, "movable"], nulls_match=True)
+    return moved.select(*stops.columns, F.coalesce("target", "day").alias("new_day"))
+
+
+def _with_slips(stops: DataFrame, sides: Sequence[int], slip: int, tolerance: float) -> DataFrame:
+    """Add to ``week_shift`` where that evens out two sides of a day; moved stops go first."""
+    tilt = sum(side * _minutes_in(week, F.col("week_shift")) for week, side in enumerate(sides))
+    day = ["rep_id", "new_day"]
+    whole = F.sum(F.col("call_minutes") * F.array_size(F.array_remove("weeks", 0)))
+    tilts = stops.groupBy(day).agg(F.sum(tilt).alias("tilt"), whole.alias("whole"))
+    uneven = lookup(stops, tilts.where(F.abs("tilt") > tolerance * F.col("whole")), day, "inner")
+    helping = uneven.withColumn("relief", tilt * F.signum("tilt").cast("long"))
+    helping = helping.where(F.col("movable") & (F.col("relief") > 0))
+    untouched = (F.col("new_day") == F.col("day")) & (F.col("week_shift") == 0)
+    queued = with_running_totals(helping, ["relief"], [untouched, "city", "district", *_STOP], day)
+    slipping = queued.where(2 * F.col("running_relief") - F.col("relief") < F.abs("tilt"))
+    slipped = lookup(stops, slipping.select(*_STOP, F.lit(slip).alias("slip")), _STOP)
+    return slipped.withColumn("week_shift", F.col("week_shift") + or_zero("slip")).drop("slip")
+
+
+def _unless_no_better(stops: DataFrame) -> DataFrame:
+    """Take back the moves of each rep whose minutes per day and week are no more even for them."""
+
+    def unevenness(name: str, day: str, shift: Column) -> DataFrame:
+        squares = sum(F.sum(_minutes_in(week, shift)) ** 2 for week in range(len(CYCLE)))
+        days = stops.groupBy("rep_id", day).agg(squares.alias("squares"))
+        return days.groupBy("rep_id").agg(F.sum("squares").alias(name))
+
+    before = unevenness("before", "day", F.lit(0))
+    after = unevenness("after", "new_day", F.col("week_shift"))
+    better = F.col("after") < F.col("before")
+    return lookup(stops, before.join(after, "rep_id"), ["rep_id"]).withColumns(
+        {
+            "new_day": F.when(better, F.col("new_day")).otherwise(F.col("day")),
+            "week_shift": F.when(better, F.col("week_shift")).otherwise(0),
+        }
+    )
+
+
+def _minutes_in(week: int, shift: Column) -> Column:
+    """A stop's minutes in a week of the cycle, once it has slipped by ``shift`` weeks."""
+    return F.col("call_minutes") * F.get("weeks", F.pmod(week - shift, F.lit(len(CYCLE))))
+
+
 def _stops(accounts: DataFrame, routes: DataFrame, invoices: DataFrame) -> DataFrame:
     """The routes that plan calls, with their ``day``, a 0 or 1 per week, place and minutes."""
     called = F.transform(
@@ -102,7 +172,7 @@ def _stops(accounts: DataFrame, routes: DataFrame, invoices: DataFrame) -> DataF
         .agg(F.ceil(F.count("*") / F.count_distinct("txn_date")).alias("usual_lines"))
     )
     stops = lookup(lookup(planned, single, ["customer_code"]), places, ["customer_code"], "inner")
-    minutes = F.least(_BASE_MINUTES + or_zero("usual_lines"), F.lit(_LONGEST_CALL))
+    minutes = _BASE_MINUTES + or_zero("usual_lines")
     timed = lookup(stops, orders, ["customer_code"]).withColumn("call_minutes", minutes)
     return timed.drop("usual_lines")
 

@@ -2,29 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import partial
-
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbook.functions.money import or_zero
+from depotbook.operators.clustering import k_means
 from depotbook.operators.joins import lookup
 from depotbook.plans.categories import known_categories
 from depotbook.plans.documents import goods_lines
-from depotbook.session import concurrently
 from depotbook.sources.tables import Source, read_tables
 from depotbook.storage.scratch import materialize
 
-Centres = list[list[float]]
-
-_SEEDS = (1, 2, 3)
-_PROFILES_PER_TASK = 200_000
-_SETTLED = 1e-3
-
 
 def customer_segments(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
     """Each customer's ``segment``, and the ``distance`` of their profile from the segment's mean.
@@ -32,86 +19,11 @@ def customer_segments(spark: SparkSession, source: Source, *, segments: int = 5)
     A profile is each category's share of the customer's lines. Segments come from k-means.
     """
     invoices, categories = read_tables(spark, source, "invoice_lines", "sku_categories")
-    profiles = materialize(_profiles(invoices, categories))
-    centres, means = _settled(profiles, _k_means(profiles, segments), segments)
-    return profiles.withColumn("segment", _nearest(centres)).select(
-        "customer_code", "lines", "segment", F.get(_distances(means), "segment").alias("distance")
-    )
-
-
-def _profiles(invoices: DataFrame, categories: DataFrame) -> DataFrame:
-    known = known_categories(categories)
-    pick_list = known.agg(F.sort_array(F.collect_set("category"))).scalar()
-    by_category = F.map_from_entries(F.collect_list(F.struct("category", "count")))
-    shares = F.transform("pick_list", lambda name: or_zero(F.col("counts")[name]) / F.col("lines"))
-    return (
-        lookup(goods_lines(invoices, "customer_code"), known, ["sku"], "inner")
-        .groupBy("customer_code", "category")
-        .count()
-        .groupBy("customer_code")
-        .agg(F.sum("count").alias("lines"), by_category.alias("counts"))
-        .withColumn("pick_list", pick_list)
-        .select("customer_code", "lines", shares.alias("profile"))
-    )
-
-
-def _k_means(profiles: DataFrame, segments: int) -> Centres:
-    """The centres of the best of a few seeded runs."""
-    customers = profiles.count()
-    if not customers:
-        return []
-    # MLlib draws its starting points by partition and position, so both follow from the data.
-    tasks = customers // _PROFILES_PER_TASK + 1
-    arranged = profiles.repartition(tasks, "customer_code").sortWithinPartitions("customer_code")
-    points = arranged.select(array_to_vector(F.col("profile")).alias("features"))
-    runs = (partial(KMeans(k=segments, seed=seed, maxIter=50).fit, points) for seed in _SEEDS)
-    models = concurrently(profiles.sparkSession, runs)
-    best = min(models, key=lambda model: np.float32(model.summary.trainingCost))
-    return np.round(best.clusterCenters(), 12).tolist()
-
-
-def _settled(profiles: DataFrame, centres: Centres, segments: int) -> tuple[Centres, Centres]:
-    """Centres that all have customers and lie at their means, and those exact means.
-
-    K-means can leave segments unused. The profile that is served worst then starts a new one.
-    """
-    while True:
-        means = _means(profiles, centres)
-        outlier = _worst_served(profiles, means) if len(means) < segments else []
-        at_rest = len(means) == len(centres) and np.allclose(means, centres, atol=_SETTLED)
-        if at_rest and not outlier:
-            return centres, means
-        centres = means + outlier
-
-
-def _means(profiles: DataFrame, centres: Centres) -> Centres:
-    shares = (
-        profiles.withColumn("segment", _nearest(centres))
-        .select("segment", F.posexplode("profile").alias("category", "share"))
-        .groupBy("segment", "category")
-        .agg(F.round(F.avg(F.col("share").cast("decimal(20, 15)")), 12))
-    )
-    means = defaultdict(list)
-    for segment, _, share in sorted(shares.collect()):
-        means[segment].append(float(share))
-    return list(means.values())
-
-
-def _worst_served(profiles: DataFrame, centres: Centres) -> Centres:
-    """The profile farthest from any centre, unless all lie on one."""
-    gaps = profiles.select(F.array_min(_distances(centres)).alias("gap"), "profile")
-    farthest = gaps.where(F.col("gap") > 1e-9).orderBy(F.desc("gap"), "profile")
-    return [row.profile for row in farthest.take(1)]
-
-
-def _distances(centres: Centres) -> Column:
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-
-    return F.transform(F.lit(centres).cast("array<array<double>>"), distance)
-
-
-def _nearest(centres: Centres) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    lines = goods_lines(invoices, "customer_code").withColumnRenamed("customer_code", "member")
+    filed = lookup(lines, known_categories(categories, "feature"), ["sku"], "inner")
+    counts = materialize(filed.groupBy("member", "feature").count())
+    sizes = counts.groupBy("member").agg(F.sum("count").alias("lines"))
+    share = (F.col("count") / F.col("lines")).alias("value")
+    profiles = materialize(lookup(counts, sizes, ["member"]).select("member", "feature", share))
+    found = lookup(sizes, k_means(profiles, segments), ["member"])
+    return found.toDF("customer_code", "lines", "segment", "distance")

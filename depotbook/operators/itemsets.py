@@ -12,31 +12,25 @@ from depotbook.operators.joins import lookup
 from depotbook.operators.stacking import stack
 from depotbook.storage.scratch import materialize
 
-_MASK_BITS = 63
 
-
-def association_rules(contents: DataFrame, min_baskets: int, min_confidence: Decimal) -> DataFrame:
+def association_rules(
+    contents: DataFrame, min_baskets: int, min_confidence: Decimal, block_items: int = 256
+) -> DataFrame:
     """The rules from ``if_a`` and maybe ``if_b`` to ``then``, with baskets, confidence and lift.
 
     ``contents`` has distinct rows of ``basket`` and ``item``. Sets grow one item at a time, and
     only from sets that are frequent themselves. MLlib's FP-growth cannot be told to stop at three
     items, so a few equal large baskets would make it list all their subsets.
 
-    Combinations are never formed inside the largest baskets. A frequent set must also lie in some
-    basket other than the ``min_baskets - 1`` largest, so it is found there. Each item carries a
-    bit for every one of the largest baskets that holds it, which completes the count.
+    Every basket is cut into blocks of about ``block_items``, and combinations are formed for each
+    two blocks under a join key of their own. A basket of any size is thus shared out between tasks.
     """
-    contents = materialize(contents)
-    sizes = contents.groupBy("basket").count()
-    largest = sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MASK_BITS))
-    bit = F.lit(0).cast("long")
-    for index, row in enumerate(largest):
-        bit = F.when(F.col("basket") == row.basket, 1 << index).otherwise(bit)
-
-    items = contents.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
-    items = items.where(F.col("baskets") >= min_baskets).withColumnRenamed("item", "a")
-    ordinary = contents.where(bit == 0).withColumnRenamed("item", "a")
-    held_pairs = _extended(lookup(ordinary, items.drop("baskets"), ["a"], "inner"), ["a"], "b")
+    contents = materialize(contents.withColumnRenamed("item", "a"))
+    sizes = contents.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
+    items = contents.groupBy("a").agg(F.count("*").alias("baskets"))
+    items = items.where(F.col("baskets") >= min_baskets)
+    held = materialize(lookup(lookup(contents, items, ["a"], "semi"), sizes, ["basket"]))
+    held_pairs = _extended(held, ["a"], "b")
     pairs = materialize(_frequent(held_pairs, ["a", "b"], min_baskets))
     held_triples = _extended(lookup(held_pairs, pairs, ["a", "b"], "semi"), ["a", "b"], "c")
     held_triples = lookup(held_triples, pairs, {"a": "b", "b": "c"}, "semi")
@@ -57,14 +51,20 @@ def association_rules(contents: DataFrame, min_baskets: int, min_confidence: Dec
 def _extended(held: DataFrame, items: Sequence[str], new: str) -> DataFrame:
     """Unite the sets in a basket that differ only in their last item, keeping items in order."""
     *shared, last = items
-    endings = held.withColumnsRenamed({last: new, "mask": "new_mask"})
-    joined = lookup(held, endings, ["basket", *shared], "inner").where(F.col(last) < F.col(new))
-    return joined.withColumn("mask", F.col("mask").bitwiseAND(F.col("new_mask"))).drop("new_mask")
+
+    def tiled(rows: DataFrame, item: str, own: str, met: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(item), F.col("blocks")))
+        return placed.withColumn(met, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    tile = ["last_block", "new_block"]
+    endings = tiled(held.withColumnRenamed(last, new), new, *reversed(tile)).drop("blocks")
+    joined = lookup(tiled(held, last, *tile), endings, ["basket", *shared, *tile], "inner")
+    return joined.where(F.col(last) < F.col(new)).drop(*tile)
 
 
 def _frequent(held: DataFrame, items: Sequence[str], min_baskets: int) -> DataFrame:
-    baskets = F.count("*") + F.bit_count(F.max("mask"))
-    return held.groupBy(*items).agg(baskets.alias("baskets")).where(F.col("baskets") >= min_baskets)
+    counted = held.groupBy(*items).agg(F.count("*").alias("baskets"))
+    return counted.where(F.col("baskets") >= min_baskets)
 
 
 def _rules(sets: DataFrame, items: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The equi-join that every lookup in the library goes through."""
+"""The equi-join that every lookup in the library goes through, and joins built on it."""
 
 from __future__ import annotations
 
@@ -48,3 +48,18 @@ def flag_matches(
     present = table.select(*on).distinct().withColumn(flag, F.lit(True))
     joined = lookup(rows, present, on, nulls_match=nulls_match)
     return joined.withColumn(flag, F.col(flag).isNotNull())
+
+
+def every_combination(rows: DataFrame, others: DataFrame, slices: int = 16) -> DataFrame:
+    """Each of ``rows`` with each of ``others``, for a report that must show its empty cells too.
+
+    Both sides are cut into slices and every two slices meet under a key of their own, so neither
+    side is gathered in one place.
+    """
+
+    def tiled(side: DataFrame, own: str, met: str) -> DataFrame:
+        sliced = side.withColumn(own, F.pmod(F.hash(*side.columns), F.lit(slices)))
+        return sliced.withColumn(met, F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+
+    tile = ["_row_slice", "_other_slice"]
+    return tiled(rows, *tile).join(tiled(others, *reversed(tile)), tile).drop(*tile)

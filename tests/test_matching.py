@@ -1,12 +1,14 @@
 """Matching names, headers and ranges, against brute force and known answers."""
 
 from itertools import combinations
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
 
 from depotbook.analytics.assortment import must_stock_assortment
 from depotbook.audits.invoices import duplicate_invoices, invoice_number_gaps
+from depotbook.matching import claim_headers
 from depotbook.matching.claim_headers import claim_header_matching
 from depotbook.matching.customers import duplicate_customer_clusters, similar_customer_names
 from tests.brute_force import edit_distance, greedy_picks
@@ -114,3 +116,15 @@ def test_headers_of_one_file_stay_apart_however_alike(spark):
     ]
     columns = columns_of(claim_header_matching(spark, tables(spark, workbook_files=files)))
     assert set(columns) == {frozenset({"Net", "NET value"}), frozenset({"Gross", "gross value"})}
+
+
+def test_many_columns_of_one_shape_are_scored_in_one_pass(spark):
+    amounts = ["Net", "Gross", "Tax", "Freight", "Rebate", "Deposit"]
+    files = [
+        {"path": str(number), "kind": "claims", "content": workbook(headers, [1.5] * 6)}
+        for number, headers in enumerate([amounts, [f"{name} due" for name in amounts]])
+    ]
+    with patch.object(claim_headers, "_found_columns", wraps=claim_headers._found_columns) as spy:
+        columns = columns_of(claim_header_matching(spark, tables(spark, workbook_files=files)))
+    assert set(columns) == {frozenset({name, f"{name} due"}) for name in amounts}
+    assert spy.call_count == 1

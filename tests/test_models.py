@@ -183,8 +183,10 @@ def test_recommendations_beat_plain_popularity(spark, sample, purchases):
     for code, own in rows.groupby("customer_code"):
         assert list(own.position) == [1, 2, 3, 4, 5] and own.score.is_monotonic_decreasing
         assert len(set(own.sku) & buyers.keys() - history[code]) == 5
-    blind = product_recommendations(spark, known_before(spark, sample, MARCH))
-    assert bag(blind) == bag(recommended)
+    blind = known_before(spark, sample, MARCH)
+    reordered = blind["invoice_lines"].withColumn("row_id", F.xxhash64("row_id"))
+    again = product_recommendations(spark, blind.replacing(invoice_lines=reordered))
+    assert bag(again) == bag(recommended)
 
 
 def test_a_customer_gets_all_that_is_left_if_that_is_little(spark):
@@ -252,12 +254,27 @@ def test_rebalancing_evens_out_the_days_with_few_moves(spark, sample):
     assert sum(stop.moved for stop in stops) < 0.25 * len(stops)
 
 
-@pytest.mark.parametrize("territory_size", [1_000, 12])
-def test_a_crowded_day_is_spread_over_days_and_fortnights(spark, territory_size):
-    codes = [f"C{number}" for number in range(24)]
+@pytest.mark.parametrize("per_slot", [2, 250])
+def test_a_crowded_day_is_spread_over_days_and_fortnights(spark, per_slot):
+    codes = [f"C{number}" for number in range(12 * per_slot)]
     routes = [{"customer_code": code, "route_code": "R1_MON_WK1_WK3"} for code in codes * 2]
     routes += [{"route_code": code} for code in (None, "R1", "R1_SUN_WKLY", "R1_MON_MONTHLY")]
     accounts = [{"customer_code": code, "district": None} for code in codes]
     inputs = tables(spark, customer_routes=routes, customer_accounts=accounts)
-    stops = route_rebalancing(spark, inputs, split_cost=0.5, territory_size=territory_size)
-    assert list(bag(stops, "proposed_route_code").values()) == [2] * 12
+    stops = route_rebalancing(spark, inputs)
+    assert list(bag(stops, "proposed_route_code").values()) == [per_slot] * 12
+
+
+def test_a_large_rep_who_is_even_keeps_all_routes_and_long_calls_count_in_full(spark):
+    days = ["MON", "TUE", "WED", "THU", "FRI", "SAT"] * 200
+    stops = [(f"C{number}", day) for number, day in enumerate(days)]
+    inputs = tables(
+        spark,
+        customer_routes=[
+            {"customer_code": code, "route_code": f"R1_{day}_WKLY"} for code, day in stops
+        ],
+        customer_accounts=[{"customer_code": code, "district": day} for code, day in stops],
+        invoice_lines=[{}] * 90,
+    )
+    proposal = route_rebalancing(spark, inputs)
+    assert bag(proposal, "moved", "call_minutes") == {(False, 10): 1199, (False, 100): 1}

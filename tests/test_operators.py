@@ -148,9 +148,11 @@ def test_rules_count_the_largest_baskets_too(frame, chance):
                 expected[(*lead, None)[:2] + (then, count)] = lift
 
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    rules = association_rules(frame(contents, "basket", "item"), 4, Decimal("0.3")).collect()
-    assert len(rules) == len(expected)
-    assert {tuple(rule[:4]): rule.lift for rule in rules} == pytest.approx(expected)
+    for block_items in (256, 3):
+        held = frame(contents, "basket", "item")
+        rules = association_rules(held, 4, Decimal("0.3"), block_items).collect()
+        assert len(rules) == len(expected)
+        assert {tuple(rule[:4]): rule.lift for rule in rules} == pytest.approx(expected)
 
 
 def test_greedy_cover_stops_when_a_group_is_covered(frame, chance):
