@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from depotbook.functions.text import or_empty
 from depotbook.intake.kinds import KINDS
+from depotbook.operators.joins import lookup
 from depotbook.operators.picking import top_per_key
+from depotbook.operators.stacking import stack
 from depotbook.sinks.reports import publish
 from depotbook.sources import workbooks
 from depotbook.sources.tables import Source, read_table
 from depotbook.storage.scratch import materialize, output_folder
 
+_PREVIEW_GROWTH = 4
+
 
 def workbook_cell_scan(
     spark: SparkSession, source: Source, out_dir: str | None = None
@@ -38,8 +42,23 @@ def workbook_cell_scan(
 
 
 def workbook_preview(spark: SparkSession, source: Source, *, rows: int = 5) -> DataFrame:
-    """The first data rows of each kind of file, by path and sheet row; headers are not checked."""
-    scanned = workbooks.scan_sheets(read_table(spark, source, "workbook_files"), KINDS)
-    first = top_per_key(scanned.where("is_data"), ["kind"], ["path", "row_no"], rows)
+    """The first data rows of each kind of file, by path and sheet row; headers are not checked.
+
+    Files are decoded in order of path, in passes that take ever more of them, until a kind has its
+    rows or has no file left.
+    """
+    files = read_table(spark, source, "workbook_files")
+    waiting, scans, size = files.select("kind", "path"), [], _PREVIEW_GROWTH
+    while not scans or not waiting.isEmpty():
+        chosen = materialize(top_per_key(waiting, ["kind"], ["path"], size).select("path"))
+        # The range lets the scan skip the bytes of most other files.
+        lowest, highest = chosen.agg(F.min("path"), F.max("path")).first()
+        nearby = files.where(F.col("path").between(lowest, highest))
+        scanned = workbooks.scan_sheets(lookup(nearby, chosen, ["path"], "semi"), KINDS)
+        scans.append(materialize(scanned.where("is_data")))
+        served = stack(scans).groupBy("kind").count().where(F.col("count") >= rows)
+        waiting = lookup(lookup(waiting, chosen, ["path"], "anti"), served, ["kind"], "anti")
+        size *= _PREVIEW_GROWTH
+    first = top_per_key(stack(scans), ["kind"], ["path", "row_no"], rows)
     cells = F.transform("cells", or_empty).alias("cells")
     return first.select("kind", "position", "path", "row_no", cells)

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from depotbook.functions.text import all_present
 from depotbook.intake.kinds import RECEIPTS
-from depotbook.intake.landing import FILE_VERSION, typed_rows, unseen_files
+from depotbook.intake.landing import FILE_VERSION, typed_rows
 from depotbook.operators.joins import lookup
+from depotbook.operators.stacking import stack
 from depotbook.session import concurrently
 from depotbook.sinks.reports import publish
 from depotbook.sources import workbooks
@@ -23,6 +24,11 @@ from depotbook.storage.scratch import materialize, output_folder
 _SCHEMA = StructType().add("delivery_no", TEXT).add("status", TEXT).add("confirmed_date", DATE)
 
 
+def receipt_rows(scanned: DataFrame) -> DataFrame:
+    """The delivery number, status and confirmation date of each row of scanned receipt files."""
+    return typed_rows(scanned, RECEIPTS.values(), _SCHEMA)
+
+
 def combine_goods_receipts(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
@@ -32,8 +38,7 @@ def combine_goods_receipts(
     """
     files = read_table(spark, source, "workbook_files")
     scanned = materialize(workbooks.scan_kind(files, RECEIPTS))
-    receipts = typed_rows(scanned, RECEIPTS.values(), _SCHEMA)
-    receipts = receipts.select("path", "row_no", *RECEIPTS.columns)
+    receipts = receipt_rows(scanned).select("path", "row_no", *RECEIPTS.columns)
     out = output_folder(spark, out_dir)
     writes = [
         partial(publish, receipts, out / "combined_receipts"),
@@ -50,20 +55,32 @@ def receipt_latest_status(
     The last row of the most recently changed file holds, even if an older file says more. Only
     new files are decoded, and only the deliveries in them are worked out again. That is done from
     all their saved sightings, so files may come in any order and none is counted twice. A file
-    that is saved again later counts as a further file.
+    that is saved again later replaces all that it brought, and a delivery left without a row goes.
     """
     out = output_folder(spark, out_dir)
-    sightings = SavedTable(out / "receipt_sightings", key=FILE_VERSION)
+    sightings = SavedTable(out / "receipt_sightings", key=["path"])
     status = SavedTable(out / "receipt_status", key=["delivery_no"])
     merged = SavedTable(out / "receipt_files")
 
-    files = unseen_files(read_table(spark, source, "workbook_files"), merged)
+    files = read_table(spark, source, "workbook_files")
+    if merged.exists():
+        known = merged.read().groupBy("path").agg(F.max("modified_at").alias("known_as_of"))
+        is_news = F.coalesce(F.col("modified_at") > F.col("known_as_of"), F.lit(True))
+        files = lookup(files, known, ["path"]).where(is_news).drop("known_as_of")
     scanned = materialize(workbooks.scan_kind(files, RECEIPTS))
-    arrived = typed_rows(scanned, RECEIPTS.values(), _SCHEMA).where(all_present("delivery_no"))
-    sightings.upsert(arrived.select(*FILE_VERSION, "row_no", *RECEIPTS.columns))
-    deliveries = arrived.select("delivery_no").distinct()
-    status.upsert(_latest_status(lookup(sightings.read(), deliveries, ["delivery_no"], "semi")))
-    merged.append(workbooks.file_rows(scanned).select(*FILE_VERSION, "reason"))
+    versions = workbooks.file_rows(scanned).select(*FILE_VERSION, "reason")
+    arrived = receipt_rows(scanned).where(all_present("delivery_no"))
+    arrived = arrived.select(*FILE_VERSION, "row_no", *RECEIPTS.columns)
+
+    earlier = sightings.read_or_empty(arrived.schema)
+    touched = stack([arrived, lookup(earlier, versions, ["path"], "semi")])
+    deliveries = touched.select("delivery_no").distinct()
+    related = lookup(earlier, deliveries, ["delivery_no"], "semi")
+    standing = stack([lookup(related, versions, ["path"], "anti"), arrived])
+    # In this order, a run that stops halfway still finds the rows that the new ones replace.
+    status.upsert(_latest_status(standing), withdraw=deliveries)
+    sightings.upsert(arrived, withdraw=versions)
+    merged.append(versions)
     return status.read()
 
 

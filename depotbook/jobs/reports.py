@@ -1,14 +1,16 @@
-"""Publishing each of the seven reports on its own."""
+"""Publishing the seven reports, each on its own or several from one pass over the extracts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from depotbook.jobs.categories import with_saved_categories
 from depotbook.operators.ordering import with_position
 from depotbook.operators.profiling import fill_counts
 from depotbook.plans import customers, layouts, sales, sellout
@@ -16,23 +18,19 @@ from depotbook.plans.prices import price_list
 from depotbook.rules import DEFAULT_RULES, Rules
 from depotbook.session import concurrently
 from depotbook.sinks.reports import DatedReport, publish
-from depotbook.sources.tables import Periods, Source, Tables, open_tables
+from depotbook.sources.tables import Source, Tables, open_tables
 from depotbook.storage.files import Location
-from depotbook.storage.scratch import output_folder
+from depotbook.storage.scratch import materialized, output_folder
 
 
 @dataclass(frozen=True)
-class DailyReport:
-    """A report that is filed by the day of its extracts."""
+class SalesReport:
+    """A dated report of some ``kinds`` of described facts, and the ``extracts`` behind them."""
 
     layout: layouts.Layout
-    plan: Callable[[Tables, Rules], DataFrame]
+    kinds: tuple[str, ...]
     extracts: tuple[str, ...]
 
-    def publish(self, tables: Tables, out: Location, dates: Periods, rules: Rules) -> DataFrame:
-        """Replace the report of ``dates``, to which the extracts in ``tables`` are limited."""
-        return DatedReport(out, self.layout).publish(self.plan(tables, rules), dates)
-
     def run(
         self,
         tables: Tables,
@@ -42,23 +40,51 @@ class DailyReport:
         rules: Rules,
     ) -> DataFrame:
         """Publish every date from ``first`` through ``last`` for which there is an extract."""
-        tables = tables.between(first, last)
         out = output_folder(tables.spark, out_dir)
-        return self.publish(tables, out, tables.report_dates(self.extracts), rules)
-
-
-NET_INVOICED = DailyReport(
-    layouts.NET_INVOICED, sales.net_invoiced, ("invoice_lines", "return_lines")
-)
-SERVED_INVOICES = DailyReport(layouts.SERVED_INVOICES, sales.served_invoices, ("invoice_lines",))
-SALES_ORDERS = DailyReport(
-    layouts.SALES_ORDERS, sales.sales_orders, ("order_lines", "invoice_lines")
-)
-NET_SELLOUT = DailyReport(
-    layouts.NET_SELLOUT, sellout.net_sellout, ("invoice_lines", "return_lines")
-)
+        tables = with_saved_categories(tables, out).between(first, last)
+        dates = tables.report_dates(self.extracts)
+        return publish_sales([self], tables.with_own_copies(dates), out, dates, rules)[0]
+
+
+LEDGER_EXTRACTS = ("invoice_lines", "return_lines")
+NET_INVOICED = SalesReport(layouts.NET_INVOICED, ("invoice", "return"), LEDGER_EXTRACTS)
+MONTH_END_LEDGER = SalesReport(layouts.MONTH_END_LEDGER, ("invoice", "return"), LEDGER_EXTRACTS)
+SERVED_INVOICES = SalesReport(layouts.SERVED_INVOICES, ("invoice",), ("invoice_lines",))
+SALES_ORDERS = SalesReport(layouts.SALES_ORDERS, ("order",), ("order_lines", "invoice_lines"))
 SALES_REPORTS = (NET_INVOICED, SERVED_INVOICES, SALES_ORDERS)
-DAILY_REPORTS = (*SALES_REPORTS, NET_SELLOUT)
+
+
+def publish_sales(
+    reports: Sequence[SalesReport],
+    tables: Tables,
+    out: Location,
+    periods: Collection[date],
+    rules: Rules,
+) -> list[DataFrame]:
+    """Replace the reports of ``periods``, to which the extracts in ``tables`` are limited.
+
+    The facts of all the reports are described once, into a scratch table that each is sorted from.
+    """
+    kinds = dict.fromkeys(kind for report in reports for kind in report.kinds)
+    facts = sales.described_facts(tables, kinds, rules)
+    needed = {"kind", "report_date", "value"}
+    for report in reports:
+        needed.update(report.layout.headers, report.layout.order)
+
+    def publish_one(report: SalesReport, described: DataFrame) -> DataFrame:
+        names = {"value": report.layout.headline, "report_date": report.layout.period}
+        own = described.where(F.col("kind").isin(*report.kinds)).withColumnsRenamed(names)
+        return DatedReport(out, report.layout).publish(own, periods)
+
+    with materialized(facts.select([name for name in facts.columns if name in needed])) as rows:
+        return concurrently(tables.spark, (partial(publish_one, one, rows) for one in reports))
+
+
+def publish_sellout(
+    tables: Tables, out: Location, dates: Collection[date], rules: Rules
+) -> DataFrame:
+    """Like ``publish_sales``, for the sellout report."""
+    return DatedReport(out, layouts.NET_SELLOUT).publish(sellout.net_sellout(tables, rules), dates)
 
 
 def net_invoiced_report(
@@ -116,8 +142,9 @@ def net_sellout_report(
 
     ``Rules(product_scope=None)`` keeps all products.
     """
-    tables = open_tables(spark, source, *NET_SELLOUT.extracts)
-    return NET_SELLOUT.run(tables, out_dir, first, last, rules)
+    tables = open_tables(spark, source, *LEDGER_EXTRACTS).between(first, last)
+    dates = tables.report_dates(LEDGER_EXTRACTS)
+    return publish_sellout(tables, output_folder(spark, out_dir), dates, rules)
 
 
 def standard_price_list(

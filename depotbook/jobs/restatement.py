@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbook.functions.money import or_zero
+from depotbook.functions.money import or_zero, repeatable_total
 from depotbook.operators.joins import lookup
+from depotbook.operators.stacking import differences, stack
 from depotbook.plans.documents import valid_invoices
 from depotbook.plans.layouts import Layout
 from depotbook.plans.wrong_lines import WRONG_INVOICES
 from depotbook.sinks.reports import DatedReport
-from depotbook.sources.tables import Periods, Source, Tables, open_tables
-from depotbook.storage.scratch import output_folder
+from depotbook.sources.tables import Source, Tables, open_tables
+from depotbook.storage.scratch import materialized, output_folder
 
 _COLUMNS = ("row_id", "txn_date", "customer_code", "sku", "sku_name", "amount")
 
@@ -44,31 +48,50 @@ def restate_after_corrections(
     """Republish the days whose invoice lines were logged as wrong later, and say what changed.
 
     Days that ``out_dir`` does not hold yet are first published as they were known on the day.
-    A day is then rewritten only if the whole list leaves it another number of lines than its
-    saved totals show. Totals are saved after the files, so a run that stops in between restates
-    that day again. The result has the lines and amount of each restated day, before and after.
+    A day is then rewritten only if the whole list leaves it other lines than those published, as
+    when a key is added, corrected or taken back. Totals are saved after the files, so a run that
+    stops in between restates that day again. The result has the lines and amount, before and
+    after, of each day that lost a line.
     """
     tables = open_tables(spark, source, "invoice_lines", "wrong_lines")
     report = DatedReport(output_folder(spark, out_dir), PUBLISHED_LINES)
 
-    dates, published = tables.report_dates(["invoice_lines"]), report.published_periods()
-    if new := {day: lines for day, lines in dates.items() if day not in published}:
-        report.publish(as_known_on_the_day(*_documents(tables.on(new))), new)
+    def publish(lines: DataFrame, days: Collection[date]) -> None:
+        with materialized(PUBLISHED_LINES.shown(lines)) as rows:
+            report.publish(rows, days)
+
+    dates = tables.report_dates(["invoice_lines"])
+    if new := dates.keys() - report.published_periods():
+        publish(as_known_on_the_day(*_documents(tables.on(new))), new)
     before = _figures(report, dates, "before")
 
-    corrected = valid_invoices(*_documents(tables))
-    compared = lookup(before, corrected.groupBy("report_date").count(), ["report_date"])
-    differing = compared.where(F.col("lines_before") != or_zero("count")).select("report_date")
-    if changed := {day: dates[day] for (day,) in differing.collect()}:
-        report.publish(valid_invoices(*_documents(tables.on(changed))), changed)
-    return lookup(before, _figures(report, changed, "after"), ["report_date"], "inner")
+    changed = _changed_days(tables, report.read_in_order(dates), before) if dates else {}
+    if changed:
+        publish(valid_invoices(*_documents(tables.on(changed))), changed)
+    losing = [day for day, loses in changed.items() if loses]
+    return lookup(before, _figures(report, losing, "after"), ["report_date"], "inner")
+
+
+def _changed_days(tables: Tables, published: DataFrame, before: DataFrame) -> dict[date, bool]:
+    """The days whose files or totals are out of date, and whether each loses a line."""
+    corrected = PUBLISHED_LINES.shown(valid_invoices(*_documents(tables)))
+    lines = differences(*(rows.select("report_date", "row_id") for rows in (published, corrected)))
+    due = corrected.groupBy("report_date").agg(
+        F.count("*").alias("lines"), repeatable_total("amount").alias("amount")
+    )
+    totals = (
+        lookup(before, due, ["report_date"])
+        .withColumn("gained", or_zero("lines") - F.col("lines_before"))
+        .where((F.col("gained") != 0) | (or_zero("amount") != F.col("amount_before")))
+    )
+    return dict(stack([lines, totals]).groupBy("report_date").agg(F.min("gained") < 0).collect())
 
 
 def _documents(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return tables["invoice_lines"], tables["wrong_lines"]
 
 
-def _figures(report: DatedReport, dates: Periods, when: str) -> DataFrame:
+def _figures(report: DatedReport, dates: Collection[date], when: str) -> DataFrame:
     return report.totals(dates).withColumnsRenamed(
         {"row_count": f"lines_{when}", "amount": f"amount_{when}"}
     )

@@ -1,21 +1,24 @@
-WITH last_month AS (
-    SELECT date_trunc('month', max(report_date))::DATE
+WITH months AS (
+    SELECT DISTINCT date_trunc('month', report_date)::DATE AS report_month
     FROM (SELECT report_date FROM invoice_lines UNION SELECT report_date FROM return_lines)
 ),
-exported AS (
-    SELECT 'month_end_ledger' AS report, 'Net_Invoiced.xlsx' AS file_name,
-           report_month AS report_date, net_value AS value
-    FROM {{month_end_run}}
-    UNION ALL
-    SELECT 'month_end_standard_prices', 'M0 Pricelist.xlsx', (FROM last_month), case_price
+lists AS (
+    SELECT 'month_end_standard_prices', 'M0 Pricelist.xlsx', count(*), sum(case_price)
     FROM {{standard_price_list}}
     UNION ALL
-    SELECT 'month_end_van_prices', 'M2 Pricelist.xlsx', (FROM last_month), case_price
+    SELECT 'month_end_van_prices', 'M2 Pricelist.xlsx', count(*), sum(case_price)
     FROM {{van_price_list}}
+),
+exported AS (
+    SELECT report_month, 'month_end_ledger' AS report, 'Net_Invoiced.xlsx' AS file_name,
+           count(distributor) AS row_count, sum(net_value) AS total
+    FROM months LEFT JOIN {{month_end_run}} USING (report_month)
+    GROUP BY report_month
+    UNION ALL
+    SELECT * FROM months, lists
 )
 -- Holds while no month outgrows one sheet.
-SELECT report, report_date, strftime(report_date, '%Y/%m.%B/Month End/Exports') AS folder,
-       file_name, count(*) AS row_count, sum(value) AS total
+SELECT report, report_month AS report_date,
+       strftime(report_month, '%Y/%m.%B/Partial/Exports') AS folder,
+       file_name, row_count, coalesce(total, 0) AS total
 FROM exported
-WHERE report_date IS NOT NULL
-GROUP BY report, report_date, file_name

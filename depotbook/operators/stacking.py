@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from depotbook.functions.text import quoted
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that one lacks is null there."""
@@ -20,6 +22,13 @@ def stack_named(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that two tables hold unequally often, with the copies ``gained`` or lost."""
+    signed = [before.withColumn("gained", F.lit(-1)), after.withColumn("gained", F.lit(1))]
+    groups = stack(signed).groupBy(*map(quoted, before.columns))
+    return groups.agg(F.sum("gained").alias("gained")).where(F.col("gained") != 0)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Spark knows to be empty, so that stacking or joining it costs nothing."""
     blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

@@ -17,35 +17,44 @@ from depotbook.sources.tables import Source, Tables, open_tables, read_tables
 WORKLIST_INPUTS = (*EXTRACTS, "wrong_lines", "sku_categories")
 REFRESH_INPUTS = (*WORKLIST_INPUTS, "category_assignments")
 
+_NAME_SOURCES = ["invoice", "return", "order"]
+
 
 def traded_products(tables: Tables) -> DataFrame:
     """Every code on a valid document, with the first name it went by and that name's ``source``.
 
     Invoices name a product before returns do, and returns before orders.
     """
+    return first_names(daily_sightings(tables))
+
+
+def daily_sightings(tables: Tables) -> DataFrame:
+    """Per ``report_date`` and traded code, the ``first`` of its documents with the name on it."""
     invoices, wrong_lines = tables["invoice_lines"], tables["wrong_lines"]
     # Each source with what orders its rows within an extract; return totals have no row order.
-    sources = {
-        "invoice": (valid_invoices(invoices, wrong_lines), ["row_id"]),
-        "return": (
-            return_totals(tables["return_lines"], wrong_lines),
-            ["txn_date", "customer_code"],
-        ),
-        "order": (valid_orders(tables["order_lines"], invoices, wrong_lines), ["row_id"]),
-    }
+    sources = [
+        (valid_invoices(invoices, wrong_lines), ["row_id"]),
+        (return_totals(tables["return_lines"], wrong_lines), ["txn_date", "customer_code"]),
+        (valid_orders(tables["order_lines"], invoices, wrong_lines), ["row_id"]),
+    ]
     sightings = stack(
         rows.select("sku", "sku_name", F.lit(rank).alias("rank"), "report_date", *order)
-        for rank, (rows, order) in enumerate(sources.values())
+        for rank, (rows, order) in enumerate(sources)
     )
     order = F.struct("rank", "report_date", "row_id", "txn_date", "customer_code", "sku_name")
+    traded = sightings.where(all_present("sku"))
+    return traded.groupBy("report_date", "sku").agg(F.min(order).alias("first"))
+
+
+def first_names(sightings: DataFrame) -> DataFrame:
+    """The ``traded_products`` of the days that ``daily_sightings`` cover."""
     return (
-        sightings.where(all_present("sku"))
-        .groupBy("sku")
-        .agg(F.min(order).alias("first"))
+        sightings.groupBy("sku")
+        .agg(F.min("first").alias("first"))
         .select(
             "sku",
             or_empty("first.sku_name").alias("sku_name"),
-            F.get(F.lit(list(sources)), "first.rank").alias("source"),
+            F.get(F.lit(_NAME_SOURCES), "first.rank").alias("source"),
         )
     )
 
@@ -68,12 +77,6 @@ def first_entries(assignments: DataFrame) -> DataFrame:
     return first_per_key(entries, ["sku"], F.col("entry_id"))
 
 
-def accepted_assignments(worklist: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Name and new category of each product on the worklist for which a clerk typed one."""
-    assigned = lookup(worklist, first_entries(assignments), ["sku"], "inner")
-    return assigned.select("sku", "sku_name", "category")
-
-
 def merge_categories(categories: DataFrame, accepted: DataFrame) -> DataFrame:
     """The category table with the accepted assignments applied, and each row's ``action``.
 

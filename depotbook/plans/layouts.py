@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from depotbook.functions.money import as_doubles
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """How a report is presented.
 
@@ -179,3 +179,13 @@ STANDARD_PRICES = Layout(
 )
 
 VAN_PRICES = replace(STANDARD_PRICES, name="van_price_list")
+
+# The three lists where every day has its own.
+DAILY_CUSTOMER_MASTER = replace(
+    CUSTOMER_MASTER,
+    headers={**CUSTOMER_MASTER.headers, "position": "position"},
+    order=("position",),
+    period="report_date",
+)
+DAILY_STANDARD_PRICES = replace(STANDARD_PRICES, period="report_date")
+DAILY_VAN_PRICES = replace(VAN_PRICES, period="report_date")

@@ -9,7 +9,7 @@ from depotbook.functions.money import as_doubles, or_zero, total, with_vat
 from depotbook.functions.text import all_present, other_than
 from depotbook.operators.joins import lookup
 from depotbook.rules import CASE, DEALER_CLASS, PIECE, SUBCASE, VAN_CHANNEL
-from depotbook.sources.tables import Source, read_tables
+from depotbook.sources.tables import Source, copy_key, read_tables
 
 UNIT_COLUMNS = {CASE: "case_price", SUBCASE: "subcase_price", PIECE: "piece_price"}
 
@@ -23,7 +23,8 @@ def trade_prices(prices: DataFrame) -> DataFrame:
 def price_list(prices: DataFrame, *, van: bool = False) -> DataFrame:
     """One row per code and name, with its VAT-inclusive price for each unit.
 
-    Several prices for one unit add up, and a unit without a price shows 0.
+    Several prices for one unit add up, and a unit without a price shows 0. Prices that are kept by
+    day give a list for each day.
     """
     entries = trade_prices(prices).where(F.col("van") == van)
     unit_prices = (
@@ -31,14 +32,14 @@ def price_list(prices: DataFrame, *, van: bool = False) -> DataFrame:
         for unit, name in UNIT_COLUMNS.items()
     )
     usable = entries.where(all_present("sku", "sku_name", "uom"))
-    return usable.groupBy("sku", "sku_name").agg(*unit_prices)
+    return usable.groupBy(*copy_key(prices), "sku", "sku_name").agg(*unit_prices)
 
 
 def single_case_prices(prices: DataFrame) -> DataFrame:
     """One standard ``case_price`` per code: that of the last of its ``names`` in sort order."""
     return (
         price_list(prices)
-        .groupBy("sku")
+        .groupBy(*copy_key(prices), "sku")
         .agg(F.count("*").alias("names"), F.max_by("case_price", "sku_name").alias("case_price"))
     )
 

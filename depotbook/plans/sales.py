@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotbook.functions.dates import date_array
 from depotbook.functions.lines import current_code
 from depotbook.functions.money import as_doubles, case_volume
+from depotbook.functions.text import or_empty
 from depotbook.operators.joins import lookup
+from depotbook.operators.stacking import stack, stack_named
 from depotbook.plans.documents import LINE_COLUMNS, return_totals, valid_invoices, valid_orders
 from depotbook.plans.prices import price_list, single_case_prices
 from depotbook.plans.sheets import FIELD_SUPERVISORS
 from depotbook.rules import DEFAULT_RULES, Rules
-from depotbook.sources.tables import Tables
+from depotbook.sources.tables import Tables, copy_key
 
 
 def lookup_inputs(rules: Rules = DEFAULT_RULES) -> list[str]:
@@ -53,23 +57,34 @@ def describe(facts: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) ->
     The calendar comes first because it alone drops rows, and the wide customer record comes late,
     so that any shuffles before it move narrow rows.
     """
-    priced = single_case_prices if rules.single_price else price_list
-    case_prices = priced(tables["price_entries"]).select("sku", "case_price")
+    products, accounts = _products(tables, rules), tables["customer_accounts"]
     attach = partial(lookup, nulls_match=True)
 
     rows = attach(facts, tables["week_calendar"], ["txn_date"], "inner")
-    rows = attach(rows, tables["sku_categories"].select("sku", "category"), ["sku"])
-    if rules.fold_retired:
-        rows = rows.withColumn("sku", current_code())
-    rows = attach(rows, case_prices, ["sku"])
-    rows = rows.withColumn("volume", case_volume("value", "case_price"))
-    rows = attach(rows, tables["customer_accounts"], ["customer_code"])
+    rows = rows.withColumns({"written_as": or_empty("sku"), "sku": _shown_code(rules)})
+    rows = (
+        attach(rows, products, ["sku", *copy_key(products)])
+        .withColumn("category", F.explode_outer(F.try_element_at("categories", "written_as")))
+        .withColumn("case_price", F.explode_outer("case_prices"))
+        .withColumn("volume", case_volume("value", "case_price"))
+        .drop("written_as", "categories", "case_prices")
+    )
+    rows = attach(rows, accounts, ["customer_code", *copy_key(accounts)])
     rows = attach(rows, FIELD_SUPERVISORS.rows(tables["lookup_rows"]), ["rep_id"])
     if rules.document_names:
         rows = rows.withColumn("customer_name", F.col("document_customer_name"))
     return rows.withColumn("distributor", F.lit(rules.distributor))
 
 
+def described_facts(
+    tables: Tables, kinds: Iterable[str], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Facts of each ``kind`` among ``invoice``, ``return`` and ``order``, described in one pass."""
+    facts = {"invoice": invoice_facts, "return": return_facts, "order": order_facts}
+    chosen = {kind: facts[kind](tables, rules) for kind in kinds}
+    return describe(stack_named(chosen, "kind"), tables, rules)
+
+
 def net_invoiced(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sales and returns as separate rows of one ledger."""
     facts = invoice_facts(tables, rules).unionByName(return_facts(tables, rules))
@@ -86,6 +101,34 @@ def sales_orders(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return describe(order_facts(tables, rules), tables, rules)
 
 
+def _products(tables: Tables, rules: Rules) -> DataFrame:
+    """Per code as shown, its ``case_prices`` and the ``categories`` of each way to write it.
+
+    With both in one table, the facts are shuffled by product once at most. A list is as long as
+    the number of rows that it makes of a single fact.
+    """
+    priced = single_case_prices if rules.single_price else price_list
+    prices = priced(tables["price_entries"])
+    listed = F.collect_list(F.struct("category"))["category"].alias("listed")
+    spellings = tables["sku_categories"].groupBy("sku").agg(listed)
+    entry = F.struct(or_empty("sku").alias("written_as"), "listed").alias("entry")
+    categories = spellings.select(_shown_code(rules).alias("sku"), entry)
+    if copy_key(prices):
+        categories = categories.withColumn("report_date", F.explode(date_array(tables.copy_days)))
+    return (
+        stack([categories, prices])
+        .groupBy("sku", *copy_key(prices))
+        .agg(
+            F.map_from_entries(F.collect_list("entry")).alias("categories"),
+            F.collect_list(F.col("case_price").cast("double")).alias("case_prices"),
+        )
+    )
+
+
+def _shown_code(rules: Rules) -> Column:
+    return current_code() if rules.fold_retired else F.col("sku")
+
+
 def _wrong_lines(tables: Tables, rules: Rules) -> DataFrame | None:
     return tables["wrong_lines"] if rules.exclude_listed else None
 

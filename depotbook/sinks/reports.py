@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 from depotbook.functions.dates import date_array, is_one_of
 from depotbook.functions.money import repeatable_total
 from depotbook.operators.joins import lookup
+from depotbook.operators.stacking import no_rows
 from depotbook.plans.layouts import Layout
-from depotbook.sources.tables import Periods
 from depotbook.storage.files import Location
 from depotbook.storage.saved_table import SavedTable
 
-# Up to this many lines, a period is best kept as one file.
-_SMALL_PERIOD = 500_000
+# The columns that ``in_file_order`` adds.
+FILE_ORDER = ("file_of_row", "row_in_file")
 
 
 def publish(rows: DataFrame, folder: Location) -> DataFrame:
@@ -27,6 +27,45 @@ def publish(rows: DataFrame, folder: Location) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def replace_periods(
+    rows: DataFrame, folder: Location, period: str, periods: Collection[date]
+) -> DataFrame:
+    """Replace the folders ``<period>=<date>`` of ``periods`` by ``rows``, and read them back."""
+    earlier_files = {name: (folder / name).names() for name in _existing(folder, period, periods)}
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(period).parquet(folder.path)
+
+    # Spark replaces only the folders that it has rows for; a period may have none any more.
+    emptied = [name for name, files in earlier_files.items() if (folder / name).names() == files]
+    if periods and not _existing(folder, period, periods):
+        # A reader needs one file to learn the columns from.
+        emptied.append(f"{period}={min(periods)}")
+    for name in emptied:
+        publish(rows.drop(period).limit(0), folder / name)
+    return _read_periods(folder, rows.schema, period, periods).select(rows.columns)
+
+
+def in_file_order(scanned: DataFrame) -> DataFrame:
+    """Add to rows read straight from Parquet the ``FILE_ORDER`` in which they were published."""
+    places = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return scanned.withColumns(dict(zip(FILE_ORDER, places)))
+
+
+def _read_periods(
+    folder: Location, schema: StructType, period: str, periods: Collection[date]
+) -> DataFrame:
+    paths = [f"{folder.path}/{name}" for name in _existing(folder, period, periods)]
+    if not paths:
+        return no_rows(folder.spark, schema).withColumns(dict.fromkeys(FILE_ORDER, F.lit(0)))
+    rows = folder.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+    return in_file_order(rows)
+
+
+def _existing(folder: Location, period: str, periods: Collection[date]) -> list[str]:
+    wanted = {f"{period}={day}" for day in periods}
+    return [name for name in folder.names() if name in wanted]
+
+
 def control_totals(layout: Layout) -> list[Column]:
     """Aggregates: a report's ``row_count`` and the total of each of its measures."""
     sums = (repeatable_total(name).alias(name) for name in layout.measures)
@@ -45,26 +84,17 @@ class DatedReport:
         self._folder = out / layout.name
         self._totals = SavedTable(out / f"{layout.name}_totals", key=layout.periods)
 
-    def publish(self, rows: DataFrame, periods: Periods) -> DataFrame:
+    def publish(self, rows: DataFrame, periods: Collection[date]) -> DataFrame:
         """Replace the given periods by ``rows``, leave all others alone, and read them back.
 
+        The sort spreads a period of any size over the cluster. It reads ``rows`` twice, first to
+        sample them, so rows that are costly to compute should come from a scratch table.
+
         The totals are taken from the written files and saved last, so a period that has totals
         has been published whole.
         """
         period = self.layout.period
-        shown = self._arranged(rows, periods)
-        earlier_files = {name: (self._folder / name).names() for name in self._existing(periods)}
-        writer = shown.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(period).parquet(self._folder.path)
-
-        # Spark replaces only the folders that it has rows for; a period may have none any more.
-        for name, files in earlier_files.items():
-            if (self._folder / name).names() == files:
-                publish(shown.drop(period).limit(0), self._folder / name)
-
-        paths = [f"{self._folder.path}/{name}" for name in self._existing(periods)]
-        reader = self._spark.read.schema(shown.schema).option("basePath", self._folder.path)
-        written = reader.parquet(*paths).select(shown.columns) if paths else shown.limit(0)
+        written = replace_periods(self.layout.sorted(rows), self._folder, period, periods)
         totals = written.groupBy(period).agg(*control_totals(self.layout))
         covered = self._spark.tvf.explode(date_array(periods)).toDF(period)
         self._totals.upsert(lookup(covered, totals, [period]).fillna(0))
@@ -77,24 +107,15 @@ class DatedReport:
     def published_periods(self) -> set[date]:
         return {day for (day,) in self._all_totals().select(self.layout.period).collect()}
 
-    def _arranged(self, rows: DataFrame, periods: Periods) -> DataFrame:
-        """The report in order: each period in one task if all are small, or else cut by range.
-
-        Cutting by range spreads a period of any size, but computes the rows twice to sample them.
-        """
-        lines, cores = sum(periods.values()), self._spark.sparkContext.defaultParallelism
-        if max(periods.values(), default=0) > min(_SMALL_PERIOD, lines / cores):
-            return self.layout.sorted(rows)
-        by_period = rows.repartition(max(cores, lines // _SMALL_PERIOD), self.layout.period)
-        order = [self.layout.period, *self.layout.sort_keys()]
-        return self.layout.shown(by_period.sortWithinPartitions(order))
+    def read_in_order(self, periods: Collection[date]) -> DataFrame:
+        """The published rows of some periods, with the ``FILE_ORDER`` that they are sorted by."""
+        period = self.layout.period
+        example = next(name for name in self._folder.names() if name.startswith(f"{period}="))
+        schema = self._spark.read.parquet((self._folder / example).path).schema.add(period, "date")
+        return _read_periods(self._folder, schema, period, periods)
 
     def _all_totals(self) -> DataFrame:
         schema = StructType().add(self.layout.period, "date").add("row_count", "long")
         for name in self.layout.measures:
             schema.add(name, "double")
         return self._totals.read_or_empty(schema)
-
-    def _existing(self, periods: Collection[date]) -> list[str]:
-        wanted = {f"{self.layout.period}={day}" for day in periods}
-        return [name for name in self._folder.names() if name in wanted]

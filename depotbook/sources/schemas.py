@@ -96,10 +96,14 @@ SCHEMAS = {
     "workbook_files": _schema(
         path=TEXT, kind=TEXT, modified_at=T.TimestampType(), content=T.BinaryType()
     ),
+    "drive_files": _schema(path=TEXT, modified_at=T.TimestampType(), content=T.BinaryType()),
 }
 
 # The tables that arrive as one extract per ``report_date``.
 EXTRACTS = ("invoice_lines", "return_lines", "order_lines")
 
+# The tables that are exported whole every day. With a ``report_date`` they hold each day's copy.
+SNAPSHOTS = ("customer_accounts", "customer_routes", "price_entries")
+
 # Hand-kept tables to which people add columns of their own; those are carried along.
 OPEN_TABLES = ("sku_categories",)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from calendar import monthrange
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -11,12 +12,15 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, StructField
 
 from depotbook.functions.dates import in_range, is_one_of, month_of
 from depotbook.functions.text import quoted
 from depotbook.operators.stacking import stack
 from depotbook.session import concurrently
-from depotbook.sources.schemas import EXTRACTS, OPEN_TABLES, SCHEMAS
+from depotbook.sources.schemas import EXTRACTS, OPEN_TABLES, SCHEMAS, SNAPSHOTS, TEXT
+
+log = logging.getLogger(__name__)
 
 # The days or months that a run covers, each with the number of extract lines behind it.
 Periods = Mapping[date, int]
@@ -31,13 +35,17 @@ class Tables:
 
     A table is ``<folder>/<name>.parquet``, one file or a folder of them, unless a keyword of its
     name gives another path or a DataFrame. Each is checked against its declared schema when it
-    is first used.
+    is first used. Where customers, routes or prices are kept by day, the latest copy is given.
+
+    Attributes:
+        copy_days: The days whose own copies are given instead; see ``with_own_copies``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **inputs: str | DataFrame):
         if unknown := sorted(inputs.keys() - SCHEMAS.keys()):
             raise InputError(f"unknown inputs: {', '.join(unknown)}")
         self.spark = spark
+        self.copy_days: list[date] | None = None
         self._folder = folder
         self._inputs = inputs
         self._opened: dict[str, DataFrame] = {}
@@ -48,7 +56,16 @@ class Tables:
         for names, change in self._changes:
             if name in names:
                 rows = change(rows)
-        return rows
+        if name not in SNAPSHOTS or not copy_key(rows):
+            return rows
+        if self.copy_days is not None:
+            return rows.where(is_one_of("report_date", self.copy_days))
+        latest = rows.agg(F.max("report_date")).scalar()
+        return rows.where(F.col("report_date") == latest).drop("report_date")
+
+    def bad_cells(self, name: str) -> DataFrame:
+        """The values of an input that do not read as their declared type, and so count as null."""
+        return bad_cells(self._stored(name), name)
 
     def path(self, name: str) -> str:
         """Where the named table's files are."""
@@ -67,7 +84,13 @@ class Tables:
         """These tables with some of them exchanged."""
         other = Tables(self.spark, self._folder, **{**self._inputs, **inputs})
         other._opened = {name: rows for name, rows in self._opened.items() if name not in inputs}
-        other._changes = list(self._changes)
+        other._changes, other.copy_days = list(self._changes), self.copy_days
+        return other
+
+    def with_own_copies(self, days: Collection[date]) -> Tables:
+        """These tables with each day's own customers, routes and prices, where those are kept."""
+        other = self.replacing()
+        other.copy_days = sorted(days)
         return other
 
     def changing(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> Tables:
@@ -104,18 +127,23 @@ class Tables:
         return dict(sorted(days.groupBy("report_date").count().collect()))
 
     def _narrowed(self, days: Column, months: Column) -> Tables:
-        """Some days' extracts, and the wrong-line lists of their months only."""
+        """Some days' extracts and copies, and the wrong-line lists of their months only."""
         extracts = self.changing(EXTRACTS, lambda lines: lines.where(days))
-        return extracts.changing(["wrong_lines"], lambda entries: entries.where(months))
+        copies = extracts.changing(SNAPSHOTS, lambda own: own.where(days) if copy_key(own) else own)
+        return copies.changing(["wrong_lines"], lambda entries: entries.where(months))
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
-            given = self._inputs.get(name)
-            found = given if isinstance(given, DataFrame) else self._read(name)
-            self._opened[name] = conform(found, name)
+            stored = self._stored(name)
+            self._opened[name] = conform(stored, name)
+            if _conversions(stored, name) and not stored.isStreaming:
+                for column, cells in bad_cells(stored, name).groupBy("column_name").sum().collect():
+                    log.warning("%s.%s has %d unreadable values, now null", name, column, cells)
         return self._opened[name]
 
-    def _read(self, name: str) -> DataFrame:
+    def _stored(self, name: str) -> DataFrame:
+        if isinstance(given := self._inputs.get(name), DataFrame):
+            return given
         try:
             return self.spark.read.parquet(self.path(name))
         except AnalysisException as error:
@@ -142,24 +170,52 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return open_tables(spark, source)[name]
 
 
+def copy_key(rows: DataFrame) -> list[str]:
+    """The column that tells the daily copies of a master table apart, if it is kept by day."""
+    return ["report_date"] if "report_date" in rows.columns else []
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """The rows in the declared columns and types of the named input.
 
-    Handing the schema to the Parquet reader instead would fill a missing column with nulls.
+    Handing the schema to the Parquet reader instead would fill a missing column with nulls. A code
+    stored as a number becomes its plain digits, and a value that cannot be converted becomes null.
     """
     schema = SCHEMAS[name]
-    found = {field.name: field.dataType for field in rows.schema}
-    if missing := [column for column in schema.names if column not in found]:
+    if missing := [column for column in schema.names if column not in rows.columns]:
         raise InputError(f"input {name} lacks the columns {', '.join(missing)}")
-    casts = {
-        field.name: F.col(field.name).cast(field.dataType)
-        for field in schema
-        if field.dataType != found[field.name]
-    }
-    if not casts and list(found) == schema.names:
+    conversions = _conversions(rows, name)
+    if not conversions and rows.columns == schema.names:
         return rows
-    further = [quoted(column) for column in found if column not in schema.names]
-    return rows.withColumns(casts).select(*schema.names, *(further if name in OPEN_TABLES else ()))
+    kept = rows.columns if name in OPEN_TABLES else copy_key(rows) if name in SNAPSHOTS else ()
+    further = (quoted(column) for column in kept if column not in schema.names)
+    return rows.withColumns(conversions).select(*schema.names, *further)
+
+
+def bad_cells(rows: DataFrame, name: str) -> DataFrame:
+    """Each ``raw_text`` that ``conform`` makes null, with its ``column_name`` and ``count``."""
+    lost = (
+        F.when(value.isNull(), F.struct(F.lit(column), F.col(column).cast("string")))
+        for column, value in _conversions(rows, name).items()
+    )
+    cell = "struct<column_name: string, raw_text: string>"
+    cells = rows.select(F.inline(F.array(*(one.cast(cell) for one in lost)).cast(f"array<{cell}>")))
+    return cells.where(F.col("raw_text").isNotNull()).groupBy("column_name", "raw_text").count()
+
+
+def _conversions(rows: DataFrame, name: str) -> dict[str, Column]:
+    stored = {field.name: field.dataType for field in rows.schema}
+    differing = (field for field in SCHEMAS[name] if field.dataType != stored[field.name])
+    return {field.name: _converted(field, stored[field.name]) for field in differing}
+
+
+def _converted(declared: StructField, stored_as: DataType) -> Column:
+    value = F.col(declared.name)
+    if declared.dataType != TEXT or not isinstance(stored_as, FractionalType):
+        return value.try_cast(declared.dataType)
+    # Spark would write 123.0 and 1.2345678E7, which match no code.
+    whole = value.try_cast("decimal(38, 0)")
+    return F.when(whole == value, whole.cast(TEXT)).otherwise(value.cast(TEXT))
 
 
 def _month_days(day: date) -> list[date]:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +21,10 @@ from pyspark.sql.types import DataType, DateType, NumericType, StructType
 
 from depotbook.functions.dates import cell_date, dotted_date
 from depotbook.functions.money import plain_decimal
+from depotbook.operators.joins import lookup
+from depotbook.operators.stacking import stack
 from depotbook.sources import xlsx
-from depotbook.storage.files import Location
+from depotbook.storage.files import Location, glob_escaped
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -43,29 +47,38 @@ class SheetKind:
         return {name: value_under(header) for name, header in self.columns.items()}
 
 
-def read_files(root: Location, folders: Sequence[str] = ("",)) -> DataFrame:
-    """The .xlsx files at any depth under some folders of ``root``, as a ``workbook_files`` table.
+def read_files(root: Location, patterns: Sequence[str] = ("",), names: str = "*.xlsx") -> DataFrame:
+    """Files with such ``names``, at or below some paths in ``root``, as a ``workbook_files`` table.
 
-    Paths are relative to the root, and a file's ``kind`` is the name of the folder it lies in.
+    Paths are relative to the root, and a file's ``kind`` is the name of the folder it lies in. A
+    file's bytes are read only if its ``content`` is used. An empty file has no ``modified_at``.
     """
+    base = root.qualified.rstrip("/")
     reader = root.spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-    relative = F.substr("path", F.lit(len(root.qualified.rstrip("/")) + 2))
-    return reader.load([(root / folder).qualified for folder in folders]).select(
-        relative.alias("path"),
-        F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("kind"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=names)
+    found = reader.load([f"{glob_escaped(base)}/{pattern}" for pattern in patterns])
+    relative = F.substr("path", F.lit(len(base) + 2)).alias("path")
+    filled = found.select(relative, F.col("modificationTime").alias("modified_at"), "content")
+    # Spark lists empty files but gives no row for them, and they must not pass unnoticed.
+    paths = (unquote(urlsplit(uri).path) for uri in found.inputFiles())
+    inside = pa.array([path.removeprefix(root.absolute).lstrip("/") for path in paths], pa.string())
+    listed = root.spark.createDataFrame(pa.table({"path": inside}))
+    empty = lookup(listed, filled.select("path"), ["path"], "anti")
+    empty = empty.withColumn("content", F.lit(b""))
+    kind = F.regexp_extract(F.concat(F.lit(f"{base}/"), "path"), r"([^/]*)/[^/]*\z", 1)
+    return stack([filled, empty]).select("path", kind.alias("kind"), "modified_at", "content")
 
 
 def scan_sheets(
-    files: DataFrame, kinds: Sequence[SheetKind] = (), no_value: Sequence[str] = xlsx.NO_VALUE
+    files: DataFrame,
+    kinds: Sequence[SheetKind] = (),
+    no_value: Sequence[str] = xlsx.NO_VALUE,
+    tell_apart: xlsx.HeaderRule = xlsx.numbered_repeats,
 ) -> DataFrame:
     """Decode workbook files on the executors, into one row per sheet row that has a value.
 
     Beside the file's other columns, a row has its ``row_no``, its ``cells`` and ``cell_types`` by
-    column, the file's ``headers`` (repeats get ``.1``, ``.2``), the ``missing_headers`` and
+    column, the file's ``headers`` (repeats as ``tell_apart`` has them), the ``missing_headers`` and
     whether it ``is_data``. Every file also gives a row numbered 0, which holds the ``error`` of
     one that cannot be read. A file of none of the ``kinds`` has its headers in row 1.
 
@@ -81,10 +94,11 @@ def scan_sheets(
 
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(xlsx.DECODED)])
     required = by_kind(lambda kind: list(kind.columns.values())).cast("array<string>")
+    decode = partial(xlsx.decode_batches, no_value=tuple(no_value), tell_apart=tell_apart)
     return (
         files.withColumn("header_row", by_kind(lambda kind: kind.header_row))
         .hint("rebalance", "path")
-        .mapInArrow(partial(xlsx.decode_batches, no_value=tuple(no_value)), schema)
+        .mapInArrow(decode, schema)
         .withColumn("is_data", F.col("row_no") >= by_kind(lambda kind: kind.first_data_row))
         .withColumn("missing_headers", F.array_except(required, "headers"))
     )
@@ -149,6 +163,11 @@ def typed(value: Column, data_type: DataType) -> Column:
     return plain_decimal(value, data_type) if isinstance(data_type, NumericType) else value
 
 
+def folder_of(path: Column | str = "path") -> Column:
+    """A path without its last part."""
+    return F.regexp_replace(path, r"/?[^/]*\z", "")
+
+
 def folder_date(path: Column | str = "path") -> Column:
     """The day that a path like ``2026/03.March/3.9.26/...`` is filed under, or null."""
     return dotted_date(F.regexp_extract(path, r"\A[^/]*/[^/]*/([^/]*)/", 1))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import islice
@@ -40,6 +40,7 @@ DECODED = pa.schema(
 )
 
 Cells = list[str | None]
+HeaderRule = Callable[[Cells], Cells]
 
 
 class _FirstTab:
@@ -142,19 +143,34 @@ def _unescaped(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _told_apart(headers: Cells) -> Cells:
-    """The headers with ``.1``, ``.2`` and so on added from the second use of each."""
-    names: Cells = []
-    for header in headers:
-        name, uses = header, 0
-        while name is not None and (name in names or (uses and name in headers)):
-            uses += 1
-            name = f"{header}.{uses}"
-        names.append(name)
+def numbered_repeats(headers: Cells) -> Cells:
+    """The headers with the smallest free ``.1``, ``.2`` and so on from the second use of each.
+
+    A column without a header stays None, but the name ``Unnamed: <i>`` or the suffix that it would
+    need is kept free for it.
+    """
+    wanted = [header or f"Unnamed: {index}" for index, header in enumerate(headers)]
+    first_use = {header: index for index, header in reversed(list(enumerate(headers)))}
+    taken, names, suffixes = set(wanted), [], {}
+    for index, base in enumerate(wanted):
+        name = base
+        while first_use.get(base, index) != index and name in taken:
+            suffixes[base] = suffixes.get(base, 0) + 1
+            name = f"{base}.{suffixes[base]}"
+        taken.add(name)
+        names.append(headers[index] and name)
     return names
 
 
-def _records(content: bytes, header_row: int, no_value: tuple[str, ...]) -> Iterator[tuple]:
+def leftmost_only(headers: Cells) -> Cells:
+    """The headers with None from the second use of each."""
+    first_use = {header: index for index, header in reversed(list(enumerate(headers)))}
+    return [header if first_use[header] == index else None for index, header in enumerate(headers)]
+
+
+def _records(
+    content: bytes, header_row: int, no_value: tuple[str, ...], tell_apart: HeaderRule
+) -> Iterator[tuple]:
     """A record numbered 0 for the file itself, then one per sheet row that has a value."""
     try:
         with ZipFile(io.BytesIO(content)) as archive:
@@ -165,22 +181,24 @@ def _records(content: bytes, header_row: int, no_value: tuple[str, ...]) -> Iter
         # Damage shows as almost any error of the zip, deflate or XML layers.
         yield 0, [], [], [], ascii(error)
         return
-    headers = _told_apart(rows[header_row][0]) if header_row in rows else []
+    headers = tell_apart(rows[header_row][0]) if header_row in rows else []
     yield 0, [], [], headers, None
     for row_no, (values, types) in rows.items():
         yield row_no, values, types, headers, None
 
 
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], no_value: tuple[str, ...] = NO_VALUE
+    batches: Iterator[pa.RecordBatch],
+    no_value: tuple[str, ...] = NO_VALUE,
+    tell_apart: HeaderRule = numbered_repeats,
 ) -> Iterator[pa.RecordBatch]:
     """Replace the ``content`` and ``header_row`` of each file by its ``DECODED`` records."""
     for files in batches:
-        carried = files.drop_columns(["content", "header_row"])
+        contents, carried = files["content"], files.drop_columns(["content", "header_row"])
         records = (
             (index, *record)
             for index, header_row in enumerate(files["header_row"].to_pylist())
-            for record in _records(files["content"][index].as_py(), header_row, no_value)
+            for record in _records(contents[index].as_py(), header_row, no_value, tell_apart)
         )
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             indices, *columns = zip(*chunk)

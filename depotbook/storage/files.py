@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
@@ -11,6 +12,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern for Spark's readers that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached through Hadoop's file system client as Spark reaches it."""
 
@@ -28,6 +34,11 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def absolute(self) -> str:
+        """The absolute path within its file system."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

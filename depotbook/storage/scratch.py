@@ -19,14 +19,15 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names for checkpoints.
 
-    Only a session that runs on one machine may leave it unset; it gets a temporary folder.
+    Only a session that runs on one machine may leave it unset. It gets a temporary folder, which
+    goes when the application ends.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="depotbook-"))
+        context.setCheckpointDir(ScratchFolder(Location(spark, tempfile.gettempdir())).path)
         path = context.getCheckpointDir()
     return Location(spark, path)
 

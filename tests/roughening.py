@@ -24,7 +24,7 @@ def roughened_copy(source: Path, target: Path, seed: int = 7) -> str:
     chance = random.Random(seed)
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
-        if name != "workbook_files":
+        if "content" not in table.column_names:
             rows = [_roughened(row, chance) for row in table.to_pylist()]
             if name != "lookup_rows":
                 rows += [dict(row) for row in chance.sample(rows, len(rows) // 15)]

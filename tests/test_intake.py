@@ -3,8 +3,11 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from depotbook.intake import consolidation, inspection, loose_headers, receipts
 from depotbook.intake.kinds import INVOICE_EXTRACT, RECEIPTS
@@ -126,6 +129,32 @@ def test_claims_stack_by_header_and_lose_no_value(spark, out):
     assert bag(spark.read.parquet(f"{out}/claims_quarantine"), "path") == bag(["c"])
 
 
+def test_a_column_without_header_takes_a_free_suffix_in_its_turn(spark, out):
+    files = {"a": workbook(["Unnamed: 1", None, "Unnamed: 1", "Unnamed: 1.1"], list("wxyz"))}
+    cells = consolidation.combine_claim_files(spark, drive(spark, "claims", files), out)
+    names = [f"Unnamed: 1{suffix}" for suffix in ("", ".2", ".3", ".1")]
+    assert bag(cells, "header", "value") == bag(list(zip(names, "wxyz")))
+
+
+def test_a_combined_table_may_be_wider_than_any_sheet(spark, out):
+    cells = "transform(sequence(id * 4100, id * 4100 + 4099), n -> ('h' || n, string(n)))"
+    named = spark.range(0, 4, 1, 1).select(
+        F.hex("id").alias("path"), F.lit(2).alias("row_no"), F.map_from_entries(F.expr(cells))
+    )
+    consolidation.wide_form(named.toDF("path", "row_no", "named")).write.parquet(out)
+    (path,) = Path(out).glob("*.parquet")
+    assert len(pq.read_schema(path)) == 2 + 16_400
+    assert pq.read_table(path, columns=["h16399"])[0].to_pylist() == [None, None, None, "16399"]
+
+
+def test_a_preview_decodes_few_files_and_passes_over_empty_ones(spark):
+    files = {f"{n:03d}": workbook(["Amount"], *[[n]] * (n >= 9)) for n in range(200)}
+    with patch.object(workbooks, "scan_sheets", wraps=workbooks.scan_sheets) as scans:
+        preview = inspection.workbook_preview(spark, drive(spark, "claims", files))
+    assert bag(preview, "path") == bag([f"{n:03d}" for n in range(9, 14)])
+    assert sum(call.args[0].count() for call in scans.call_args_list) == 20
+
+
 def test_logs_lose_banner_and_sample_and_keep_their_flags(spark, out):
     def log(ninth_header, *flags):
         rows = ([f"I{number}_A", *[None] * 7, flag] for number, flag in enumerate(flags))
@@ -187,6 +216,18 @@ def test_receipts_merge_in_any_order_and_across_a_stop(spark, out):
         )
 
 
+def test_a_receipt_file_that_is_saved_again_replaces_what_it_brought(spark, out):
+    def merge(hour, **deliveries):
+        headers = list(RECEIPTS.columns.values())
+        files = {path: workbook(headers, *map(list, own)) for path, own in deliveries.items()}
+        status = receipts.receipt_latest_status(spark, drive(spark, "receipts", files, hour), out)
+        return bag(status, "delivery_no", "path", "sightings")
+
+    first = merge(1, a="X", b="XYZ")
+    assert merge(2, b="XYZ") == first == bag([("X", "b", 2), ("Y", "b", 1), ("Z", "b", 1)])
+    assert merge(3, b="Z") == merge(0, b="XYZ") == bag([("X", "a", 1), ("Z", "b", 1)])
+
+
 def test_files_on_a_drive_become_the_table_of_workbooks(spark, out):
     path = "2025/10.October/10.4.25/claims/file #1 100%.xlsx"
     Path(out, path).parent.mkdir(parents=True)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from depotbook import Rules
 from depotbook.jobs.categories import category_refresh, missing_category_worklist
-from depotbook.jobs.reports import customer_master_list
+from depotbook.jobs.reports import customer_master_list, net_invoiced_report
 from depotbook.plans.categories import traded_products
 from depotbook.plans.customers import customer_master
-from tests.building import TUESDAY, bag, files_under, tables
+from tests.building import TUESDAY, bag, files_under, saved, tables
 
 
 def test_status_decides_coverage_and_the_list_comes_with_its_checks(spark, out):
@@ -104,3 +104,18 @@ def test_an_empty_worklist_is_written_but_no_table_is_saved(spark, out):
     assert bag(category_refresh(spark, tables(spark), out), "action") == bag(["kept"])
     assert spark.read.parquet(f"{out}/missing_category_worklist").count() == 0
     assert not files_under(f"{out}/sku_categories")
+
+
+def test_an_edit_to_the_input_reaches_the_table_the_worklist_and_the_reports(spark, out):
+    lines, typed = [{"sku": sku} for sku in "ABCD"], [{"sku": "B", "category": "Candy"}]
+    category_refresh(spark, tables(spark, invoice_lines=lines, category_assignments=typed), out)
+    assert bag(spark.read.parquet(f"{out}/missing_category_worklist"), "sku") == bag(["C", "D"])
+
+    table = [{"category": "Crisps"}, {"sku": "C", "category": "Coffee"}]
+    edited = tables(spark, invoice_lines=lines, sku_categories=table)
+    expected = [("A", "Crisps"), ("B", "Candy"), ("C", "Coffee")]
+    ledger = net_invoiced_report(spark, edited, out)
+    assert bag(ledger, "sku", "category") == bag([*expected, ("D", None)])
+    assert bag(missing_category_worklist(spark, edited, out), "sku") == bag(["D"])
+    assert bag(category_refresh(spark, edited, out), "sku", "category") == bag(expected)
+    assert bag(saved(spark, out, "sku_categories"), "sku", "category") == bag(expected)

@@ -121,6 +121,17 @@ def test_a_stopped_close_goes_on_with_the_unfinished_dates(spark, two_days, out)
     assert bag(ledger, "category") == bag(["Candy", "Snacks"])
 
 
+def test_rerunning_one_day_keeps_the_others_in_manifest_and_worklist(spark, out):
+    def close(monday_sku, **dates):
+        lines = [{"sku": monday_sku}, {"sku": "T", "report_date": TUESDAY}]
+        return bag(runs.daily_close_run(spark, tables(spark, invoice_lines=lines), out, **dates))
+
+    manifest = close("M")
+    assert {day for _, day, *_ in close("N", first=MONDAY, last=MONDAY)} == {MONDAY, None}
+    assert bag(saved(spark, out, "manifest").drop("volume")) == manifest
+    assert bag(spark.read.parquet(f"{out}/missing_category_worklist"), "sku") == bag(["N", "T"])
+
+
 def test_month_end_adds_returns_across_extracts_and_closes_only_the_given_months(spark, out):
     returns = [{"report_date": day} for day in (FEBRUARY, MONDAY, march(31))]
     inputs = tables(spark, return_lines=returns, wrong_lines=[{"return_key": "T1_A"}])
@@ -157,6 +168,19 @@ def test_only_days_that_lose_lines_are_restated_even_across_a_stop(spark, out):
     assert files_under(out) == everything
 
 
+def test_a_corrected_or_withdrawn_key_restates_its_day(spark, out):
+    def restate(*keys):
+        lines = [{"amount": 11}, {"invoice_no": "I2", "amount": 501}]
+        listed = [{"invoice_key": key, "logged_date": march(20)} for key in keys]
+        inputs = tables(spark, invoice_lines=lines, wrong_lines=listed)
+        restated = restate_after_corrections(spark, inputs, out).collect()
+        return restated, bag(spark.read.parquet(f"{out}/clean_invoice_lines"), "amount")
+
+    assert restate("I1_A") == ([(MONDAY, 2, 512, 1, 501)], bag([501]))
+    assert restate("I2_A") == ([(MONDAY, 1, 501, 1, 11)], bag([11]))
+    assert restate() == ([], bag([11, 501]))
+
+
 def test_invoice_extracts_merge_in_any_order_and_any_number_of_times(spark, out):
     lines = [
         {"sku": "A"},

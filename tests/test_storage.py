@@ -41,6 +41,18 @@ def test_an_input_from_elsewhere_gets_its_declared_types(spark, tmp_path):
     assert bag(routes) == bag([("123", "R")])
 
 
+def test_codes_stored_as_doubles_become_digits_and_junk_is_reported(spark, tmp_path, caplog):
+    stored = arrow_table("price_entries", [{}] * 4).drop_columns(["sku", "price"])
+    stored = stored.append_column("sku", pa.array([123.0, 12345678.0, 4.5, None]))
+    stored = stored.append_column("price", pa.array(["1.5", "TBA", "TBA", None]))
+    deliver(tmp_path, "price_entries", stored)
+    inputs = Tables(spark, str(tmp_path))
+    expected = [("123", 1.5), ("12345678", None), ("4.5", None), (None, None)]
+    assert bag(inputs["price_entries"], "sku", "price") == bag(expected)
+    assert bag(inputs.bad_cells("price_entries")) == bag([("price", "TBA", 2)])
+    assert "price_entries.price has 2 unreadable values" in caplog.text
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     (stored,) = materialize(rows(("a", 1)).coalesce(1)).inputFiles()
     assert Location(spark, stored).qualified.startswith(shared_folder(spark).qualified)
