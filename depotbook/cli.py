@@ -1,7 +1,7 @@
 """The command line: ``python -m depotbook <query> <data folder> [options]``.
 
-Every public function of the library that takes a session and a data folder is a command, and its
-keyword arguments are the command's options.
+Every public function of the library that makes a DataFrame from a session and a folder is a
+command, and its keyword arguments are the command's options.
 """
 
 from __future__ import annotations
@@ -27,7 +27,17 @@ from depotbook.streaming.runner import Pace
 
 Query = Callable[..., DataFrame]
 
-_PACKAGES = ("jobs", "plans", "intake", "audits", "analytics", "matching", "streaming", "models")
+_PACKAGES = (
+    "jobs",
+    "drive",
+    "plans",
+    "intake",
+    "audits",
+    "analytics",
+    "matching",
+    "streaming",
+    "models",
+)
 
 
 def commands() -> dict[str, Query]:
@@ -80,6 +90,7 @@ _OPTIONS = {
     "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[date]": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
+    "Sequence[str]": {"nargs": "+"},
     "Rules": {"type": read_rules, "metavar": "FILE", "help": "a TOML file of business rules"},
     "Pace": {
         "type": lambda interval: Pace(every=interval),
@@ -93,7 +104,8 @@ def _is_command(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     leading = list(inspect.signature(member).parameters)[:2]
-    return leading in (["spark", "source"], ["spark", "drive_dir"])
+    returned = inspect.signature(member).return_annotation
+    return leading in (["spark", "source"], ["spark", "drive"]) and returned == "DataFrame"
 
 
 def _parser() -> argparse.ArgumentParser:

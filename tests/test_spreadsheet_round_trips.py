@@ -1,42 +1,43 @@
-"""Spreadsheets out and back in, and a whole close from a drive of spreadsheets."""
+"""Spreadsheets out and back in."""
 
-from datetime import date
 from pathlib import Path
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from depotbook import InputError
-from depotbook.intake.drive import DRIVE_FILES, import_drive
-from depotbook.jobs.exports import export_close_workbooks, export_report_workbooks
+from depotbook.cli import main
+from depotbook.intake.folders import consolidate_folder
+from depotbook.intake.kinds import RECEIPTS
+from depotbook.jobs import exports
+from depotbook.jobs.exports import export_report_workbooks
+from depotbook.jobs.runs import daily_close_run
 from depotbook.plans import sales
 from depotbook.plans.layouts import NET_INVOICED
-from depotbook.sinks.xlsx import ACCOUNTING_FORMAT, write_batches
-from depotbook.sources import workbooks
+from depotbook.sinks.lists import cell, export_lists
+from depotbook.sinks.xlsx import ACCOUNTING_FORMAT, arrow_uri, write_batches
 from depotbook.sources.tables import Tables
 from depotbook.storage.files import Location
-from tests.building import MONDAY, TUESDAY, arrow_table, bag, files_under, tables, workbook
+from tests.building import (
+    FEBRUARY,
+    MONDAY,
+    TUESDAY,
+    bag,
+    files_under,
+    lay_out,
+    read_back,
+    tables,
+    workbook,
+)
 from tests.stopping import Stopped
 
 MONDAY_EXPORTS = "2026/03.March/3.9.26/Exports"
 LEDGER = f"{MONDAY_EXPORTS}/Demo Net Invoiced_March 9, 2026"
 
 
-def read_back(spark, folder):
-    """Typed values by file and sheet row."""
-    readers = {"text": str, "number": float, "date": date.fromisoformat, None: lambda _: None}
-    scanned = workbooks.scan_sheets(workbooks.read_files(Location(spark, folder)), no_value=())
-    sheets = {}
-    for row in sorted(scanned.select("path", "row_no", "cells", "cell_types", "error").collect()):
-        assert row.error is None
-        if row.row_no:
-            values = [readers[kind](text) for kind, text in zip(row.cell_types, row.cells)]
-            sheets.setdefault(row.path, {})[row.row_no] = values
-    return sheets
-
-
 def test_the_files_hold_the_report_in_order(spark, rough, out):
     manifest = export_report_workbooks(spark, rough, out).orderBy("report_date").collect()
     sheets, rows = read_back(spark, out), []
@@ -90,71 +91,92 @@ def test_a_task_that_stops_within_a_sheet_leaves_the_earlier_file(tmp_path):
     assert [path.read_bytes() for path in files_under(tmp_path)] == [b"earlier"]
 
 
-@pytest.fixture
-def drive(tmp_path):
-    layouts = {drive_file.kind.name: drive_file for drive_file in DRIVE_FILES}
-
-    def put(path, *rows):
-        layout = layouts[Path(path).name.removesuffix(" (2)")]
-        if layout.kind.columns:
-            names = list(layout.kind.columns)
-            filled = arrow_table(layout.table, rows).to_pylist()
-            cells = [[_as_typed(row[name]) for name in names] for row in filled]
-            banner = [[]] * (layout.kind.header_row - 1)
-            rows = [*banner, list(layout.kind.columns.values()), *cells]
-        file = tmp_path / "shared drive" / f"{path}.xlsx"
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_bytes(workbook(*rows))
-
-    monday, friday = "2026/03.March/3.9.26/COB", "2026/03.March/03.6.26/COB"
-    put(f"{monday}/DMS-Invoice-on", {"amount": 224}, {"invoice_no": "I2"})
-    put(f"{monday}/DMS-Invoice-on (2)", {"amount": 112})
-    put("2026/03.March/3.10.26/COB/DMS-Invoice-on", {"txn_date": TUESDAY})
-    put(f"{monday}/DMS-Customer Returns-on", {"amount": 50, "sku": "KNE1"})
-    put(f"{monday}/DMS-Sales Order-on", {})
-    put(f"{friday}/DMS-Customer-on", {"customer_name": "Former name"})
-    put(f"{monday}/DMS-Customer-on", {})
-    put(f"{monday}/DMS-Route-on", {})
-    put(f"{monday}/DMS-Price-on", {}, {"channel": "VAN(EXTRUCK)"})
-    put("2026/03.March/MONTHLY WRONG C.I. MONITORING", {"invoice_key": "I2_A"})
-    put("References/CATEGORY", {})
-    put("References/WEEK", {"txn_date": MONDAY})
-    put("References/Field Supervisors", {})
-    put("References/FS", ["Supervisors"], ["R1", "A sample"], [], ["R1", "Chief"])
-    put("References/CDAM", ["Groups"], [], [], ["Grocery", "Retail"])
-    return tmp_path / "shared drive"
-
-
-def _as_typed(value):
-    return value if value is None or isinstance(value, (str, date)) else float(value)
-
-
-def test_a_close_from_spreadsheets_to_spreadsheets(spark, drive, tmp_path, out):
-    data = str(tmp_path / "data")
-    counts = dict(import_drive(spark, str(drive), data, last=MONDAY).collect())
-    assert (counts["invoice_lines"], counts["customer_accounts"]) == (3, 1)
-
-    assert export_close_workbooks(spark, data, out).count() == 7
-    sheets = read_back(spark, out)
-    _, first, second, returned, totals = sheets[f"{LEDGER}.xlsx"].values()
-    assert first[7:16] == ["C1", "Corner Shop", "Snacks", "A", "Apple chips", 2, 224, 0, 0]
-    assert (first[20], second[13], returned[13], totals[13]) == ("Lead", 112, -56, 280)
+def test_hadoop_schemes_are_mapped_and_an_unusable_target_is_refused_at_once(spark, monkeypatch):
+    assert arrow_uri("s3a://sales/out put") == "s3://sales/out%20put"
+    assert arrow_uri("hdfs://name:8020/out") == "hdfs://name:8020/out"
+    monkeypatch.setattr(Location, "qualified", "ftp://drive/out")
+    with pytest.raises(InputError, match="spreadsheets cannot be written"):
+        export_report_workbooks(spark, "no such data folder", "out")
 
-    master = sheets[f"{MONDAY_EXPORTS}/Demo CML_March 9, 2026.xlsx"]
-    assert master[3][:4] == [1, 1, 1, 0]
-    assert master[4][:3] == ["BRANCH NAME", "CDAM", "FS"]
-    assert master[5][:3] == ["North", "Retail", "Chief"]
-    assert sheets[f"{MONDAY_EXPORTS}/M3 Pricelist.xlsx"][2] == ["A", "Apple chips", 112, 0, 0]
-    assert sheets[f"{MONDAY_EXPORTS}/NET DMS Sellout.xlsx"][2][-1] == -1
 
+def test_every_day_gets_all_seven_files_with_what_the_close_published(spark, out):
+    def inputs(amount):
+        lines = [{"sku": "B", "amount": amount}, {"report_date": TUESDAY}]
+        typed = [{"sku": "B", "category": "Candy"}]
+        return tables(spark, invoice_lines=lines, category_assignments=typed)
 
-def test_a_day_without_its_extracts_stops_the_import(spark, drive, out):
-    with pytest.raises(InputError, match="has no DMS-Customer Returns-on.xlsx"):
-        import_drive(spark, str(drive), out, first=TUESDAY)
+    files = exports.export_close_workbooks(spark, inputs(5), out)
+    assert bag(files, "report_date") == {MONDAY: 7, TUESDAY: 7}
+    sheets = read_back(spark, out)
+    assert sheets.keys() == {f"{row.folder}/{row.file_name}" for row in files.collect()}
+    assert sheets[f"{LEDGER}.xlsx"][3][9:14] == ["Candy", "B", "Apple chips", 0, 5]
+    assert sheets[f"{MONDAY_EXPORTS}/M0 Pricelist.xlsx"][2] == ["A", "Apple chips", 112, 0, 0]
+
+    daily_close_run(spark, inputs(6), out)
+    exports.export_close_workbooks(spark, inputs(7), out, last=MONDAY)
+    assert read_back(spark, out)[f"{LEDGER}.xlsx"][3][13] == 6
 
 
-def test_an_unreadable_extract_stops_the_import(spark, drive, out):
-    (drive / "2026/03.March/3.10.26/COB/DMS-Invoice-on.xlsx").write_bytes(b"not a workbook")
-    with pytest.raises(InputError, match="3.10.26/COB/DMS-Invoice-on.xlsx .unreadable"):
-        import_drive(spark, str(drive), out)
-    assert [path.name for path in Path(out).iterdir()] == ["import_quarantine"]
+def test_every_month_gets_its_ledger_and_both_price_lists(spark, out):
+    lines = [{"report_date": FEBRUARY, "customer_code": code} for code in (None, "C2", "C1")]
+    inputs = tables(spark, invoice_lines=lines, return_lines=[{}, {"report_date": TUESDAY}])
+    assert exports.export_month_end_workbooks(spark, inputs, out).count() == 6
+    sheets = read_back(spark, out)
+    february, march = (f"2026/{month}/Partial/Exports" for month in ("02.February", "03.March"))
+    _, *rows, totals = sheets[f"{february}/Net_Invoiced.xlsx"].values()
+    assert ([row[7] for row in rows], totals[13]) == (["C1", "C2", None], 300)
+    assert sheets[f"{march}/Net_Invoiced.xlsx"][3][12:16] == [-2, -224, 224, 0]
+    for folder in (february, march):
+        assert sheets[f"{folder}/M0 Pricelist.xlsx"][2] == ["A", "Apple chips", 112, 0, 0]
+        assert list(sheets[f"{folder}/M2 Pricelist.xlsx"]) == [1]
+
+
+def test_a_list_continues_in_further_files_when_too_long_or_too_wide(spark, out):
+    headers = [f"h{index}" for index in range(760)]
+    books = spark.range(1).select(F.lit("wide").alias("book"), F.lit(headers).alias("headers"))
+    indices = (0, 25, 26, 701, 702, 749, 750)
+    cells = F.array(*(cell(index, F.col("id") + index, "number") for index in indices))
+    rows = spark.range(3).withColumns({"book": F.lit("wide"), "cells": cells})
+    export_lists(books, rows, ["id"], Location(spark, out), sheet_rows=3, sheet_columns=750)
+    sheets = [list(sheet.values()) for _, sheet in sorted(read_back(spark, out).items())]
+    found = [
+        (h, v) for top, *data in sheets for row in data for h, v in zip(top, row) if v is not None
+    ]
+    assert [len(sheet) for sheet in sheets] == [3, 3, 2, 2]
+    assert bag(found) == bag([(f"h{index}", index + n) for index in indices for n in range(3)])
+
+
+def test_a_folder_is_consolidated_in_place_and_again_from_the_command_line(spark, out):
+    # The empty file and the one without receipt headers are made up for the test.
+    month, receipt_headers = "2026/03.March", list(RECEIPTS.columns.values())
+    files = {
+        "3.9.26/claims/b.xlsx": workbook(["No", "Amount", "Unused"], ["007", 1.5], [True, MONDAY]),
+        "3.9.26/claims/c.xlsx": workbook(["Amount", None, "A & <B>"], [2, "x", "y"]),
+        "3.9.26/claims/empty.xlsx": b"",
+        "3.9.26/receipts/a.xlsx": workbook(
+            receipt_headers, [8.0, "Pending", "3/9/2026"], ["D", None, "?"]
+        ),
+        "3.9.26/receipts/other.xlsx": workbook(["Amount"], [1]),
+        "3.9.26/price_ref/a.xlsx": workbook(["Case"], [1]),
+    }
+    lay_out(Path(out, month), files)
+    claim_headers = ["A & <B>", "Amount", "No", "Unnamed: 1", "Unused"]
+    assert sorted(map(tuple, consolidate_folder(spark, out, out, sheet_rows=3).collect())) == [
+        (month, "claims", "COMBINED.xlsx", 3, 1, claim_headers, 3, 7),
+        (month, "receipts", "GRN_COMBINED.xlsx", 2, 1, sorted(receipt_headers), 2, 4),
+    ]
+    assert spark.read.parquet(f"{out}/rejected_files").count() == 2
+
+    assert main(["consolidate_folder", out, "--out-dir", out]) == 0
+    claims = read_back(spark, f"{out}/{month}/claims combined")
+    assert list(claims["COMBINED.xlsx"].values()) == [
+        ["No", "Amount", "Unused", "Unnamed: 1", "A & <B>"],
+        ["007", 1.5],
+        [True, MONDAY],
+        [None, 2, None, "x", "y"],
+    ]
+    assert list(claims["COMBINED_000001.xlsx"]) == [1]
+    receipts = read_back(spark, f"{out}/{month}/receipts combined")["GRN_COMBINED.xlsx"]
+    assert list(receipts.values()) == [receipt_headers, ["8", "Pending", MONDAY], ["D"]]
+    chosen = consolidate_folder(spark, out, files=[f"{month}/3.9.26/claims/c.xlsx"])
+    assert bag(chosen, "files", "row_count") == bag([(1, 1)])
