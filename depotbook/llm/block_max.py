@@ -107,7 +107,7 @@ class BlockMaxIndex:
 
 @dataclass(frozen=True)
 class Neighbours:
-    """A row per query, nearest first. Where too few vectors share a term with it, -1 and 0 fill up."""
+    """A row per query, nearest first. If too few vectors share a term, -1 and 0 fill it up."""
 
     vectors: np.ndarray
     similarities: np.ndarray

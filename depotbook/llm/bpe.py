@@ -69,14 +69,14 @@ class ByteBpe:
 
     @cached_property
     def _tokens(self) -> np.ndarray:
-        tokens = np.full(max(self.ranks.values()) + 2, "�".encode(), object)
+        tokens = np.full(max(self.ranks.values()) + 2, "\ufffd".encode(), object)
         for token, rank in self.ranks.items():
             tokens[rank] = token
         return tokens
 
 
 class _PieceIds(dict):
-    """The ids of each piece, from the transducer. Short pieces are remembered while there is room."""
+    """The ids of each piece, from the transducer. Short ones are remembered while there is room."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         super().__init__()

@@ -109,7 +109,7 @@ def _discounted(discounts: tuple[float, ...]) -> Column:
 
 
 def _as_contexts(ngrams: DataFrame, longer: DataFrame | None) -> DataFrame:
-    """Add the adjusted ``total`` of all that follows each n-gram, and the share left to back off."""
+    """Add the adjusted ``total`` of all that follows each n-gram, and its ``backoff`` share."""
     if longer is None:
         return ngrams.withColumns({"total": F.col("count"), "backoff": F.lit(1.0)})
     followers = longer.groupBy(F.col("context").alias("key")).agg(

@@ -31,7 +31,7 @@ _PROBES = 3
 
 
 def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Learn from the ``text`` and ``lang`` of ``training``, and predict for every row of ``docs``."""
+    """Learn from the ``text`` and ``lang`` of ``training``, and predict for all of ``docs``."""
     return LanguageFilters.fit(training).predict(docs)
 
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from depotbook.llm.arrays import lists
 from depotbook.llm.corpus import binary_labels, texts

@@ -140,7 +140,8 @@ class Suffixes:
         """The suffixes of a run, with its front coding undone."""
         heads, columns = run.heads, np.arange(window)
         inside = columns < heads["after"][:, None]
-        new, after = inside & (columns >= heads["shared"][:, None]), np.zeros(inside.shape, np.uint8)
+        new = inside & (columns >= heads["shared"][:, None])
+        after = np.zeros(inside.shape, np.uint8)
         after[new] = run.tails
         last_written = np.maximum.accumulate(new * np.arange(len(heads), dtype=np.int32)[:, None])
         ends = offsets_of(heads["before"])[1:]
@@ -179,7 +180,7 @@ class Suffixes:
         return hashes.view(np.int64)
 
     def sorted_distinct(self) -> tuple[Suffixes, np.ndarray]:
-        """In sorted order the earliest of each set of equal suffixes, and the heads of the later."""
+        """The earliest of each set of equal suffixes, sorted, and the heads of the later ones."""
         ranks = position_ranks(self.heads)
         keys = sortable(self.after, self.heads["after"], self.before, self.heads["before"])
         order = np.lexsort((ranks, keys))

@@ -24,7 +24,9 @@ from tests.llm.writing import ODD_TEXTS, by_id, documents
 
 def test_the_index_remembers_across_batches_sessions_and_retries(spark, out):
     columns = ("doc_id", "keep_id", "group_size", "kept")
-    first = DigestIndex(spark, out, buckets=4).add(documents(spark, {5: "a  b", 7: "a\nb", 9: "A b"}))
+    first = DigestIndex(spark, out, buckets=4).add(
+        documents(spark, {5: "a  b", 7: "a\nb", 9: "A b"})
+    )
     assert bag(first, *columns) == bag([(5, 5, 2, True), (7, 5, 2, False), (9, 9, 1, True)])
 
     later = spark.newSession()
@@ -37,14 +39,15 @@ def test_the_index_remembers_across_batches_sessions_and_retries(spark, out):
 
 
 def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, out):
-    index, docs = DigestIndex(spark, out, buckets=4), documents(spark, {n: str(n) for n in range(99)})
-    index.add(docs)
+    index = DigestIndex(spark, out, buckets=4)
+    index.add(documents(spark, {n: str(n) for n in range(99)}))
     files = [pq.read_table(path)["digest"].to_pylist() for path in Path(out).rglob("*.parquet")]
     assert len(files) == 4 and all(digests == sorted(digests) for digests in files)
 
     with index.registered() as name:
         digests = spark.range(9).select(text_digest(F.hex("id")).alias("digest"))
-        plan = index.merge_join(digests, name, "anti")._jdf.queryExecution().executedPlan().toString()
+        unseen = index.merge_join(digests, name, "anti")
+        plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
 
@@ -76,7 +79,9 @@ def test_every_fingerprint_within_three_bits_meets_under_a_key(centre):
 
 @pytest.mark.parametrize("size", [1, 3])
 def test_fingerprints_of_odd_texts(spark, size):
-    found = by_id(fingerprint_documents(documents(spark, enumerate(ODD_TEXTS)), size), "fingerprint")
+    found = by_id(
+        fingerprint_documents(documents(spark, enumerate(ODD_TEXTS)), size), "fingerprint"
+    )
     expected = [plainly.fingerprint(text, size) for text in ODD_TEXTS]
     assert [found[n] % 2**64 for n in range(len(ODD_TEXTS))] == expected
 

@@ -9,7 +9,12 @@ from depotbook.llm import ngrams, tasks
 from depotbook.llm.corpus import identified
 from depotbook.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel
 from depotbook.llm.lm_scoring import score_documents
-from depotbook.llm.quality_rules import SURFACE_COUNTS, apply_quality_rules, surface_counts, text_gains
+from depotbook.llm.quality_rules import (
+    SURFACE_COUNTS,
+    apply_quality_rules,
+    surface_counts,
+    text_gains,
+)
 from depotbook.llm.queries import language_model_scores, quality_verdicts
 from tests.building import bag
 from tests.llm import plainly

@@ -35,7 +35,7 @@ def test_merging_front_coded_runs_sorts_and_gives_common_prefixes(count):
 
 
 def patchwork(size):
-    """Texts that quote each other at lengths around ``size``, with periodic and random stretches."""
+    """Texts that quote each other at lengths around ``size``, some periodic and some random."""
     chance, motto = random.Random(size), prose(0)[: size + 30]
     texts = [*ODD_TEXTS, prose(1, 16_000), "a" * 3 * size, "ab" * size, "\0" * (size + 1)]
     for number in range(400):
@@ -60,7 +60,9 @@ def test_spans_are_exact_however_the_suffixes_travel(
 ):
     monkeypatch.setattr(tasks, "FAN_OUT", fan_out)
     texts = patchwork(size)
-    found = find_repeated_spans(documents(spark, texts), min_bytes=size, crowded_above=crowded_above)
+    found = find_repeated_spans(
+        documents(spark, texts), min_bytes=size, crowded_above=crowded_above
+    )
     rows, expected = found.collect(), plainly.repeated_spans(texts, size)
     assert {row.doc_id: list(map(tuple, row.spans)) for row in rows} == expected
     assert all(row.kept == plainly.without(texts[row.doc_id], row.spans) for row in rows)
@@ -76,6 +78,7 @@ def test_cutting_leaves_whole_characters(spark):
 def test_the_sample_loses_just_its_repeated_bytes(spark, sample, labelled):
     expected = []
     for doc_id, spans in plainly.repeated_spans(labelled.text.to_dict(), 100).items():
-        size, rest = len(labelled.text[doc_id].encode()), plainly.without(labelled.text[doc_id], spans)
+        text = labelled.text[doc_id]
+        size, rest = len(text.encode()), plainly.without(text, spans)
         expected.append((doc_id, size, size - len(rest), len(spans), sha256(rest).hexdigest()))
     assert bag(repeated_passages(spark, sample)) == bag(expected)

@@ -25,7 +25,7 @@ from tests.llm.writing import ODD_TEXTS, by_id, documents, prose
 AWKWARD = [
     *(text or "" for text in ODD_TEXTS),
     *(sign * 700 for sign in "a= \n0é"),
-    *("".join(random.Random(n).choices("ab 's\n\t1.é\xa0 漢\x1c\x85", k=60)) for n in range(300)),
+    *("".join(random.Random(n).choices("ab 's\n\t1.é\xa0\u2003漢\x1c\x85", k=60)) for n in range(300)),
 ]
 
 
@@ -74,16 +74,19 @@ def test_tokens_are_emitted_after_a_bounded_lookahead(vocabulary):
 
 
 @settings(database=None, derandomize=True, max_examples=500, deadline=None)
-@given(some.lists(some.lists(some.sampled_from(b"a\x80\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"))))
+@given(
+    some.lists(some.lists(some.sampled_from(b"a\x80\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff")))
+)
 def test_a_stream_of_any_bytes_decodes_as_the_whole_would(chunks):
     stream, chunks = Utf8Stream(), list(map(bytes, chunks))
-    assert "".join(map(stream.feed, chunks)) + stream.close() == b"".join(chunks).decode(errors="replace")
+    streamed = "".join(map(stream.feed, chunks)) + stream.close()
+    assert streamed == b"".join(chunks).decode(errors="replace")
 
 
 def test_a_character_comes_with_its_last_token(vocabulary):
     ids = unpacked(vocabulary.encode("📦"))
     *waiting, last, unknown, rest = vocabulary.decode_stream([[one] for one in (*ids, 99_999)])
-    assert waiting and not any(waiting) and (last, unknown, rest) == ("📦", "�", "")
+    assert waiting and not any(waiting) and (last, unknown, rest) == ("📦", "\ufffd", "")
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
@@ -94,7 +97,11 @@ def test_blocks_get_the_ids_of_the_tokenizers_library(name):
 
 @pytest.mark.parametrize(
     ("totals", "weights", "round_tokens"),
-    [([640, 256, 128], [5, 2, 1], 21), ([90, 700, 300, 1], [16, 8, 8, 32], 13), ([900, 9], [63, 1], 8)],
+    [
+        ([640, 256, 128], [5, 2, 1], 21),
+        ([90, 700, 300, 1], [16, 8, 8, 32], 13),
+        ([900, 9], [63, 1], 8),
+    ],
 )
 def test_any_stretch_of_the_schedule_is_that_of_one_loop(totals, weights, round_tokens):
     schedule = DeficitRoundRobin(np.array(totals), np.array(weights, float), round_tokens)
@@ -103,13 +110,16 @@ def test_any_stretch_of_the_schedule_is_that_of_one_loop(totals, weights, round_
         positions = []
         for before in range(0, total, 37):
             turns = schedule.turns(*np.array([[queue], [before], [min(37, total - before)]]))
-            positions += [at + n for at, size in zip(turns.position, turns.length) for n in range(size)]
+            positions += [
+                at + n for at, size in zip(turns.position, turns.length) for n in range(size)
+            ]
         assert positions == [at for at, sender in enumerate(expected) if sender == queue]
 
 
 def test_the_sample_is_packed_without_gaps_and_evenly_mixed(spark, sample, labelled):
     pieces = packed_pieces(spark, sample).toPandas().sort_values(["sequence_id", "offset"])
-    assert (1024 * pieces.sequence_id + pieces.offset + pieces.length == pieces.length.cumsum()).all()
+    ends = 1024 * pieces.sequence_id + pieces.offset + pieces.length
+    assert (ends == pieces.length.cumsum()).all()
     assert (pieces.offset + pieces.length).max() == 1024 and pieces.length.min() > 0
     mixtures = pieces.pivot_table("length", "sequence_id", "source", "sum").iloc[:-1]
     assert (mixtures - mixtures.mean()).abs().max(axis=None) < len(mixtures.columns)
@@ -130,7 +140,8 @@ def test_named_shares_hold_until_a_source_runs_dry(spark, tokenizer, many_tasks)
     pieces = packed.toPandas().fillna({"source": "none"})
     mixtures = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
     lasting = mixtures.books.sum() // 50
-    assert mixtures.books[:lasting].between(48, 52).all() and mixtures.none[:lasting].between(8, 12).all()
+    assert mixtures.books[:lasting].between(48, 52).all()
+    assert mixtures.none[:lasting].between(8, 12).all()
     assert mixtures.none[lasting + 1 : lasting + 9].between(18, 22).all()
     assert (mixtures.sum(axis=1)[:-1] == 100).all()
     assert bag(pack_documents(docs.repartition(7), tokenizer, **options)) == bag(packed)

@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     "nul \x00 and \x1c\x1f separators\x85",
-    "no\xa0break em 　 wide",
-    "İstanbul STRAẞE ΣΟΦΟΣ é",
-    "漢字かな交じり文 📦📦 👩‍👩‍👧",
+    "no\xa0break\u2003em \u3000 wide",
+    "İstanbul STRAẞE ΣΟΦΟΣ e\u0301",
+    "漢字かな交じり文 📦📦 👩\u200d👩\u200d👧",
     "it's  they'll 1234567 <|endoftext|>\n\n  x ",
     "a b c a b c a b\na b c a b c a b\n \n \n#*$%&|<>",
 ]
@@ -30,7 +30,9 @@ ODD_TEXTS = [
 def prose(seed: int, words: int = 120, syllables: str = "ka lo mi ne su ta ri vo") -> str:
     """Sentences of invented words, of which the short ones are the most frequent."""
     chance, parts = random.Random(seed), syllables.split()
-    chosen = ["".join(chance.choices(parts, k=chance.choice([1, 1, 2, 2, 3]))) for _ in range(words)]
+    chosen = [
+        "".join(chance.choices(parts, k=chance.choice([1, 1, 2, 2, 3]))) for _ in range(words)
+    ]
     sentences = (" ".join(chosen[at : at + 11]).capitalize() + "." for at in range(0, words, 11))
     return " ".join(sentences)
 
