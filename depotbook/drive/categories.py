@@ -36,7 +36,7 @@ def category_workbook_loop(
     This is ``category_refresh`` over all days that can be imported. ``References`` in ``out_dir``
     gets the new ``CATEGORY`` workbook with all its columns and new codes at the end, a ``Worklist``
     of the codes that are still open, and the categories to pick from. The result has each saved
-    row, with its values under other headers in ``further``. If a reference sheet has a fault,
+    row, with its values under other headers in ``further``. If a hand-kept sheet has a fault,
     nothing is saved and the result is empty.
     """
     out = workbook_folder(spark, out_dir)

@@ -102,7 +102,7 @@ def drive_month_end_run(
     """Close months from a drive's month-end extracts, deliver them, and return their ledger.
 
     This is ``month_end_run`` over each month's own invoices, returns, customers and prices, with
-    the reference sheets as they stand. The ledger and both price lists go to the month's
+    the hand-kept sheets as they stand. The ledger and both price lists go to the month's
     ``Partial/Exports``. A month that a fault stops gets nothing, and is listed with its faults in
     the saved table ``stopped_months``. ``months`` holds any day of each; by default all are closed.
     """

@@ -37,12 +37,13 @@ def replace_periods(
 
     # Spark replaces only the folders that it has rows for; a period may have none any more.
     emptied = [name for name, files in earlier_files.items() if (folder / name).names() == files]
-    if periods and not _existing(folder, period, periods):
+    names = _existing(folder, period, periods)
+    if periods and not names:
         # A reader needs one file to learn the columns from.
-        emptied.append(f"{period}={min(periods)}")
+        names = emptied = [f"{period}={min(periods)}"]
     for name in emptied:
         publish(rows.drop(period).limit(0), folder / name)
-    return _read_periods(folder, rows.schema, period, periods).select(rows.columns)
+    return _read_periods(folder, rows.schema, names).select(rows.columns)
 
 
 def in_file_order(scanned: DataFrame) -> DataFrame:
@@ -51,10 +52,8 @@ def in_file_order(scanned: DataFrame) -> DataFrame:
     return scanned.withColumns(dict(zip(FILE_ORDER, places)))
 
 
-def _read_periods(
-    folder: Location, schema: StructType, period: str, periods: Collection[date]
-) -> DataFrame:
-    paths = [f"{folder.path}/{name}" for name in _existing(folder, period, periods)]
+def _read_periods(folder: Location, schema: StructType, names: list[str]) -> DataFrame:
+    paths = [f"{folder.path}/{name}" for name in names]
     if not paths:
         return no_rows(folder.spark, schema).withColumns(dict.fromkeys(FILE_ORDER, F.lit(0)))
     rows = folder.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
@@ -112,7 +111,7 @@ class DatedReport:
         period = self.layout.period
         example = next(name for name in self._folder.names() if name.startswith(f"{period}="))
         schema = self._spark.read.parquet((self._folder / example).path).schema.add(period, "date")
-        return _read_periods(self._folder, schema, period, periods)
+        return _read_periods(self._folder, schema, _existing(self._folder, period, periods))
 
     def _all_totals(self) -> DataFrame:
         schema = StructType().add(self.layout.period, "date").add("row_count", "long")
