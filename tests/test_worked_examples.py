@@ -7,17 +7,36 @@ from depotbook.analytics.customers import (
     customer_abc_classes,
     customer_cohort_retention,
 )
-from depotbook.analytics.fulfilment import order_fill_rate
-from depotbook.analytics.products import price_compliance
-from depotbook.analytics.reps import month_to_date_sales
-from depotbook.analytics.routes import route_adherence
+from depotbook.analytics.fulfilment import order_fill_rate, returns_to_last_invoice
+from depotbook.analytics.products import (
+    price_compliance,
+    product_return_rates,
+    sellout_case_equivalents,
+)
+from depotbook.analytics.reps import month_to_date_sales, rep_scorecard
+from depotbook.analytics.routes import missed_route_calls, route_adherence
+from depotbook.analytics.sales import (
+    category_channel_cube,
+    top_products_per_branch,
+    weekly_sales_rollup,
+)
+from depotbook.audits.extracts import column_width_profile, daily_extract_checks
+from depotbook.audits.lookups import repeated_lookup_keys, unmatched_codes
 from depotbook.audits.reports import (
     dropped_returns_audit,
     ledger_reconciliation,
     report_control_totals,
 )
+from depotbook.audits.wrong_lines import (
+    invoice_reissue_chains,
+    wrong_line_counts,
+    wrong_line_impact,
+)
+from depotbook.matching.products import product_code_families
 from depotbook.plans import sales
-from tests.building import FEBRUARY, MARCH, MONDAY, TUESDAY, bag, march, tables
+from depotbook.plans.categories import category_vocabulary, recategorised_products
+from depotbook.plans.prices import case_price_lookup
+from tests.building import FEBRUARY, MARCH, MONDAY, TUESDAY, WEDNESDAY, bag, march, tables
 
 
 def test_an_order_is_served_in_full_from_99_through_101_percent(spark):
@@ -165,3 +184,169 @@ def test_a_cohort_is_followed_through_a_month_without_buyers(spark):
     assert bag(customer_cohort_retention(spark, tables(spark, invoice_lines=lines))) == bag(
         [(january, 0, 2, 2, 1), (january, 1, 2, 0, 0), (january, 2, 2, 1, 0.5)]
     )
+
+
+def test_reps_with_equal_sales_share_a_rank(spark):
+    lines = [{}, {}, {"sku": "B"}, {"invoice_no": "I2", "customer_code": None}]
+    lines += [{"employee_id": "R2", "amount": 400}, {"employee_id": "R3", "invoice_no": None}]
+    assert bag(rep_scorecard(spark, tables(spark, invoice_lines=lines))) == bag(
+        [
+            (MARCH, "R1", 400, 2, 1, 1.5, 100, 1),
+            (MARCH, "R2", 400, 1, 1, 1, 400, 1),
+            (MARCH, "R3", 100, 0, 1, None, 100, 3),
+        ]
+    )
+
+
+def test_the_top_ten_fold_retired_codes_and_share_the_whole_branch(spark):
+    lines = [{"sku": sku} for sku in [*"ABCDEFGHIJKLMNOPQRS", "S_old"]]
+    lines.append({"customer_code": None, "amount": 0})
+    top = top_products_per_branch(spark, tables(spark, invoice_lines=lines)).drop("month")
+    others = [("North", place, sku, 100, 0.05) for place, sku in enumerate("ABCDEFGHI", start=2)]
+    assert bag(top) == bag([("North", 1, "S", 200, 0.1), *others, (None, 1, "A", 0, None)])
+
+
+def test_subtotals_are_told_apart_from_unknown_values(spark):
+    inputs = tables(spark, invoice_lines=[{"amount": 224}], return_lines=[{"customer_code": "X"}])
+    rollup = bag(weekly_sales_rollup(spark, inputs), "level", "branch", "lines", "volume")
+    details = [(level, *own) for level in (3, 4, 5) for own in [("North", 1, 2), (None, 1, -1)]]
+    assert rollup == bag([(level, None, 2, 1) for level in (0, 1, 2)] + details)
+    cube = category_channel_cube(spark, inputs)
+    assert bag(cube, "channel", "all_channels", "net_value", "buying_customers") == {
+        (None, True, 112, 1): 4,
+        (None, False, 112, 1): 4,
+    }
+
+
+def test_pieces_become_cases_by_their_prices(spark):
+    inputs = tables(
+        spark,
+        invoice_lines=[{"quantity": 2}, {"uom": "Piece", "quantity": 6}, {"uom": "Bundle"}],
+        return_lines=[{"uom": "Piece", "quantity": -1}, {"return_type": "CUSTOMER_RETURN"}],
+        price_entries=[{}, {"uom": "Piece", "price": 25}, {"uom": "Piece", "price": 30}],
+    )
+    assert bag(sellout_case_equivalents(spark, inputs)) == bag([(MARCH, "A", 3.25, 1)])
+
+
+def test_return_rates_look_back_three_calendar_months(spark):
+    sold = [{"txn_date": date(2025, 12, 31)}, {"txn_date": date(2026, 1, 1), "amount": 448}]
+    inputs = tables(spark, invoice_lines=sold, return_lines=[{"sku": "A_old"}])
+    latest = product_return_rates(spark, inputs).orderBy("month").collect()[-1]
+    assert latest == (MARCH, "A", 0, 112, 0, None, 0.25)
+
+
+def test_a_return_goes_back_to_the_last_sale_on_or_before_its_day(spark):
+    sold = [{}, {"sku": "A_old"}, {"item_type": "ITM_SALES_TAX"}, {"txn_date": WEDNESDAY}]
+    returned = [{"txn_date": day} for day in (FEBRUARY, TUESDAY, WEDNESDAY)]
+    inputs = tables(spark, invoice_lines=sold, return_lines=returned)
+    traced = bag(returns_to_last_invoice(spark, inputs), "row_id", "invoice_row_id", "days_since")
+    assert traced == bag([(1, None, None), (2, 2, 1), (3, 4, 0)])
+
+
+def test_runs_of_missed_calls(spark):
+    inputs = tables(
+        spark,
+        customer_routes=[{}, {}, {"route_code": "R1_TUE_WK3"}, {"route_code": "R1_WED_WK2"}],
+        week_calendar=[{"txn_date": march(day)} for day in range(1, 32)],
+        invoice_lines=[{"txn_date": march(day)} for day in (17, 18)],
+    )
+    assert bag(missed_route_calls(spark, inputs)) == bag([("C1", 8, 1, 5, 2)])
+
+
+def test_what_the_keys_of_a_list_count_and_remove(spark):
+    keys = [{"invoice_key": key} for key in ("I1_A", "I1_A", "I2_A", "i1_A")]
+    inputs = tables(
+        spark,
+        invoice_lines=[{}, {"amount": None}, {"invoice_no": "I2", "report_date": FEBRUARY}],
+        return_lines=[{"amount": 7}],
+        wrong_lines=[*keys, {"return_key": "T1_A", "logged_date": MONDAY}],
+    )
+    assert bag(wrong_line_counts(spark, inputs)) == bag([(MARCH, 5, 1, 4, 1, 3, 1)])
+    assert bag(wrong_line_impact(spark, inputs).drop("report_month")) == bag(
+        [
+            ("invoice", "I1_A", 2, 2, 100, 0, "applied"),
+            ("invoice", "I2_A", 1, 0, 0, 1, "other_month"),
+            ("invoice", "i1_A", 1, 0, 0, 0, "unmatched"),
+            ("return", "T1_A", 1, 1, 7, 0, "applied"),
+        ]
+    )
+
+
+def test_reissues_are_followed_to_their_end_or_into_a_loop(spark):
+    steps = ["AB", "AC", "CD", "DD", "WX", "XY", "YX"]
+    listed = [{"document_no": wrong, "replacement_no": new} for wrong, new in steps]
+    ended = [("A", "D", 2, False), ("C", "D", 1, False), ("D", "D", 0, False)]
+    looping = [(number, None, None, True) for number in "WXY"]
+    chains = invoice_reissue_chains(spark, tables(spark, wrong_lines=listed))
+    assert bag(chains) == bag(ended + looping)
+
+
+def test_repeated_and_lacking_keys_of_the_lookups(spark):
+    inputs = tables(
+        spark,
+        customer_accounts=[{"customer_code": None}] * 2,
+        price_entries=[
+            {},
+            {},
+            {"sku_name": "Other"},
+            {"sku_name": "Van", "channel": "VAN(EXTRUCK)"},
+        ],
+        order_lines=[{"sku": "A_old", "report_date": TUESDAY}, {"sku": None, "amount": None}],
+    )
+    repeated = [("customer_accounts", None, 2, 1), ("case_prices", "A", 2, 2)]
+    assert bag(repeated_lookup_keys(spark, inputs)) == bag(repeated)
+    assert bag(unmatched_codes(spark, inputs).drop("source")) == bag(
+        [("customer_accounts", "C1", 2, 100, MONDAY), ("sku_categories", "A_old", 1, 100, TUESDAY)]
+    )
+
+
+def test_a_line_is_late_after_seven_days_and_a_day_without_extracts_shows(spark):
+    inputs = tables(
+        spark,
+        invoice_lines=[{"txn_date": march(2)}],
+        return_lines=[{"report_date": WEDNESDAY, "txn_date": march(3), "facility": "Virtual"}],
+    )
+    assert bag(daily_extract_checks(spark, inputs).drop("folder", "label")) == bag(
+        [
+            (MONDAY, 1, 0, 0, False, False, False, False),
+            (TUESDAY, 0, 0, 0, False, False, False, False),
+            (WEDNESDAY, 0, 1, 0, True, False, True, False),
+        ]
+    )
+
+
+def test_widths_skip_zeros_and_trailing_fractions(spark):
+    lines = [{"amount": 1200, "quantity": 0}, {"amount": -0.25, "quantity": 0, "sku": " 7 "}]
+    profile = column_width_profile(spark, tables(spark, invoice_lines=lines))
+    found = {row[1]: row[2:] for row in profile.where("table_name = 'invoice_lines'").collect()}
+    assert (found["amount"], found["quantity"], found["sku"]) == ((2, 7), (0, 2), (2, 5))
+
+
+def test_the_last_name_gives_the_case_price_even_without_one(spark):
+    prices = [{}, {"sku_name": "Zest", "uom": "Piece"}, {"sku": "B"}, {"sku": "B", "price": 50}]
+    lines = [{"sku": sku} for sku in ("A", "B", "B_old")]
+    found = case_price_lookup(spark, tables(spark, invoice_lines=lines, price_entries=prices))
+    assert bag(found) == bag([("A", 2, 0), ("B", 1, 168), ("B_old", 0, 0)])
+
+
+def test_typed_categories_are_trimmed_and_fill_only_gaps(spark):
+    inputs = tables(
+        spark,
+        invoice_lines=[{}, {"sku": "B"}],
+        sku_categories=[{}, {}, {"category": "Snacks "}],
+        category_assignments=[
+            {"sku": "A", "category": " Snacks"},
+            {"sku": "B", "category": "Tea\t"},
+        ],
+    )
+    vocabulary = [("Snacks", 1, False, 2), ("Snacks ", 2, False, 1), ("Tea", 3, True, 0)]
+    assert bag(category_vocabulary(spark, inputs)) == bag(vocabulary)
+    products = recategorised_products(spark, inputs).drop("sku_name", "source")
+    assert bag(products) == bag([("A", "Snacks", "Snacks"), ("B", None, "Tea")])
+
+
+def test_a_family_unites_retired_and_repacked_codes(spark):
+    lines = [{"sku": "B_old", "item_code": None}, {"sku": "B"}, {"sku": None, "item_code": "Z"}]
+    families = product_code_families(spark, tables(spark, invoice_lines=lines))
+    united = [(code, "A", 3, 200) for code in ("A", "B", "B_old")]
+    assert bag(families) == bag([*united, ("Z", "Z", 1, 0)])
