@@ -50,14 +50,17 @@ OF_NOTHING = {
 }
 
 
-def with_clashing_columns(docs):
-    return docs.withColumns({name: F.lit("theirs") for name in [*CLASHING, "odd.name"]})
+@pytest.fixture(scope="module")
+def inputs(spark):
+    """All the odd rows, no row, and one row of nulls, each with the clashing columns."""
+    theirs = {name: F.lit("theirs") for name in [*CLASHING, "odd.name"]}
+    return [documents(spark, rows).withColumns(theirs) for rows in (ROWS, [], [(None,) * 4])]
 
 
 class TestOperators:
     @pytest.fixture(scope="class")
     @staticmethod
-    def results(spark, vocabulary, tokenizer, ahead):
+    def results(spark, inputs, vocabulary, tokenizer, ahead):
         marks = labels(spark, [(REPEATED, 1), (REPEATED, 0), (3, 0), (4, None), (None, 1), (99, 1)])
         operators = {
             "quality": lambda docs: classify_quality(docs, marks),
@@ -73,13 +76,13 @@ class TestOperators:
             "spans": find_repeated_spans,
             "model": lambda docs: score_documents(docs, docs),
         }
-        inputs = [with_clashing_columns(documents(spark, rows)) for rows in (ROWS, [])]
         return ahead(lambda name: [operators[name](docs).toArrow() for docs in inputs])
 
     @pytest.mark.parametrize("name", OF_NOTHING)
     def test_every_row_gets_its_defined_result(self, results, name):
-        full, empty = results[name].result()
+        full, empty, nulls = results[name].result()
         assert (empty.num_rows, empty.schema.names) == (0, full.schema.names)
+        assert nulls["doc_id"].to_pylist() == [None]
         rows = full.to_pylist()
         assert Counter(row["doc_id"] for row in rows) == Counter(row[0] for row in ROWS)
         assert not any("theirs" in row.values() for row in rows)
@@ -102,15 +105,15 @@ class TestStages:
 
     @pytest.fixture(scope="class")
     @staticmethod
-    def results(spark, ahead):
-        inputs = [with_clashing_columns(documents(spark, rows)) for rows in (ROWS, [])]
+    def results(spark, inputs, ahead):
         return ahead(lambda name: [STAGES[name](spark, docs, "").toArrow() for docs in inputs])
 
     @pytest.mark.parametrize("name", STAGES)
     def test_a_stage_drops_just_its_rows_and_keeps_all_columns(self, results, name):
-        full, empty = results[name].result()
+        full, empty, nulls = results[name].result()
         columns = ["doc_id", "text", "lang", "source", *CLASHING, "odd.name"]
         assert (empty.num_rows, empty.schema.names, full.schema.names) == (0, columns, columns)
         assert all(set(full[column].to_pylist()) == {"theirs"} for column in CLASHING)
+        assert nulls["text"].to_pylist() == [None] * (name != "quality_rules")
         kept = Counter(full["doc_id"].to_pylist())
         assert kept + Counter(self.DROPPED[name]) == Counter(row[0] for row in ROWS)

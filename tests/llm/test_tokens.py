@@ -22,10 +22,11 @@ from tests.building import bag
 from tests.llm import plainly
 from tests.llm.writing import ODD_TEXTS, by_id, documents, prose
 
+SIGNS = "ab 's\n\t1.é\xa0\u2003漢\x1c\x85"
 AWKWARD = [
     *(text or "" for text in ODD_TEXTS),
     *(sign * 700 for sign in "a= \n0é"),
-    *("".join(random.Random(n).choices("ab 's\n\t1.é\xa0\u2003漢\x1c\x85", k=60)) for n in range(300)),
+    *("".join(random.Random(n).choices(SIGNS, k=60)) for n in range(300)),
 ]
 
 
