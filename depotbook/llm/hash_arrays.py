@@ -1,24 +1,24 @@
 """Looking up hashed keys from texts in a table of any size.
 
 The most used entries, up to a fixed number, are broadcast as sorted arrays. The others stay a
-DataFrame and are fetched by a join, which has no hot key because those are all in the broadcast
-part. A Bloom filter of bounded size spares that join most keys that the table lacks. The split
-changes the cost of a lookup, never its result.
+DataFrame, and what they add to a text's sums comes from a join. That has no hot key, because those
+are all in the broadcast part, and a Bloom filter of bounded size spares it most keys that the table
+lacks. The split changes the cost of a lookup, never its result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotbook.llm.arrays import lists, offsets_of, opens_run
-from depotbook.llm.corpus import IDENTITY
+from depotbook.functions.money import or_zero
+from depotbook.llm.arrays import lists, offsets_of
 from depotbook.llm.tasks import Columns, map_texts
 from depotbook.storage.scratch import materialize_and_release, materialized
 
@@ -26,21 +26,16 @@ _MAX_FILTER_WORDS = 1 << 21
 # Where in a key the three six-bit numbers lie that pick its bits in a word of the filter.
 _FILTER_SHIFTS = (24, 30, 36)
 
-# For a block of texts: the keys to look up, and the text that each belongs to.
-KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-# For keys: whether each was found, and its entry, which is all zeros if not.
-Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
 class SortedHashArrays:
-    """Sorted 64-bit keys beside their values. Hashes are uniform, so a directory of their leading
-    bits leads to within a step or two of any key.
+    """Sorted 64-bit keys beside their values.
+
+    Hashes are uniform, so a directory of their leading bits leads to within a step or two of a key.
     """
 
     def __init__(self, entries: pa.Table):
         keys = entries["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        order = order[opens_run(keys[order])]
         self._keys = np.append(keys[order], np.iinfo(np.uint64).max)
         self._shift = 64 - max(len(order).bit_length(), 1)
         leading = (self._keys[:-1] >> self._shift).view(np.int64)
@@ -53,6 +48,7 @@ class SortedHashArrays:
             self._values[name][:-1] = values[name].to_numpy()[order]
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is there, and its values, which are all zero if not."""
         place = self._directory.take((keys >> self._shift).view(np.int64))
         seen = self._keys.take(place)
         behind = np.flatnonzero(seen < keys)
@@ -65,25 +61,33 @@ class SortedHashArrays:
 
 
 @dataclass(frozen=True)
-class _HotPart:
+class HotPart:
+    """What every task has of a ``SplitTable``."""
+
     arrays: SortedHashArrays
     cold_filter: np.ndarray
 
-    def split(self, keys: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, pa.Array]:
-        """The hot entries of the keys, and per text the keys that may be among the cold ones."""
-        found, entries = self.arrays.get(keys)
-        keys, owner = keys[~found].view(np.int64), owner[~found]
-        word = self.cold_filter.take(keys & (len(self.cold_filter) - 1))
-        bits = np.bitwise_and.reduce([word >> (keys >> shift & 63) for shift in _FILTER_SHIFTS])
-        asked = np.flatnonzero(bits & 1)
-        asked = asked[np.argsort(owner[asked], kind="stable")]
-        return entries, lists(keys[asked], np.bincount(owner[asked], minlength=texts))
+    def deferred(self, sought: Iterable[tuple[np.ndarray, np.ndarray]], texts: int) -> pa.Array:
+        """Per text, its keys that may be cold, from arrays of keys and of the text of each."""
+        kept = [(keys[cold := self._maybe_cold(keys)], owner[cold]) for keys, owner in sought]
+        keys, owner = map(np.concatenate, zip(*kept))
+        by_text = keys[np.argsort(owner, kind="stable")].view(np.int64)
+        return lists(by_text, np.bincount(owner, minlength=texts))
+
+    def _maybe_cold(self, keys: np.ndarray) -> np.ndarray:
+        signed, passes = keys.view(np.int64), 1
+        word = self.cold_filter.take(signed & (len(self.cold_filter) - 1))
+        for shift in _FILTER_SHIFTS:
+            passes &= word >> (signed >> shift & 63)
+        asked = np.flatnonzero(passes)
+        return asked[~self.arrays.get(keys[asked])[0]]
 
 
 class SplitTable:
-    """Entries with a ``key``, a ``count`` of their uses and the numeric columns ``values``.
+    """Entries with a ``key`` and a ``count`` of their uses.
 
-    At most ``hot_entries`` of them reach the driver and the executors' memory.
+    Of at most ``hot_entries`` of them, the numeric columns ``values`` are collected and broadcast.
+    No cold entry has a higher count than a hot one.
     """
 
     def __init__(self, entries: DataFrame, values: list[str], hot_entries: int):
@@ -92,67 +96,33 @@ class SplitTable:
         running = accumulate(size for _, size in levels)
         cold_levels = [level for level, total in zip(levels, running) if total > hot_entries]
         is_cold = heat <= (cold_levels[0][0] if cold_levels else -1)
-        self._cold = entries.where(is_cold).select("key", *values)
+        self._cold = entries.where(is_cold)
         hot = SortedHashArrays(entries.where(~is_cold).select("key", *values).toArrow())
-        part = _HotPart(hot, self._cold_filter(sum(size for _, size in cold_levels)))
+        part = HotPart(hot, self._cold_filter(sum(size for _, size in cold_levels)))
         self._hot = entries.sparkSession.sparkContext.broadcast(part)
 
-    def totals(self, docs: DataFrame, keys_of: KeysOf, value: str) -> DataFrame:
-        """For each distinct identified document, the ``total`` of a value over its keys.
-
-        No text is shuffled.
-        """
-        hot = self._hot
-
-        def compute(block: pa.RecordBatch) -> Columns:
-            keys, owner = keys_of(block)
-            entries, cold = hot.value.split(keys, owner, len(block))
-            return {"hot": np.bincount(owner, entries[value], len(block)), "cold": cold}
-
-        split = map_texts(docs.select(*IDENTITY, "text"), compute, "hot double, cold array<long>")
-        with materialized(split.withColumn("row", F.monotonically_increasing_id())) as rows:
-            found = rows.select("row", F.explode("cold").alias("key")).join(self._cold, "key")
-            rest = found.groupBy("row").agg(F.sum(value).alias("rest"))
-            total = F.min(F.col("hot") + F.coalesce("rest", F.lit(0.0))).alias("total")
-            joined = rows.drop("cold").join(rest, "row", "left")
-            return materialize_and_release(joined.groupBy(*IDENTITY).agg(total))
-
     def map_texts(
         self,
         docs: DataFrame,
-        keys_of: KeysOf,
-        compute: Callable[[pa.RecordBatch, Lookup], Columns],
+        compute: Callable[[pa.RecordBatch, HotPart], Columns],
         added: str,
+        owed: Mapping[str, Column],
     ) -> DataFrame:
-        """Add columns to ``doc_id``, computed with a lookup that knows all of a block's keys.
+        """Replace each row's ``text`` by sums over its keys. No text is shuffled.
 
-        A first pass asks for cold entries, and a join brings each document its own.
+        ``compute`` gives the ``added`` columns as far as the hot part goes, and the ``deferred``
+        keys. ``owed`` says what each cold entry among those adds to which column.
         """
-        hot = self._hot
-
-        def ask(block: pa.RecordBatch) -> Columns:
-            return {"cold": hot.value.split(*keys_of(block), len(block))[1]}
-
-        def answer(block: pa.RecordBatch) -> Columns:
-            fetched = SortedHashArrays(pa.Table.from_struct_array(block["fetched"].flatten()))
-
-            def get(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                found, entries = hot.value.arrays.get(keys)
-                missed = np.flatnonzero(~found)
-                found[missed], later = fetched.get(keys[missed])
-                entries[missed[found[missed]]] = later[found[missed]]
-                return found, entries
-
-            return compute(block, get)
-
-        rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("asker"), "text")
-        asked = map_texts(rows.drop("doc_id"), ask, "cold array<long>")
-        wanted = asked.select("asker", F.explode(F.array_distinct("cold")).alias("key"))
-        entry = F.struct(*self._cold.columns)
-        found = wanted.join(self._cold, "key").dropDuplicates(["key", "asker"])
-        replies = found.repartition("asker").groupBy("asker")
-        supplied = rows.join(replies.agg(F.collect_list(entry).alias("fetched")), "asker", "left")
-        return map_texts(supplied.drop("asker"), answer, added, consumed=["text", "fetched"])
+        hot, columns = self._hot, f"{added}, deferred array<long>"
+        begun = map_texts(docs, lambda block: compute(block, hot.value), columns)
+        with materialized(begun.withColumn("row", F.monotonically_increasing_id())) as rows:
+            found = rows.select("row", F.explode("deferred").alias("key")).join(self._cold, "key")
+            sums = F.struct(*(F.sum(part).alias(name) for name, part in owed.items()))
+            joined = rows.join(found.groupBy("row").agg(sums.alias("owed")), "row", "left")
+            whole = {name: F.col(name) + or_zero(f"owed.{name}") for name in owed}
+            return materialize_and_release(
+                joined.withColumns(whole).drop("row", "deferred", "owed")
+            )
 
     def _cold_filter(self, entries: int) -> np.ndarray:
         words = np.zeros(min(1 << (entries // 4).bit_length(), _MAX_FILTER_WORDS), np.int64)

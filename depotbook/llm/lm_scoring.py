@@ -5,11 +5,18 @@ each n-gram that extends it, weighted with the log probability of the added word
 leads from each n-gram to its suffix, weighted with its backoff, and is taken when no arc has the
 next word (Allauzen, Mohri and Roark, "Generalized Algorithms for Constructing Statistical Language
 Models", 2003). A state is known by its hash, from which the target of an arc follows.
+
+The model grows with the corpus, so it is factored as in Dolfing and Hetherington, "Incremental
+Language Models for Speech Recognition Using Finite-State Transducers" (2001). The most visited
+states form an automaton of their own, which every task holds. An arc into any other state is
+weighted with what it changes against the failure path that stands in for it, and that is added by
+a join. The sum is exactly the weight of the text's path through the whole automaton.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +25,7 @@ from pyspark.sql import functions as F
 
 from depotbook.llm.arrays import extend_hash
 from depotbook.llm.corpus import texts
-from depotbook.llm.hash_arrays import Lookup, SplitTable
+from depotbook.llm.hash_arrays import HotPart, SortedHashArrays, SplitTable
 from depotbook.llm.kneser_ney import KneserNeyModel
 from depotbook.llm.ngrams import Tokens, lowered_words
 from depotbook.llm.tasks import Columns, blocks, map_batches, tally
@@ -49,8 +56,7 @@ def score_documents(
     Args:
         order: The longest n-gram of the model.
         min_count: N-grams seen less often leave their count to the next lower order.
-        hot_entries: How many states and words are broadcast; the rest are joined to the documents
-            that need them. It changes no result.
+        hot_entries: How many states and words are broadcast. It changes no result.
 
     Returns:
         ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two
@@ -58,46 +64,48 @@ def score_documents(
         ``base_score`` under single words with half a count added to each.
     """
     model = KneserNeyModel.fit(training, order, min_count)
-    automaton = BackoffAutomaton(order, model.log_unknown)
+    log_unknown = model.log_unknown
     words = _count_words(training)
     train_tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     log_total = np.log10(train_tokens + _ADDED_COUNT * (distinct + 1))
 
-    def keys_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        words, rows = lowered_words(block), np.arange(len(block))
-        hashes = words.hashes()
-        tokens = Tokens.of(words, hashes)
-        keys, ends = map(np.concatenate, zip(*tokens.ngrams(order)))
-        keys = np.concatenate([keys, hashes[words.codes], _END.repeat(len(rows))])
-        return keys, np.concatenate([tokens.owner()[ends], words.owner, rows])
-
-    def compute(block: pa.RecordBatch, get: Lookup) -> Columns:
-        words = lowered_words(block)
-        hashes = words.hashes()
+    def compute(block: pa.RecordBatch, hot: HotPart) -> Columns:
+        words, rows = lowered_words(block), len(block)
+        hashes = np.append(words.hashes(), _END)
         tokens = Tokens.of(words, hashes)
-        counts = get(np.append(hashes, _END))[1]["count"]
+        weights = BackoffAutomaton(hot.arrays, order, log_unknown).traverse(tokens)
+        counts = hot.arrays.get(hashes)[1]["count"]
         alone = np.log10(counts + _ADDED_COUNT) - log_total
+        singles = [(hashes[words.codes], words.owner), (_END.repeat(rows), np.arange(rows))]
         return {
             "n_tokens": words.lengths + 1,
             "n_known": words.count(counts > 0) + (counts[-1] > 0),
-            "train_tokens": np.full(len(block), train_tokens),
-            "base_score": np.bincount(words.owner, alone[words.codes], len(block)) + alone[-1],
-            "score": np.bincount(tokens.owner(), automaton.traverse(tokens, get)),
+            "train_tokens": np.full(rows, train_tokens),
+            "base_score": np.bincount(words.owner, alone[words.codes], rows) + alone[-1],
+            "score": np.bincount(tokens.owner, weights),
+            "deferred": hot.deferred(chain(tokens.ngrams(order), singles), rows),
         }
 
-    entries = stack([model.ngrams.drop("gain"), words]).fillna(0)
+    is_word = F.col("is_word")
+    owed = {
+        "n_known": is_word.cast("int"),
+        "base_score": F.when(is_word, F.log10(F.col("count") / _ADDED_COUNT + 1)),
+        "score": F.col("gain"),
+    }
+    entries = stack([model.ngrams, words.withColumn("is_word", F.lit(True))]).fillna(0)
     table = SplitTable(entries, ["count", "shorter", "log_prob", "log_backoff"], hot_entries)
-    return table.map_texts(texts(docs), keys_of, compute, _SCORES)
+    return table.map_texts(texts(docs), compute, _SCORES, owed)
 
 
 @dataclass(frozen=True)
 class BackoffAutomaton:
-    """The walk through the states that a lookup provides."""
+    """States by key, each with the weight of the arc into it and with its failure arc."""
 
+    states: SortedHashArrays
     order: int
     log_unknown: float
 
-    def traverse(self, tokens: Tokens, get: Lookup) -> np.ndarray:
+    def traverse(self, tokens: Tokens) -> np.ndarray:
         """The log probability of each token, from one pass that carries the state along.
 
         The tokens are cut into lanes that advance together. A state depends on no more than the
@@ -105,25 +113,23 @@ class BackoffAutomaton:
         """
         starts = np.arange(0, len(tokens), _LANE_TOKENS)
         keys = np.full(len(starts), _ROOT, np.uint64)
-        states = get(keys)[1]
+        states = self.states.get(keys)[1]
         weights = np.zeros((len(starts), _LANE_TOKENS))
         for step in range(1 - self.order, _LANE_TOKENS):
             at = np.clip(starts + step, 0, len(tokens) - 1)
             opening = tokens.depth[at] == 0
             keys[opening] = _ROOT
-            paid = self._advance(keys, states, tokens.ids[at], get)
+            paid = self._advance(keys, states, tokens.ids[at])
             if step >= 0:
                 weights[:, step] = np.where(opening, 0, paid)
         return weights.ravel()[: len(tokens)]
 
-    def _advance(
-        self, keys: np.ndarray, states: np.ndarray, words: np.ndarray, get: Lookup
-    ) -> np.ndarray:
+    def _advance(self, keys: np.ndarray, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Move each lane over its word, in place, and return the weights of the arcs taken."""
         paid, lanes = np.zeros(len(keys)), np.arange(len(keys))
         while len(lanes):
             targets = extend_hash(keys[lanes], words[lanes])
-            found, reached = get(targets)
+            found, reached = self.states.get(targets)
             paid[lanes] += reached["log_prob"]
             keys[lanes[found]], states[lanes[found]] = targets[found], reached[found]
             lanes = lanes[~found]
@@ -132,7 +138,7 @@ class BackoffAutomaton:
             lanes = lanes[~at_root]
             paid[lanes] += states["log_backoff"][lanes]
             keys[lanes] = states["shorter"][lanes].view(np.uint64)
-            states[lanes] = get(keys[lanes])[1]
+            states[lanes] = self.states.get(keys[lanes])[1]
         return paid
 
 

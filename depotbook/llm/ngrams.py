@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -57,15 +58,16 @@ class Tokens:
     def __len__(self) -> int:
         return len(self.ids)
 
+    @cached_property
     def owner(self) -> np.ndarray:
         return np.cumsum(self.depth == 0) - 1
 
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each n from 1, the keys of the n-grams and the predicted tokens they end in."""
+        """For each n from 1, the keys of the n-grams and the text of each."""
         keys = np.zeros(len(self), np.uint64)
         for n in range(1, order + 1):
             keys = extend_hash(np.roll(keys, 1), self.ids)
-            yield keys[ends := self._ends(n)], ends
+            yield keys[ends := self._ends(n)], self.owner[ends]
 
     def counted_once(self, n: int) -> np.ndarray:
         """A row for every use of an n-gram: its tokens, and a count of 1."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotbook.llm.corpus import IDENTITY, broadcast_if_small, identified, keep_once, seniority
-from depotbook.llm.hash_arrays import SplitTable
+from depotbook.llm.hash_arrays import HotPart, SplitTable
 from depotbook.llm.kneser_ney import KneserNeyModel
 from depotbook.llm.ngrams import Tokens, lowered_words
 from depotbook.llm.tasks import Columns, map_texts
@@ -103,9 +103,14 @@ def text_gains(rows: DataFrame, model: KneserNeyModel, hot_entries: int) -> Data
     """For each identified document, the ``total`` gain of its n-grams under the model."""
     order = model.order
 
-    def keys_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        tokens = Tokens.of(lowered_words(block))
-        keys, ends = map(np.concatenate, zip(*tokens.ngrams(order)))
-        return keys, tokens.owner()[ends]
-
-    return SplitTable(model.ngrams, ["gain"], hot_entries).totals(rows, keys_of, "gain")
+    def compute(block: pa.RecordBatch, hot: HotPart) -> Columns:
+        total, missed = np.zeros(len(block)), []
+        for keys, owner in Tokens.of(lowered_words(block)).ngrams(order):
+            found, entries = hot.arrays.get(keys)
+            total += np.bincount(owner, entries["gain"], len(block))
+            missed.append((keys[~found], owner[~found]))
+        return {"total": total, "deferred": hot.deferred(missed, len(block))}
+
+    table = SplitTable(model.ngrams, ["gain"], hot_entries)
+    gains = table.map_texts(rows, compute, "total double", {"total": F.col("gain")})
+    return gains.groupBy(*IDENTITY).agg(F.min("total").alias("total"))
