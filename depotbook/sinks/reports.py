@@ -20,6 +20,8 @@ from depotbook.storage.saved_table import SavedTable
 # The columns that ``in_file_order`` adds.
 FILE_ORDER = ("file_of_row", "row_in_file")
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def publish(rows: DataFrame, folder: Location) -> DataFrame:
     """Write a table in place of the previous one, and return it as read back."""
@@ -42,7 +44,8 @@ def replace_periods(
         # A reader needs one file to learn the columns from.
         names = emptied = [f"{period}={min(periods)}"]
     for name in emptied:
-        publish(rows.drop(period).limit(0), folder / name)
+        writer = rows.drop(period).limit(0).write.mode("overwrite").option(_MARK_SUCCESS, False)
+        writer.parquet((folder / name).path)
     return _read_periods(folder, rows.schema, names).select(rows.columns)
 
 
