@@ -13,7 +13,7 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from depotbook.storage.shipping import ship_library
 BLOCK_BYTES = 2 << 20
 # A block is dealt into at most this many parts, or they would be too small to be worth packing.
 FAN_OUT = 16_384
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TALLY_ROWS = 1_500_000
 
 Columns = Mapping[str, Any] | pa.Table
@@ -36,7 +37,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """Run ``work`` over each partition's batches; it yields the columns of ``schema`` by name."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
@@ -52,7 +53,7 @@ def map_groups(
     rows: DataFrame, key: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Run ``work`` over each group. The caller sees to it that groups are of bounded size."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -150,6 +151,16 @@ def tally(parts: Iterable[Columns], key: Sequence[str]) -> Iterator[pa.Table]:
         yield summed(held)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep batches to a few blocks unless the session says otherwise.
+
+    A batch is held several times over outside the JVM's heap, on its way to a Python worker.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * BLOCK_BYTES)
+
+
 def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in layout.names}).cast(layout)
 
