@@ -9,8 +9,8 @@ Models", 2003). A state is known by its hash, from which the target of an arc fo
 The model grows with the corpus, so it is factored as in Dolfing and Hetherington, "Incremental
 Language Models for Speech Recognition Using Finite-State Transducers" (2001). The most visited
 states form an automaton of their own, which every task holds. An arc into any other state is
-weighted with what it changes against the failure path that stands in for it, and that is added by
-a join. The sum is exactly the weight of the text's path through the whole automaton.
+weighted with what it changes against the failure path that stands in for it, and the bucket that
+holds it adds that. The sum is exactly the weight of the text's path through the whole automaton.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 
 from depotbook.llm.arrays import extend_hash, from_planes, hash_rows, opens_run, places, to_planes
 from depotbook.llm.corpus import shuffle_partitions, text_bytes, texts
-from depotbook.llm.tasks import Columns, blocks, bucket_of, deal_into_buckets, gathered, map_groups
+from depotbook.llm.tasks import (
+    Columns,
+    blocks,
+    bucket_of,
+    deal_into_buckets,
+    gathered,
+    map_batches,
+    map_groups,
+)
 from depotbook.llm.words import Words
 from depotbook.storage.scratch import materialize_and_release
 
@@ -103,7 +111,10 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int) -> DataFrame:
             for n in range(1, order + 1):
                 yield from _dealt([tokens.counted_once(n) for tokens in held], buckets)
 
-    dealt = deal_into_buckets(rows, deal, _deal_again, "n int, bucket long, counts binary", buckets)
+    packed = "n int, bucket long, counts binary"
+    dealt = deal_into_buckets(
+        lambda first: map_batches(rows, partial(deal, buckets=first), packed), _deal_again, buckets
+    )
     schema = "n int, key long, context long, shorter long, count long, types long"
     summed = map_groups(dealt, ["n", "bucket"], lambda own: _sum_bucket(own, min_count), schema)
     return materialize_and_release(summed)

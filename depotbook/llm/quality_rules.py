@@ -48,7 +48,7 @@ def apply_quality_rules(
         band: The least and most log perplexity, as multiples of the language's median.
         order: The longest n-gram of the model.
         min_count: N-grams seen less often leave their count to the next lower order.
-        hot_entries: How many n-grams are broadcast; the rest are joined. It changes no result.
+        hot_entries: How many n-grams are broadcast. It changes no result.
 
     Returns:
         ``doc_id``, ``text_hash``, ``lang``, the ``SURFACE_COUNTS``, ``base_failed``,

@@ -124,8 +124,9 @@ def _repeats(rows: DataFrame, window: int, crowded_above: int) -> DataFrame:
             bucket = int(settled["version"].sum()) % buckets
             yield {"bucket": [bucket], "heads": [None], "bytes": [None], "spans": [bytes(settled)]}
 
-    def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
-        return runs_of(_sampled(batches, window), buckets)
+    def deal(buckets: int) -> DataFrame:
+        schema = "bucket long, heads binary, bytes binary, spans binary"
+        return map_batches(rows, lambda own: runs_of(_sampled(own, window), buckets), schema)
 
     def deal_again(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
         for batch in batches:
@@ -139,8 +140,7 @@ def _repeats(rows: DataFrame, window: int, crowded_above: int) -> DataFrame:
         spans = np.concatenate([settled, _repeats_in(merged, window)])
         return {name: spans[name].copy() for name in _SPAN.names}
 
-    schema = "bucket long, heads binary, bytes binary, spans binary"
-    dealt = deal_into_buckets(rows, deal, deal_again, schema, buckets)
+    dealt = deal_into_buckets(deal, deal_again, buckets)
     return map_groups(dealt, ["bucket"], merge, "doc long, version int, start int, stop int")
 
 

@@ -44,7 +44,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield from _table(columns, layout).to_batches()
-        _release_memory()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -58,26 +58,27 @@ def map_groups(
 
     def run(group: pa.Table) -> pa.Table:
         result = _table(work(group), layout)
-        _release_memory()
+        release_memory()
         return result
 
     return rows.groupBy(*key).applyInArrow(run, schema)
 
 
 def deal_into_buckets(
-    rows: DataFrame, deal: Deal, deal_again: Deal, schema: str, buckets: int
+    deal: Callable[[int], DataFrame], deal_again: Deal, buckets: int
 ) -> DataFrame:
     """Packed parts for ever so many buckets, made in as few levels as ``FAN_OUT`` allows.
 
-    ``deal`` packs the rows. With more buckets than that, it deals into fewer, and ``deal_again``
-    takes their parts in order of ``bucket`` and cuts them finer. Both must use ``bucket_of``.
+    ``deal`` gives the parts for a number of buckets. With too many, it is asked for fewer, and
+    ``deal_again`` takes their parts in order of ``bucket`` and cuts them finer. Both must use
+    ``bucket_of``.
     """
     levels = max(math.ceil(math.log(buckets, FAN_OUT)), 1)
     first, *finer = (round(buckets ** (level / levels)) for level in range(1, levels + 1))
-    dealt = map_batches(rows, partial(deal, buckets=first), schema)
+    dealt = deal(first)
     for count in finer:
         in_order = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-        dealt = map_batches(in_order, partial(deal_again, buckets=count), schema)
+        dealt = map_batches(in_order, partial(deal_again, buckets=count), dealt.schema)
     return dealt
 
 
@@ -165,7 +166,7 @@ def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in layout.names}).cast(layout)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back, since a Python worker outlives its task and would keep its peak."""
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":

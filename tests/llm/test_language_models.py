@@ -47,7 +47,8 @@ def test_the_automaton_gives_the_model_however_its_states_are_split(
 
 
 @pytest.mark.parametrize(("order", "min_count"), [(2, 1), (3, 3)])
-def test_summed_gains_give_the_model_however_its_arrays_are_split(spark, order, min_count):
+def test_summed_gains_give_the_model_however_it_is_split(spark, monkeypatch, order, min_count):
+    monkeypatch.setattr(tasks, "FAN_OUT", 3)
     plain = plainly.KneserNey(TRAINING, order, min_count)
     model = KneserNeyModel.fit(documents(spark, enumerate(TRAINING)), order, min_count)
     expected = {
