@@ -111,18 +111,21 @@ def _repeats(rows: DataFrame, window: int, crowded_above: int) -> DataFrame:
     crowded = spark.sparkContext.broadcast(_crowded_seeds(rows, window, crowded_above))
 
     def runs_of(parts: Iterable[Suffixes], buckets: int) -> Iterator[Columns]:
-        for distinct, later in _sorted_blocks(parts, window):
-            hashes = distinct.hashes()
-            moved = np.isin(hashes, crowded.value) & ~distinct.heads["single"]
-            if moved.any():
-                yield from runs_of(distinct[np.flatnonzero(moved)].single_windows(), buckets)
-                distinct, hashes = distinct[np.flatnonzero(~moved)], hashes[~moved]
-            runs = distinct.front_coded(bucket_of(hashes, buckets))
+        for held in _blocks(parts, window):
+            yield from sent(*_sorted_distinct(held), buckets)
+
+    def sent(distinct: Suffixes, later: np.ndarray, buckets: int) -> Iterator[Columns]:
+        hashes = distinct.hashes()
+        moved = np.isin(hashes, crowded.value) & ~distinct.heads["single"]
+        if moved.any():
+            yield from runs_of(distinct[np.flatnonzero(moved)].single_windows(), buckets)
+            distinct, hashes = distinct[np.flatnonzero(~moved)], hashes[~moved]
+        for runs in distinct.front_coded(bucket_of(hashes, buckets)):
             yield runs | {"spans": pa.nulls(len(runs["bucket"]))}
-            # What folding has settled already travels with the runs, to any one bucket.
-            settled = _joined_spans(_spans(later, later["before"], later["after"]))
-            bucket = int(settled["version"].sum()) % buckets
-            yield {"bucket": [bucket], "heads": [None], "bytes": [None], "spans": [bytes(settled)]}
+        # What folding has settled already travels with the runs, to any one bucket.
+        settled = _joined_spans(_spans(later, later["before"], later["after"]))
+        bucket = int(settled["version"].sum()) % buckets
+        yield {"bucket": [bucket], "heads": [None], "bytes": [None], "spans": [bytes(settled)]}
 
     def deal(buckets: int) -> DataFrame:
         schema = "bucket long, heads binary, bytes binary, spans binary"
@@ -148,20 +151,23 @@ def _sampled(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Suffixe
     return (part for batch in batches for part in Suffixes.sample(batch, window))
 
 
-def _sorted_blocks(parts: Iterable[Suffixes], window: int) -> Iterator[tuple[Suffixes, np.ndarray]]:
-    for held in gathered(parts, _SUFFIXES_PER_RUN * 100 // max(window, 100)):
-        block = Suffixes.joined(held)
-        held.clear()
-        block, later = block.sorted_distinct()
-        yield block, later
+def _blocks(parts: Iterable[Suffixes], window: int) -> Iterator[list[Suffixes]]:
+    return gathered(parts, _SUFFIXES_PER_RUN * 100 // max(window, 100))
+
+
+def _sorted_distinct(held: list[Suffixes]) -> tuple[Suffixes, np.ndarray]:
+    """This empties the list, so that the parts are not kept beside their sorted copy."""
+    block = Suffixes.joined(held)
+    held.clear()
+    return block.sorted_distinct()
 
 
 def _crowded_seeds(rows: DataFrame, window: int, limit: int) -> np.ndarray:
     """The hashes of the seeds with most different surroundings, by a census of some documents."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for distinct, _ in _sorted_blocks(_sampled(batches, window), window):
-            yield {"seed": distinct.hashes()}
+        for held in _blocks(_sampled(batches, window), window):
+            yield {"seed": _sorted_distinct(held)[0].hashes()}
 
     census = rows.where(F.pmod(F.hash("doc", "version"), F.lit(_CENSUS_STRIDE)) == 0)
     counts = map_batches(census, seeds, "seed long").groupBy("seed").count()

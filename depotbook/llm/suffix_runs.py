@@ -46,6 +46,7 @@ HEAD = np.dtype(
 )
 
 _WINDOWS_AT_ONCE = 1 << 16
+_SUFFIXES_AT_ONCE = 1 << 14
 _WORD = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -185,6 +186,7 @@ class Suffixes:
         keys = sortable(self.after, self.heads["after"], self.before, self.heads["before"])
         order = np.lexsort((ranks, keys))
         opens, ranks = opens_run(keys[order]), ranks[order]
+        del keys
         later = ranks > ranks[opens][np.cumsum(opens) - 1]
         return self[order[opens]], self.heads[order[later]]
 
@@ -192,7 +194,7 @@ class Suffixes:
         """Each window of these suffixes as a suffix of its own, anchored at its first byte."""
         reach = self.before.shape[1]
         counts = (self.heads["before"] + self.heads["after"] - self.window + 1).astype(np.int64)
-        for part in portions(counts, _WINDOWS_AT_ONCE):
+        for part in portions(counts, _SUFFIXES_AT_ONCE):
             row = owners(counts[part])
             heads = self.heads[part][row]
             back = heads["before"] - places(counts[part])
@@ -201,19 +203,25 @@ class Suffixes:
             data = np.hstack([self.before[part], self.after[part]]).ravel()
             yield self._cut(data, row * (reach + self.window) + reach - back, heads, self.window)
 
-    def front_coded(self, buckets: np.ndarray) -> dict[str, list | np.ndarray]:
-        """These sorted suffixes as one compressed run for each of their buckets."""
+    def front_coded(self, buckets: np.ndarray) -> Iterator[dict[str, list | np.ndarray]]:
+        """These sorted suffixes as one compressed run for each bucket, a few at a time."""
         order = np.argsort(buckets, kind="stable")
-        dealt, firsts = self[order], np.flatnonzero(opens_run(buckets[order]))
-        heads, columns = dealt.heads, np.arange(self.window, dtype=np.int16)
-        heads["shared"] = common_prefixes(dealt.after, heads["after"])
+        bounds = np.append(np.flatnonzero(opens_run(buckets[order])), len(order))
+        for part in portions(np.diff(bounds), _SUFFIXES_AT_ONCE):
+            rows = order[bounds[part.start] : bounds[part.stop]]
+            yield self[rows]._runs(buckets[rows])
+
+    def _runs(self, buckets: np.ndarray) -> dict[str, list | np.ndarray]:
+        firsts = np.flatnonzero(opens_run(buckets))
+        heads, columns = self.heads, np.arange(self.window, dtype=np.int16)
+        heads["shared"] = common_prefixes(self.after, heads["after"])
         heads["shared"][firsts] = 0
         new = (columns >= heads["shared"][:, None]) & (columns < heads["after"][:, None])
         used = columns[: self.before.shape[1]][::-1] < heads["before"][:, None]
-        tails, tail_at = dealt.after[new], offsets_of(heads["after"] - heads["shared"])
-        leads, lead_at = dealt.before[used], offsets_of(heads["before"])
+        tails, tail_at = self.after[new], offsets_of(heads["after"] - heads["shared"])
+        leads, lead_at = self.before[used], offsets_of(heads["before"])
         pack = zstandard.ZstdCompressor(level=3).compress
-        runs = {"bucket": buckets[order[firsts]], "heads": [], "bytes": []}
+        runs = {"bucket": buckets[firsts], "heads": [], "bytes": []}
         for start, stop in pairwise([*firsts, len(heads)]):
             parts = tails[tail_at[start] : tail_at[stop]], leads[lead_at[start] : lead_at[stop]]
             runs["heads"].append(pack(to_planes(heads[start:stop])))
@@ -238,7 +246,7 @@ class MergedRuns:
             coded = heads["shared"].tolist(), tails.to_numpy(zero_copy_only=False).tolist()
             entries.append(zip(range(count, count + len(heads)), *coded))
             all_heads.append(heads)
-            leads.append(run.leads)
+            leads.append(run.leads.copy())
             count += len(heads)
         order, shared = (np.array(numbers, np.int64) for numbers in merge_runs(entries))
         heads = np.concatenate(all_heads)
