@@ -42,8 +42,8 @@ from depotbook.llm.tasks import (
 from depotbook.storage.scratch import materialize_and_release
 
 _SPAN = np.dtype([("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("stop", "<i4")])
-_SUFFIXES_PER_RUN = 150_000
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_SUFFIXES_PER_RUN = 90_000
+_TEXT_BYTES_PER_BUCKET = 5 << 20
 _CENSUS_STRIDE = 64
 _CROWDED_ABOVE = 50_000
 _MAX_CROWDED_SEEDS = 100_000

@@ -42,7 +42,7 @@ def map_batches(
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batch for batch in batches if batch.num_rows):
+        for columns in work(_one_at_a_time(batches)):
             yield from _table(columns, layout).to_batches()
         release_memory()
 
@@ -162,6 +162,14 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * BLOCK_BYTES)
 
 
+def _one_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that have rows, with memory handed back between them."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch
+            release_memory()
+
+
 def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in layout.names}).cast(layout)
 

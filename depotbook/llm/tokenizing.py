@@ -15,8 +15,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from depotbook.llm.arrays import cut_bytes, flat_bytes, offsets_of
 
-_REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 32
+# The room goes to short chunks, which are the ones that come again.
+_REMEMBERED_CHUNKS = 340_000
+_LONGEST_REMEMBERED = 11
 _CHUNKS_AT_ONCE = 1000
 
 # The bytes that a white-space character can start with in UTF-8.
