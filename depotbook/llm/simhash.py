@@ -25,7 +25,7 @@ from depotbook.storage.scratch import materialize, materialize_and_release
 
 _SEED = 42
 _HASHES_AT_ONCE = 1 << 16
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 17
 _CENSUS_STRIDE = 32
 
 
