@@ -11,14 +11,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from depotbook.llm.arrays import cut_bytes, flat_bytes, offsets_of
+from depotbook.llm.chunk_memory import ChunkMemory
+from depotbook.llm.tasks import portions
 
-# The room goes to short chunks, which are the ones that come again.
-_REMEMBERED_CHUNKS = 340_000
-_LONGEST_REMEMBERED = 11
-_CHUNKS_AT_ONCE = 1000
+# The library takes many times the room of the text that it is given.
+_BYTES_AT_ONCE = 1 << 15
+_CHUNKS_PER_RUN = 256
 
 # The bytes that a white-space character can start with in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -31,12 +33,11 @@ class BlockTokenizer:
 
     The spelling of a special token is ordinary text. A plain byte-level tokenizer never looks
     across the space that opens a word, or from a letter to a punctuation mark. Its texts are cut
-    there, and each distinct chunk is tokenized only once. Any other tokenizer gets whole texts.
+    there, and the ids of the chunks are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | Path) -> BlockTokenizer:
@@ -46,45 +47,49 @@ class BlockTokenizer:
     @cached_property
     def id_type(self) -> np.dtype:
         """The narrowest type that holds every id."""
-        return np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        return np.dtype("<u2" if len(self._token_bytes) <= 1 << 16 else "<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
+        if not self._is_plain_byte_level:
+            return self._library_ids(texts)
         data, text_offsets = flat_bytes(texts)
-        opens = np.zeros(len(data) + 1, bool)
-        if self._splits_before_words:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            opens[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
-            marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
-            opens[marks] = _IS_LETTER[data[marks - 1]]
+        opens = _safe_cuts(data, text_offsets)
         opens[text_offsets] = True
         cuts = np.flatnonzero(opens)
         chunks = pc.dictionary_encode(cut_bytes(data, cuts))
-        distinct = chunks.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        packed, offsets = flat_bytes(self._ids_of(distinct).take(chunks.indices))
+        distinct_ids = self._memory.ids_of(chunks.dictionary, self._tokenize)
+        packed, offsets = flat_bytes(distinct_ids.take(chunks.indices))
         offsets = offsets[np.searchsorted(cuts, text_offsets)]
         return packed.view(self.id_type), offsets // self.id_type.itemsize
 
     def __reduce__(self) -> tuple:
         return BlockTokenizer, (self._definition,)
 
-    def _ids_of(self, chunks: np.ndarray) -> pa.Array:
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _CHUNKS_AT_ONCE):
-            asked = missing[start : start + _CHUNKS_AT_ONCE]
-            new = chunks[asked].tolist()
-            for place, chunk, ids in zip(asked, new, self._tokenize(new)):
-                found[place] = ids
-                if len(self._known) < _REMEMBERED_CHUNKS and len(chunk) <= _LONGEST_REMEMBERED:
-                    self._known[chunk] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, chunks: list[str]) -> np.ndarray:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-        ids = cut_bytes(np.array(encoding.ids, self.id_type), offsets_of(lengths))
-        return ids.to_numpy(zero_copy_only=False)
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk.
+
+        The library is much faster on runs of chunks, so they stay joined wherever it would not
+        look across. The bytes that the tokens stand for then tell where each chunk ends.
+        """
+        data, offsets = flat_bytes(chunks)
+        parted = ~_safe_cuts(data, offsets)[offsets]
+        parted[::_CHUNKS_PER_RUN] = True
+        ids, _ = self._library_ids(cut_bytes(data, offsets[parted]))
+        return cut_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _library_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts, found = texts.cast(pa.large_string()), []
+        for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+            asked = texts[part].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+            found += [np.array(encoding.ids, self.id_type) for encoding in encodings]
+        ids = np.concatenate([np.empty(0, self.id_type), *found])
+        return ids, offsets_of(np.fromiter(map(len, found), np.int64))
+
+    @cached_property
+    def _memory(self) -> ChunkMemory:
+        return ChunkMemory(self.id_type)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -97,12 +102,35 @@ class BlockTokenizer:
         return tokenizer
 
     @cached_property
-    def _splits_before_words(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each id's token; a byte-level one is spelt with a character per byte."""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return lengths
+
+    @cached_property
+    def _is_plain_byte_level(self) -> bool:
+        splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         return (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
-            and all(token.special for token in added.values())
+            and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+            and isinstance(model, BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+            and None not in map(model.token_to_id, ByteLevel.alphabet())
         )
+
+
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each place in texts laid end to end, whether a plain tokenizer never looks across it."""
+    safe = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    safe[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
+    # A space that ends a text does not open the first word of the next one.
+    safe[offsets - 1] = False
+    marks = np.flatnonzero(_IS_PUNCTUATION.take(data[1:])) + 1
+    safe[marks] = _IS_LETTER[data[marks - 1]]
+    return safe

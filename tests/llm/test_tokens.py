@@ -3,6 +3,8 @@
 import random
 import zlib
 from fractions import Fraction
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as some
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from depotbook.llm.bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
+from depotbook.llm.chunk_memory import ChunkMemory
 from depotbook.llm.packing import assemble_sequences, pack_documents
 from depotbook.llm.queries import RANKS_FILE, TOKENIZER_FILE, packed_pieces, tokenizer_path
 from depotbook.llm.round_robin import DeficitRoundRobin
@@ -34,10 +39,15 @@ def library_encoding(ranks):
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def library_ids(texts, name=TOKENIZER_FILE):
+@cache
+def library_tokenizer(name):
     library = Tokenizer.from_file(str(tokenizer_path(name)))
     library.encode_special_tokens = True
-    return [library.encode(text, add_special_tokens=False).ids for text in texts]
+    return library
+
+
+def library_ids(texts, name=TOKENIZER_FILE):
+    return [library_tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def unpacked(ids):
@@ -90,6 +100,44 @@ def test_a_character_comes_with_its_last_token(vocabulary):
     assert waiting and not any(waiting) and (last, unknown, rest) == ("📦", "\ufffd", "")
 
 
+def block_ids(tokenizer, texts):
+    ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
+    return [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
+
+
+def test_spaces_that_end_a_text_are_not_parted_by_the_next_text():
+    # Made up for the test: a vocabulary of the single bytes and one token for two spaces.
+    tokens = [*sorted(ByteLevel.alphabet()), "ĠĠ"]
+    library = Tokenizer(BPE({token: n for n, token in enumerate(tokens)}, [("Ġ", "Ġ")]))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    texts = ["a  ", "b ", " ", "c   d"]
+    expected = [library.encode(text).ids for text in texts]
+    assert block_ids(BlockTokenizer(library.to_str()), texts) == expected
+
+
+@settings(deadline=None, max_examples=300)
+@given(some.lists(some.text(SIGNS + "\0", max_size=24), max_size=8))
+def test_later_blocks_get_the_same_ids_from_remembered_chunks(tokenizer, texts):
+    expected = library_ids(texts)
+    assert [block_ids(tokenizer, texts) for _ in range(2)] == [expected, expected]
+
+
+@pytest.mark.parametrize("slots, asked_again", [(1, 5), (1 << 16, 3)])
+def test_chunks_that_clash_or_do_not_fit_are_tokenized_again(slots, asked_again):
+    ids = {b"a": [1], b"a\0": [70_000, 0], b"b" * 15: [2] * 7}
+    ids |= {b"b" * 16: [3], b"b" * 15 + b"c": [4], b"d" * 8: [5] * 8}
+    packed, asked = {chunk: np.array(own, "<u4").tobytes() for chunk, own in ids.items()}, []
+
+    def tokenize(chunks):
+        asked.append(len(chunks))
+        return pa.array(map(packed.get, chunks.to_pylist()), pa.large_binary())
+
+    memory = ChunkMemory(np.dtype("<u4"), slots)
+    for _ in range(2):
+        assert memory.ids_of(pa.array(list(packed)), tokenize).to_pylist() == list(packed.values())
+    assert asked == [len(packed), asked_again]
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_blocks_get_the_ids_of_the_tokenizers_library(name):
     ids, offsets = BlockTokenizer.from_file(tokenizer_path(name)).encode(pa.array(AWKWARD))
