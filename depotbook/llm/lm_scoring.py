@@ -45,7 +45,7 @@ def score_documents(
     training: DataFrame,
     *,
     order: int = 3,
-    min_count: int = 5,
+    min_count: int = 1,
     hot_entries: int = 2_000_000,
 ) -> DataFrame:
     """Learn a modified Kneser-Ney model from all of ``training``, and score every row of ``docs``.
@@ -55,7 +55,8 @@ def score_documents(
 
     Args:
         order: The longest n-gram of the model.
-        min_count: N-grams seen less often leave their count to the next lower order.
+        min_count: N-grams seen less often leave their count to the next lower order. By default
+            the model keeps them all.
         hot_entries: How many states and words are broadcast. It changes no result.
 
     Returns:

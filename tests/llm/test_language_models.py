@@ -46,6 +46,15 @@ def test_the_automaton_gives_the_model_however_its_states_are_split(
     assert by_id(scores, "score") == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("options", [{}, {"hot_entries": 150}])
+def test_scores_use_even_the_ngrams_seen_once(spark, options):
+    model = plainly.KneserNey(TRAINING, 3, 1)
+    docs, training = documents(spark, ASKED), documents(spark, enumerate(TRAINING))
+    scores = score_documents(docs, training, **options)
+    expected = {n: model.log_prob(text) for n, text in ASKED.items()}
+    assert by_id(scores, "score") == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize(("order", "min_count"), [(2, 1), (3, 3)])
 def test_summed_gains_give_the_model_however_it_is_split(spark, monkeypatch, order, min_count):
     monkeypatch.setattr(tasks, "FAN_OUT", 3)
