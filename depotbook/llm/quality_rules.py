@@ -34,7 +34,7 @@ def apply_quality_rules(
     max_repeat_percent: int = 50,
     band: tuple[float, float] = (0.2, 1.3),
     order: int = 2,
-    min_count: int = 5,
+    min_count: int = 1,
     hot_entries: int = 2_000_000,
 ) -> DataFrame:
     """Judge every row of ``docs``, which also has a ``lang``; null is a language of its own.
@@ -47,7 +47,8 @@ def apply_quality_rules(
         max_repeat_percent: A text fails with more of its words in repeated three-word windows.
         band: The least and most log perplexity, as multiples of the language's median.
         order: The longest n-gram of the model.
-        min_count: N-grams seen less often leave their count to the next lower order.
+        min_count: N-grams seen less often leave their count to the next lower order. By default
+            the model keeps them all.
         hot_entries: How many n-grams are broadcast. It changes no result.
 
     Returns:

@@ -103,6 +103,19 @@ def test_the_surface_rules_at_their_limits(spark):
     assert by_id(apply_quality_rules(docs), "base_failed") == {0: True, 1: False, 2: False, 3: True}
 
 
+def test_perplexity_tells_a_word_seen_once_from_junk(spark):
+    taught = [*(prose(n) for n in range(20)), f"{prose(20)} quay"]
+    # "xqzt" is junk made up for the test. Both single words are too short to be learnt from.
+    texts, model = dict(enumerate(["quay", "xqzt", *taught])), plainly.KneserNey(taught, 2, 1)
+    found = by_id(apply_quality_rules(documents(spark, texts)), "perplexity")
+    expected = {
+        n: 10 ** (-model.log_prob(text) / (len(plainly.words(text)) + 1))
+        for n, text in texts.items()
+    }
+    assert found[0] < found[1]
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
 def test_each_language_has_its_own_band_and_copies_stay_inside(spark):
     rich = "ba de fi go hu ja ke li mo nu pa re si to vu wa xe yo"
     form = " ".join(f"field{n}" for n in range(200))
