@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotbook.llm.arrays import cut_bytes, flat_bytes, offsets_of
-from depotbook.llm.corpus import IDENTITY, identified
-from depotbook.llm.round_robin import DeficitRoundRobin
+from depotbook.llm.corpus import IDENTITY, broadcast_if_small, identified
+from depotbook.llm.round_robin import NestedRoundRobin
 from depotbook.llm.tasks import Columns, blocks, map_batches, map_texts
 from depotbook.llm.tokenizing import BlockTokenizer
 from depotbook.operators.joins import lookup
@@ -55,7 +55,8 @@ def pack_documents(
             divide the rest by their size. By default, then, all last until the end.
         round_tokens: The tokens that one round deals out; by default a sequence. A longer round
             cuts documents less often, and meets the mixture once a round.
-        max_queues: Sources beyond the named and the largest ones share one more queue.
+        max_queues: Sources beyond the named and the largest ones share one more turn in each
+            round, which they divide by deficits of their own.
 
     Returns:
         Per piece ``doc_id``, ``source``, ``start`` and ``length`` in its document of ``doc_tokens``
@@ -68,19 +69,22 @@ def pack_documents(
         raise ValueError("a sequence and a round need room for at least one token")
     id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(end_id))
     tokenized = materialize(_tokenize(docs, tokenizer, end_id, id_type))
-    queued = _queued(tokenized.drop("ids"), shares, max_queues)
-    sizes = queued.groupBy("queue").agg(F.sum("doc_tokens"), F.max("share")).collect()
-    numbers, totals, weights = _weights(sorted(sizes))
-    schedule = DeficitRoundRobin(totals, weights, round_tokens or sequence_tokens)
+    sources = _ranked_sources(tokenized, shares)
+    totals, weights = sources["tokens"].to_numpy(), _weights(sources, shares)
+    firsts = np.arange(min(max(max_queues, len(shares)) + 1, len(sources)))
+    schedule = docs.sparkSession.sparkContext.broadcast(
+        NestedRoundRobin(totals, weights, round_tokens or sequence_tokens, firsts)
+    )
+    queued = _queued(tokenized, sources)
     order = [F.asc_nulls_last("doc_id"), "text_hash", "source", "row"]
-    running = with_running_totals(queued.drop("share"), ["doc_tokens"], order, within=["queue"])
+    running = with_running_totals(queued, ["doc_tokens"], order, within=["queue"])
     before = (F.col("running_doc_tokens") - F.col("doc_tokens")).alias("before")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks(batches, "ids"):
-            queue = np.searchsorted(numbers, block["queue"].to_numpy())
+            queue = block["queue"].to_numpy()
             waiting, tokens = block["before"].to_numpy(), block["doc_tokens"].to_numpy()
-            pieces = schedule.turns(queue, waiting, tokens).cut_at_multiples(sequence_tokens)
+            pieces = schedule.value.turns(queue, waiting, tokens).cut_at_multiples(sequence_tokens)
             ids = flat_bytes(block["ids"])[0].view(id_type).astype("<u4")
             carried = ("doc_id", "source", "doc_tokens")
             yield {name: block[name].take(pieces.owner) for name in carried} | {
@@ -127,28 +131,25 @@ def _tokenize(
     return tokenized.withColumn("row", F.monotonically_increasing_id())
 
 
-def _queued(rows: DataFrame, shares: dict[str | None, float], max_queues: int) -> DataFrame:
-    """Add each row's ``queue``, and the ``share`` of its source if that was named."""
+def _ranked_sources(rows: DataFrame, shares: dict[str | None, float]) -> pa.Table:
+    """Every ``source`` with its ``tokens``: the named ones first, and then the largest."""
     named = F.col("source").isin([source for source in shares if source is not None])
     named = F.when(F.col("source").isNull(), None in shares).otherwise(named)
     sizes = rows.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    ranked = sizes.orderBy(named.desc(), F.desc("tokens"), "source")
-    sources = [row.source for row in ranked.limit(max(max_queues, len(shares))).collect()]
-    queues = pa.table(
-        {
-            "source": pa.array(sources, pa.string()),
-            "queue": pa.array(range(len(sources)), pa.int32()),
-            "share": pa.array(map(shares.get, sources), pa.float64()),
-        }
-    )
-    known = F.broadcast(rows.sparkSession.createDataFrame(queues))
-    joined = lookup(rows, known, ["source"], nulls_match=True).fillna({"queue": len(sources)})
-    return joined.select("row", *IDENTITY, "source", "doc_tokens", "queue", "share")
+    return sizes.orderBy(named.desc(), F.desc("tokens"), "source").toArrow()
+
+
+def _queued(rows: DataFrame, sources: pa.Table) -> DataFrame:
+    """The rows without their ids, each with the ``queue`` of its source."""
+    queues = pa.table({"source": sources["source"], "queue": np.arange(len(sources))})
+    known = broadcast_if_small(rows.sparkSession.createDataFrame(queues), len(queues))
+    joined = lookup(rows, known, ["source"], nulls_match=True)
+    return joined.select("row", *IDENTITY, "source", "doc_tokens", "queue")
 
 
-def _weights(queues: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers, tokens and weights of queues given as (number, tokens, named share or None)."""
-    numbers, totals = (np.array([queue[field] for queue in queues], np.int64) for field in (0, 1))
-    named = np.array([share or 0 for _, _, share in queues], float)
+def _weights(sources: pa.Table, shares: dict[str | None, float]) -> np.ndarray:
+    """Each source's named share, or else its part by size of what the named ones leave."""
+    totals = sources["tokens"].to_numpy()
+    named = np.array([shares.get(source, 0) for source in sources["source"].to_pylist()], float)
     per_token = max(1 - named.sum(), _LEAST_SHARE) / max(totals[named == 0].sum(), 1)
-    return numbers, totals, np.where(named > 0, named, totals * per_token)
+    return np.where(named > 0, named, totals * per_token)

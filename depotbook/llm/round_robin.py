@@ -17,6 +17,9 @@ import numpy as np
 
 from depotbook.llm.arrays import opens_run, owners, places
 
+# The most turns in a round inside a group. Placing a piece takes a step for each of them.
+_TURNS_INSIDE = 64
+
 
 @dataclass(frozen=True)
 class Turns:
@@ -87,3 +90,45 @@ class DeficitRoundRobin:
             later = found + (1 << bit)
             found = np.where(self._sent(queue, self._clock(later)) <= token, later, found)
         return found
+
+
+class NestedRoundRobin:
+    """The schedule of any number of queues, in groups that begin at the queues ``firsts``.
+
+    The groups take turns as if each were one queue. What a group sends is the output of a round
+    robin among its own queues, so every queue has a deficit of its own, while the work to place a
+    piece grows only with the logarithm of their number.
+    """
+
+    def __init__(
+        self, totals: np.ndarray, weights: np.ndarray, round_tokens: int, firsts: np.ndarray
+    ):
+        group_totals, group_weights = (np.add.reduceat(own, firsts) for own in (totals, weights))
+        self._outer = DeficitRoundRobin(group_totals, group_weights, round_tokens)
+        self._firsts, self._inner = firsts, {}
+        sizes = np.diff(firsts, append=len(totals))
+        for group in np.flatnonzero(sizes > 1):
+            members, step = slice(firsts[group], firsts[group] + sizes[group]), 1
+            while step * _TURNS_INSIDE < sizes[group]:
+                step *= _TURNS_INSIDE
+            quantum = max(int(round_tokens * group_weights[group] / group_weights.sum()), 1)
+            self._inner[group] = NestedRoundRobin(
+                totals[members], weights[members], quantum, np.arange(0, sizes[group], step)
+            )
+
+    def turns(self, queue: np.ndarray, before: np.ndarray, tokens: np.ndarray) -> Turns:
+        """How documents leave, each with ``tokens`` that wait behind ``before`` in a ``queue``."""
+        group = np.searchsorted(self._firsts, queue, side="right") - 1
+        nested = np.isin(group, list(self._inner))
+        whole = np.flatnonzero(~nested)
+        parts = [(whole, np.zeros_like(whole), tokens[whole], before[whole])]
+        for number in np.unique(group[nested]):
+            own = np.flatnonzero(group == number)
+            member = queue[own] - self._firsts[number]
+            inner = self._inner[number].turns(member, before[own], tokens[own])
+            parts.append((own[inner.owner], inner.start, inner.length, inner.position))
+        owner, start, length, position = map(np.concatenate, zip(*parts))
+        order = np.argsort(owner, kind="stable")
+        outer = self._outer.turns(group[owner[order]], position[order], length[order])
+        part = order[outer.owner]
+        return Turns(owner[part], start[part] + outer.start, outer.length, outer.position)

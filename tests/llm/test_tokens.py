@@ -196,6 +196,20 @@ def test_named_shares_hold_until_a_source_runs_dry(spark, tokenizer, many_tasks)
     assert bag(pack_documents(docs.repartition(7), tokenizer, **options)) == bag(packed)
 
 
+def test_each_of_a_thousand_sources_has_its_share_of_every_sequence(spark, tokenizer):
+    rows = [(n, " a b c" * 7, "xx", f"site{n % 1000}") for n in range(2000)]
+    pieces = pack_documents(documents(spark, rows), tokenizer).toPandas()
+    pieces = pieces.sort_values(["sequence_id", "offset"])
+    ends = 1024 * pieces.sequence_id + pieces.offset + pieces.length
+    assert (ends == pieces.length.cumsum()).all()
+    mixtures = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    assert (mixtures.iloc[:-1] - 1024 / 1000).abs().max(axis=None) < 2
+
+    assert pieces.groupby("source").doc_id.is_monotonic_increasing.all()
+    joined = pieces.groupby("doc_id").ids.agg(b"".join)
+    assert list(map(unpacked, joined)) == [[*library_ids([" a b c" * 7])[0], 0]] * len(rows)
+
+
 @pytest.mark.parametrize(("words", "lengths"), [(19, [16, 4]), (20, [16, 16]), (15, [16])])
 def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, tokenizer, words, lengths):
     pieces = pack_documents(documents(spark, {1: " a" * words}), tokenizer, sequence_tokens=16)
