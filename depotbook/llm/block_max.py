@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from depotbook.llm.arrays import offsets_of, owners, places
+from depotbook.llm.arrays import offsets_of, opens_run, owners, places
 from depotbook.llm.tasks import portions
 
 # Similarities are compared in steps of 2**-30, so that rounding noise does not break ties.
@@ -43,7 +43,10 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """An index of ``vectors`` over the terms numbered from 0 to below ``term_count``."""
+    """An index of ``vectors`` over the terms numbered from 0 to below ``term_count``.
+
+    A cell is one term in one block. Only the cells that have postings are stored.
+    """
 
     def __init__(self, vectors: SparseVectors, term_count: int, block_size: int = 64):
         self._size, self._block_size = len(vectors), block_size
@@ -60,9 +63,10 @@ class BlockMaxIndex:
         cell = vectors.terms * self.blocks + block
         order = np.argsort(cell, kind="stable")
         self._slots, self._weights = slot[order].astype(np.int16), vectors.weights[order]
-        self._starts = offsets_of(np.bincount(cell, minlength=term_count * self.blocks))
-        self._maxima = np.zeros((term_count, self.blocks))
-        np.maximum.at(self._maxima, (vectors.terms, block), vectors.weights)
+        starts = np.flatnonzero(opens_run(cell[order]))
+        self._cells, self._starts = cell[order[starts]], np.append(starts, len(cell))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_cells = np.searchsorted(self._cells, np.arange(term_count + 1) * self.blocks)
 
     def search(self, queries: SparseVectors, k: int) -> Neighbours:
         """The ``k`` most similar vectors of each query; of equal ones, those that came first."""
@@ -77,8 +81,7 @@ class BlockMaxIndex:
 
     def _best_ranks(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, int]:
         """Ascending ranks, each a whole number that orders by similarity and then by earliness."""
-        weighted = self._maxima[queries.terms] * queries.weights[:, None]
-        bounds = np.ceil(np.add.reduceat(weighted, offsets_of(queries.lengths)[:-1]) * _SCALE)
+        bounds = np.ceil(self._bounds(queries) * _SCALE)
         best, active, visits = np.zeros((len(queries), k), np.int64), np.arange(len(queries)), 0
         for next_blocks in np.argsort(-bounds).T:
             worst_kept = np.maximum(best[active, 0] // (self._size + 1), 1)
@@ -92,13 +95,25 @@ class BlockMaxIndex:
             visits += len(active)
         return best, visits
 
+    def _bounds(self, queries: SparseVectors) -> np.ndarray:
+        """The most that each query can score in each block."""
+        firsts = self._first_cells[queries.terms]
+        counts = self._first_cells[queries.terms + 1] - firsts
+        entry = owners(counts)
+        cells = firsts[entry] + places(counts)
+        target = owners(queries.lengths)[entry] * self.blocks + self._cells[cells] % self.blocks
+        products = queries.weights[entry] * self._maxima[cells]
+        sums = np.bincount(target, products, len(queries) * self.blocks)
+        return sums.reshape(len(queries), self.blocks)
+
     def _similarities(self, queries: SparseVectors, block: np.ndarray) -> np.ndarray:
         """Each query against every vector of its block, from the postings of its terms there."""
         query = owners(queries.lengths)
         cell = queries.terms * self.blocks + block[query]
-        counts = self._starts[cell + 1] - self._starts[cell]
+        starts = self._starts[np.searchsorted(self._cells, cell)]
+        counts = self._starts[np.searchsorted(self._cells, cell, side="right")] - starts
         entry = owners(counts)
-        postings = self._starts[cell][entry] + places(counts)
+        postings = starts[entry] + places(counts)
         target = query[entry] * self._block_size + self._slots[postings]
         products = queries.weights[entry] * self._weights[postings]
         sums = np.bincount(target, products, len(queries) * self._block_size)

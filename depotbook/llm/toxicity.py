@@ -43,7 +43,6 @@ def score_toxicity(
     *,
     neighbours: int = 10,
     max_examples: int = 20_000,
-    max_terms: int = 1024,
 ) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``label``) and give every row a ``score`` from 0 to 1.
 
@@ -55,9 +54,8 @@ def score_toxicity(
     Args:
         neighbours: How many examples vote, each with the square of its cosine.
         max_examples: The most labelled documents to learn from, picked by a hash of their ids. A
-            fifth of them serve only to calibrate the votes, by logistic regression.
-        max_terms: The most terms in the vector space. The product of both bounds limits the index,
-            which is broadcast.
+            fifth of them serve only to calibrate the votes, by logistic regression. The index,
+            which is broadcast, has one entry for each telling term in each of the others.
 
     Returns:
         ``doc_id``, ``score``, the ``terms`` found in the text, and the ``evidence``: ``doc_id``,
@@ -66,7 +64,7 @@ def score_toxicity(
     sample = _labelled_sample(docs, labels, max_examples)
     sizes = dict(sample.where("teaches").groupBy("label").count().collect())
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    vocabulary = _telling_terms(sample.where("teaches"), clean, toxic, max_terms)
+    vocabulary = _telling_terms(sample.where("teaches"), clean, toxic)
     counted = materialize(_count_terms(identified(docs), vocabulary))
     space = _Space(vocabulary, _inverse_frequencies(counted, len(vocabulary)))
     known = counted.join(F.broadcast(sample.drop("terms")), IDENTITY).dropDuplicates(IDENTITY)
@@ -125,8 +123,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     return materialize(firsts.select("first.*", "label", teaches.alias("teaches")))
 
 
-def _telling_terms(examples: DataFrame, clean: int, toxic: int, size: int) -> pa.Array:
-    """The ``size`` terms that are most surely much more frequent in toxic examples."""
+def _telling_terms(examples: DataFrame, clean: int, toxic: int) -> pa.Array:
+    """All terms that are surely much more frequent in toxic examples, the surest first."""
 
     def entropy(*counts: Column) -> Column:
         whole = sum(counts)
@@ -139,7 +137,7 @@ def _telling_terms(examples: DataFrame, clean: int, toxic: int, size: int) -> pa
     evidence = 2 * (entropy(F.lit(toxic), F.lit(clean)) - told)
     strong = bad * (clean - good) > _MIN_ODDS_RATIO * good * (toxic - bad)
     best = tallies.where(strong & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
-    return pa.array([row.term for row in best.select("term").limit(size).collect()], pa.string())
+    return pa.array([row.term for row in best.select("term").collect()], pa.string())
 
 
 def _count_terms(rows: DataFrame, vocabulary: pa.Array) -> DataFrame:
