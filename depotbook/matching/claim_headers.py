@@ -12,7 +12,7 @@ from depotbook.intake.consolidation import long_form, named_values
 from depotbook.intake.kinds import CLAIMS
 from depotbook.operators.joins import lookup
 from depotbook.operators.picking import first_per_key
-from depotbook.operators.stacking import stack_named
+from depotbook.operators.stacking import stack, stack_named
 from depotbook.session import concurrently
 from depotbook.sources import workbooks
 from depotbook.sources.tables import Source, read_table
@@ -33,7 +33,8 @@ def claim_header_matching(
     ``proposed_column`` and ``proposed_type`` values are the proposed schema.
 
     For every shape, the headers of the file that has most of them each found a column. All other
-    headers are compared with those founders only, once, and one that fits none stands alone.
+    headers are compared with those founders only. That is repeated among the headers that fit none
+    until none is left, so one pass is enough if some file has all columns of each shape.
     """
     scanned = workbooks.scan_kind(read_table(spark, source, "workbook_files"), CLAIMS)
     cells = long_form(named_values(scanned))
@@ -42,7 +43,7 @@ def claim_header_matching(
     headers, traits = concurrently(
         spark, [lambda: materialize(_headers(cells)), lambda: materialize(_traits(cells))]
     )
-    settled = _found_columns(headers, _founders(headers, uses), traits, uses, threshold)
+    settled = _settle(headers, traits, uses, threshold)
     alone = {"founder": F.col("header"), "similarity": F.lit(1.0)}
     matched = lookup(headers, settled, ["header"])
     matched = materialize(matched.withColumns({n: F.coalesce(n, own) for n, own in alone.items()}))
@@ -101,9 +102,20 @@ def _traits(cells: DataFrame) -> DataFrame:
     )
 
 
+def _settle(waiting: DataFrame, traits: DataFrame, uses: DataFrame, threshold: float) -> DataFrame:
+    """The ``founder`` and ``similarity`` of the headers, each pass among those still waiting."""
+    passes, founders = [], _founders(waiting, uses)
+    while True:
+        passes.append(materialize(_found_columns(waiting, founders, traits, uses, threshold)))
+        placed = passes[-1].select("header").union(founders)
+        waiting = materialize(lookup(waiting, placed, ["header"], "anti"))
+        if waiting.isEmpty() or (founders := _founders(waiting, uses)).isEmpty():
+            return stack(passes)
+
+
 def _founders(headers: DataFrame, uses: DataFrame) -> DataFrame:
     """Per shape, the headers of the file with most of them; of such files, the most usual."""
-    in_files = lookup(uses, headers, ["header"])
+    in_files = lookup(uses, headers, ["header"], "inner")
     sets = in_files.groupBy("shape", "path").agg(
         F.count("*").alias("n"), F.sum("files").alias("use")
     )

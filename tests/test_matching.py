@@ -128,3 +128,15 @@ def test_many_columns_of_one_shape_are_scored_in_one_pass(spark):
         columns = columns_of(claim_header_matching(spark, tables(spark, workbook_files=files)))
     assert set(columns) == {frozenset({name, f"{name} due"}) for name in amounts}
     assert spy.call_count == 1
+
+
+def test_spellings_meet_although_no_file_has_all_columns(spark):
+    late = [("Tax", "Tax due"), ("Freight", "Freight due")]
+    apart = [pair for pair in combinations(["Net", "Gross", *sum(late, ())], 2) if pair not in late]
+    sheets = [("Net", "Gross"), *apart]
+    files = [
+        {"path": str(number), "kind": "claims", "content": workbook(list(headers), [1.5, 1.5])}
+        for number, headers in enumerate(sheets)
+    ]
+    columns = columns_of(claim_header_matching(spark, tables(spark, workbook_files=files)))
+    assert set(columns) == set(map(frozenset, [["Net"], ["Gross"], *late]))
