@@ -4,6 +4,8 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from depotbook.llm import ngrams, tasks
 from depotbook.llm.corpus import identified
@@ -16,6 +18,8 @@ from depotbook.llm.quality_rules import (
     text_gains,
 )
 from depotbook.llm.queries import language_model_scores, quality_verdicts
+from depotbook.storage import scratch
+from depotbook.storage.files import Location
 from tests.building import bag
 from tests.llm import plainly
 from tests.llm.writing import ODD_TEXTS, by_id, documents, prose
@@ -80,6 +84,40 @@ def test_counts_are_the_same_through_many_buckets_and_levels(spark, monkeypatch)
     assert counts() == direct
 
 
+def test_training_rows_may_be_chosen_by_a_condition(spark):
+    rows = [*enumerate(TRAINING), (None, "never seen ka lo before")]
+    model = plainly.KneserNey(TRAINING[::2], 3, 1)
+    scores = score_documents(documents(spark, rows), F.col("doc_id") % 2 == 0, hot_entries=900)
+    expected = {n: model.log_prob(text) for n, text in rows}
+    assert by_id(scores, "score") == pytest.approx(expected, rel=1e-5)
+
+
+def test_scores_are_the_same_when_buckets_and_blocks_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_TEXT_BYTES_PER_BUCKET", 5000)
+    model = plainly.KneserNey(TRAINING, 3, 1)
+    docs, training = documents(spark, ASKED), documents(spark, enumerate(TRAINING))
+    expected = {n: model.log_prob(text) for n, text in ASKED.items()}
+    assert by_id(score_documents(docs, training), "score") == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("name", ["scores", "rules"])
+def test_ngrams_seen_once_take_next_to_no_scratch_space(spark, monkeypatch, tmp_path, name):
+    chance, words, sizes = random.Random(1), [f"w{n}" for n in range(2000)], {}
+    texts = [" ".join(chance.choices(words, k=1000)) for _ in range(200)]
+    session, write = spark.newSession(), DataFrameWriter.parquet
+    monkeypatch.setattr(scratch, "shared_folder", lambda own: Location(own, str(tmp_path)))
+
+    def measuring(writer, *arguments):
+        write(writer, *arguments)
+        sizes.update({file: file.stat().st_size for file in tmp_path.rglob("*.parquet")})
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measuring)
+    docs = documents(session, enumerate(texts))
+    result = score_documents(docs, docs) if name == "scores" else apply_quality_rules(docs)
+    assert result.count() == len(texts)
+    assert 0 < sum(sizes.values()) < 2 * sum(map(len, texts))
+
+
 def test_context_predicts_held_out_text_better_than_single_words(spark, sample):
     scores = language_model_scores(spark, sample).toPandas()
     assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % 5 == 1 for n in scores.doc_id]
