@@ -40,7 +40,9 @@ def close_texts(texts: DataFrame, within: Sequence[str], pieces: int = 6) -> Dat
         for shift in ([0] if cut.second == cut.first + 1 else range(growth - 1, 2))
     ]
     shorter = _signed(texts, own_cuts, pieces).withColumnRenamed("text", "other")
-    met = lookup(_signed(texts, edited_cuts, pieces), shorter, [*within, "signature"], "inner")
+    # Spark's size estimate overlooks that each text becomes many rows, and would broadcast them.
+    longer = _signed(texts, edited_cuts, pieces).hint("merge")
+    met = lookup(longer, shorter, ["signature", *within], "inner")
     once = (F.length("text") > F.length("other")) | (F.col("text") > F.col("other"))
     return (
         met.where(once)
