@@ -7,18 +7,14 @@ depend on how the rows are partitioned.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotbook.functions.money import repeatable_total
-from depotbook.operators.joins import lookup
+from depotbook.operators.point_blocks import UNIT, PointBlocks
 from depotbook.storage.scratch import materialize
 
-# Squared distances are summed as whole numbers of this fraction.
-_UNIT = 1e17
-
 
 def k_means(points: DataFrame, clusters: int, runs: int = 3, unsettled: float = 0.005) -> DataFrame:
     """Each ``member`` with its ``cluster`` from 0, and its ``distance`` from that cluster's mean.
@@ -33,8 +29,9 @@ def k_means(points: DataFrame, clusters: int, runs: int = 3, unsettled: float =
     sizes = Counter()
     for run, cluster, count in _each_run(assigned).groupBy("run", "cluster").count().collect():
         sizes[run, cluster] = count
+    blocks = PointBlocks(points)
     while True:
-        measured = materialize(_measured(points, assigned, sizes, clusters, runs))
+        measured = materialize(_measured(blocks, assigned, sizes, clusters, runs))
         flows = _flows(measured)
         costs = Counter()
         for flow in flows:
@@ -46,7 +43,7 @@ def k_means(points: DataFrame, clusters: int, runs: int = 3, unsettled: float =
         sizes, seeds = _next_clusters(flows, clusters)
         if settled and (len(used) == clusters or best not in seeds):
             number = (F.array_position(F.lit(used or [0]), F.col("cluster")) - 1).cast("int")
-            distance = F.sqrt(_own_gap() / _UNIT).alias("distance")
+            distance = F.sqrt(_own_gap() / UNIT).alias("distance")
             chosen = _each_run(measured).where(F.col("run") == best)
             return chosen.select("member", number.alias("cluster"), distance)
         choices = (_choice(run, seeds.get(run)) for run in range(runs))
@@ -75,32 +72,17 @@ def _choice(run: int, seed: tuple[object, int] | None) -> Column:
 
 
 def _measured(
-    points: DataFrame, assigned: DataFrame, sizes: Counter, clusters: int, runs: int
+    blocks: PointBlocks, assigned: DataFrame, sizes: Counter, clusters: int, runs: int
 ) -> DataFrame:
-    """Add ``gaps``: per run, the squared distance to each cluster's mean, or null if it is empty.
+    """Add ``gaps``: per run, the squared distance to each cluster's mean; null if it is empty."""
+    counts = [[sizes[run, cluster] for cluster in range(clusters)] for run in range(runs)]
 
-    That is the mean's own squared length, corrected for the features that the member has.
-    """
-    slots = [(run, cluster) for run in range(runs) for cluster in range(clusters)]
-    slot = F.col("run") * clusters + F.col("cluster")
-    mean = repeatable_total("value") / F.get(F.lit([sizes[one] for one in slots]), "slot")
-    members = _each_run(lookup(points, assigned, ["member"])).groupBy("feature", slot.alias("slot"))
-    by_slot = (f"max(IF(slot = {n}, mean, NULL)) AS mean_{n}" for n in range(len(slots)))
-    means = members.agg(mean.alias("mean")).groupBy("feature").agg(*map(F.expr, by_slot))
-    centres = materialize(means.fillna(0))
-
-    def squared(term: str) -> str:
-        return f"bigint(({term}) * ({term}) * {_UNIT}D)"
-
-    squares = (squared(f"mean_{n}") for n in range(len(slots)))
-    lengths = centres.selectExpr(*(f"sum({square})" for square in squares)).first()
-    gaps = defaultdict(list)
-    for n, (run, cluster) in enumerate(slots):
-        correction = f"sum({squared(f'value - mean_{n}')} - {squared(f'mean_{n}')})"
-        gaps[run].append(f"{lengths[n]}L + {correction}" if sizes[run, cluster] else "bigint(NULL)")
-    nested = F.array(*(F.array(*map(F.expr, own)) for own in gaps.values())).alias("gaps")
-    by_member = lookup(points, centres, ["feature"]).groupBy("member")
-    return by_member.agg(nested).join(assigned, "member")
+    def gaps_of(run: int) -> Column:
+        slots = enumerate(counts[run], run * clusters)
+        return F.array(*(F.expr(f"gaps[{n}]" if size else "bigint(NULL)") for n, size in slots))
+
+    nested = F.array(*map(gaps_of, range(runs)))
+    return blocks.with_gaps(assigned, counts).withColumn("gaps", nested)
 
 
 def _flows(measured: DataFrame) -> list:
