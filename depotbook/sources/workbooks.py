@@ -28,6 +28,8 @@ from depotbook.storage.files import Location, glob_escaped
 
 cloudpickle.register_pickle_by_value(xlsx)
 
+_FILES_PER_TASK = 2_000
+
 
 @dataclass(frozen=True)
 class SheetKind:
@@ -58,9 +60,13 @@ def read_files(root: Location, patterns: Sequence[str] = ("",), names: str = "*.
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=names)
     found = reader.load([f"{glob_escaped(base)}/{pattern}" for pattern in patterns])
     relative = F.substr("path", F.lit(len(base) + 2)).alias("path")
+    uris = _input_files(found)
+    # Spark reckons each file as megabytes, and would start a task for every few small ones.
+    tasks = max(len(uris) // _FILES_PER_TASK, 4 * root.spark.sparkContext.defaultParallelism)
     filled = found.select(relative, F.col("modificationTime").alias("modified_at"), "content")
+    filled = filled.coalesce(tasks)
     # Spark lists empty files but gives no row for them, and they must not pass unnoticed.
-    paths = (unquote(urlsplit(uri).path) for uri in found.inputFiles())
+    paths = (unquote(urlsplit(uri).path) for uri in uris)
     inside = pa.array([path.removeprefix(root.absolute).lstrip("/") for path in paths], pa.string())
     listed = root.spark.createDataFrame(pa.table({"path": inside}))
     empty = lookup(listed, filled.select("path"), ["path"], "anti")
@@ -69,6 +75,12 @@ def read_files(root: Location, patterns: Sequence[str] = ("",), names: str = "*.
     return stack([filled, empty]).select("path", kind.alias("kind"), "modified_at", "content")
 
 
+def _input_files(found: DataFrame) -> list[str]:
+    """As ``inputFiles``, which would ask the JVM for each of the names on its own."""
+    uris = found.sparkSession._jvm.scala.Predef.genericWrapArray(found._jdf.inputFiles())
+    return [uri for uri in uris.mkString(" ").split(" ") if uri]
+
+
 def scan_sheets(
     files: DataFrame,
     kinds: Sequence[SheetKind] = (),
