@@ -38,3 +38,20 @@ def test_each_stage_takes_its_own_out_and_a_stopped_run_goes_on(spark, vocabular
     assert by_id(kept, "n_chars") == {n: len(text) for n, text in expected.items()}
     packed = {n: np.frombuffer(b"".join(own.ids), "<u4") for n, own in pieces.groupby("doc_id")}
     assert {n: vocabulary.decode(ids[:-1].tobytes()) for n, ids in packed.items()} == expected
+
+
+@pytest.mark.parametrize(
+    ("stage", "operator"),
+    [
+        ("quality_rules", "apply_quality_rules"),
+        ("suffix_array_dedup", "remove_repeated_spans"),
+        ("packing", "piece_report"),
+    ],
+)
+def test_a_large_stage_first_frees_what_earlier_ones_left(spark, stage, operator):
+    buffer = spark._jvm.java.lang.StringBuilder(1 << 20)
+    left_over = spark._jvm.java.lang.ref.WeakReference(buffer)
+    buffer._gateway_client.garbage_collect_object(buffer._target_id, enqueue=False)
+    with stop_when(corpus_pipeline, operator), pytest.raises(Stopped):
+        dict(corpus_pipeline.STAGES)[stage](spark, spark.range(0), "")
+    assert left_over.get() is None

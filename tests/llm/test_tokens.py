@@ -1,6 +1,7 @@
 """Byte-pair encoding against the public libraries, and packing against a plain loop."""
 
 import random
+import tracemalloc
 import zlib
 from fractions import Fraction
 from functools import cache
@@ -217,3 +218,16 @@ def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, tokenizer,
     found = [unpacked(row.ids) for row in sequences.collect()]
     assert list(map(len, found)) == lengths
     assert sum(found, []) == [*library_ids([" a"])[0] * words, 0, *[7] * 16][: sum(lengths)]
+
+
+def test_a_block_is_tokenized_in_a_few_times_its_room(tokenizer):
+    text = prose(1, 500)
+    texts, (expected,) = pa.array([text] * 1000), library_ids([text])
+    tokenizer.encode(texts[:1])
+    tracemalloc.start()
+    ids, offsets = tokenizer.encode(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.tolist() == expected * len(texts)
+    assert offsets.tolist() == [*range(0, len(ids) + 1, len(expected))]
+    assert peak < 4 * texts.nbytes
