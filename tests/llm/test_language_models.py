@@ -2,15 +2,19 @@
 
 import random
 import zlib
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from depotbook.llm import ngrams, tasks
+from depotbook.llm import arrays, ngrams, records, tasks
 from depotbook.llm.corpus import identified
+from depotbook.llm.hash_arrays import SortedHashArrays
 from depotbook.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel
-from depotbook.llm.lm_scoring import score_documents
+from depotbook.llm.lm_scoring import BackoffAutomaton, score_documents
 from depotbook.llm.quality_rules import (
     SURFACE_COUNTS,
     apply_quality_rules,
@@ -173,3 +177,34 @@ def test_good_documents_of_the_sample_stay_and_poor_ones_go(spark, sample, label
     judged = quality_verdicts(spark, sample).toPandas().set_index("doc_id").join(labelled)
     assert judged[(judged.quality == 1) & ~judged.base_failed].kept.all()
     assert judged[judged.quality == 0].kept.mean() < 0.15
+
+
+def test_a_known_text_costs_about_one_lookup_for_each_token():
+    hashed = ngrams._hashed(pa.record_batch({"doc_id": [1], "text": [prose(1, 3000)]}), False)
+    tokens, suffixes = ngrams.Tokens.of(pa.table(ngrams._word_block(hashed))), {}
+    shorter = np.zeros(len(tokens), np.int64)
+    for keys, ends in map(tokens.ngrams, (1, 2, 3)):
+        suffixes.update(zip(keys.view(np.int64), shorter[ends]))
+        shorter[ends] = keys.view(np.int64)
+    weights = {"log_prob": -np.ones(len(suffixes)), "log_backoff": np.zeros(len(suffixes))}
+    entries = pa.table({"key": [*suffixes], "shorter": [*suffixes.values()], **weights})
+    states = Mock(wraps=SortedHashArrays(entries))
+    assert BackoffAutomaton(states, 3, -9).traverse(tokens).sum() == 1 - len(tokens)
+    assert sum(len(call.args[0]) for call in states.get.call_args_list) < 1.2 * len(tokens)
+
+
+@pytest.mark.parametrize("bits", [3, 12, 64])
+def test_hashes_are_sorted_even_if_only_their_last_bits_differ(bits):
+    hashes = np.random.default_rng(1).integers(2**bits, size=1000, dtype=np.uint64)
+    in_order, places = arrays.sort_hashes(hashes)
+    assert in_order.tolist() == sorted(hashes.tolist())
+    assert places.tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
+@pytest.mark.parametrize("largest", [2**32 - 1, 2**32, 2**64 - 1])
+def test_parts_of_different_widths_are_unpacked_together(largest):
+    parts = [[[0, 0], [1, 300]], [[], []], [[largest], [0]]]
+    packed = pa.array([records.packed(np.array(part, np.uint64)) for part in parts])
+    columns, offsets = records.unpacked(packed)
+    assert columns.astype(np.uint64).tolist() == [[0, 0, largest], [1, 300, 0]]
+    assert offsets.tolist() == [0, 2, 2, 3]
