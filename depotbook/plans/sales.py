@@ -62,26 +62,29 @@ def describe(
 
     The calendar comes first because it alone drops rows, and the wide customer record comes late,
     so that any shuffles before it move narrow rows. Given the ``extracts`` that the facts come from,
-    they meet a large customer master in parcels, for which those are counted at once.
+    they meet large product and customer masters in parcels, for which those are counted at once.
     """
     products, accounts = _products(tables, rules), tables["customer_accounts"]
     attach = partial(lookup, nulls_match=True)
 
+    def attach_master(rows: DataFrame, master: DataFrame, code: str) -> DataFrame:
+        key = [code, *copy_key(master)]
+        if not extracts:
+            return attach(rows, master, key)
+        lines = (tables[name].withColumn("sku", _shown_code(rules)) for name in extracts)
+        return lookup_packed(rows, master, key, stack(own.select(key) for own in lines))
+
     rows = attach(facts, tables["week_calendar"], ["txn_date"], "inner")
     rows = rows.withColumns({"written_as": or_empty("sku"), "sku": _shown_code(rules)})
     rows = (
-        attach(rows, products, ["sku", *copy_key(products)])
+        attach_master(rows, products, "sku")
         .withColumn("category", F.explode_outer(F.try_element_at("categories", "written_as")))
         .withColumn("case_price", F.explode_outer("case_prices"))
         .withColumn("volume", case_volume("value", "case_price"))
         .drop("written_as", "categories", "case_prices")
     )
-    account = ["customer_code", *copy_key(accounts)]
-    if extracts:
-        lines = stack(tables[name].select(account) for name in extracts)
-        rows = lookup_packed(rows, accounts.drop(*_UNREPORTED), account, lines)
-    else:
-        rows = attach(rows, accounts, account)
+    customers = accounts.drop(*_UNREPORTED) if extracts else accounts
+    rows = attach_master(rows, customers, "customer_code")
     rows = attach(rows, FIELD_SUPERVISORS.rows(tables["lookup_rows"]), ["rep_id"])
     if rules.document_names:
         rows = rows.withColumn("customer_name", F.col("document_customer_name"))
